@@ -69,7 +69,7 @@ class StreamJob:
 
         This may be repeated after a failure, but the job cannot take more input afterwards.
         """
-        if not files.list_names(self._spark, self._finished):
+        if not self.is_finished():
             files.make_folder(self._spark, f"{self._finished}/{Batch.fresh(_CLOSING_BATCH)}")
         closing = Batch.parse(files.list_names(self._spark, self._finished)[0])
         for stage in self._stages:
@@ -77,12 +77,15 @@ class StreamJob:
                 with materialized(stage.still_held(self._folder(stage))) as rows:
                     stage.handle(rows, closing)
 
+    def is_finished(self) -> bool:
+        return bool(files.list_names(self._spark, self._finished))
+
     def _folder(self, stage: Stage) -> str:
         return f"{self.checkpoint}/{stage.name}"
 
     @contextmanager
     def _started(self, stage: Stage, **trigger) -> Iterator[StreamingQuery]:
-        if files.list_names(self._spark, self._finished):
+        if self.is_finished():
             raise RuntimeError(f"the job at {self.checkpoint} was finished; resuming it would repeat rows")
         writer = stage.rows.writeStream.outputMode(stage.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda rows, number: self._handle(stage, rows, number))
