@@ -24,37 +24,38 @@ def as_text(raw: Column | str) -> Column:
     return F.make_valid_utf8((F.col(raw) if isinstance(raw, str) else raw).cast("string"))
 
 
-def parse_message(raw: Column, schema: StructType) -> Column:
-    """A struct of the text and number fields in `schema`, plus `decode_error`.
+def parse_leniently(text: Column, schema: StructType) -> Column:
+    """What `from_json` makes of a message, with a note of whether it met any error."""
+    return F.from_json(text, StructType([*schema, StructField(_UNPARSED, StringType())]), _STRICT)
 
-    The error is 'empty' or 'malformed', with all fields null, unless the value is one JSON object.
+
+def check_message(text: Column, parsed: Column, schema: StructType) -> Column:
+    """A struct of the text and number fields in `schema`, plus `decode_error`, from the lenient parse of `text`.
+
+    The error is 'empty' or 'malformed', with all fields null, unless the text is one JSON object.
     It is 'wrong_type' if a number field holds something else; only that field is null then.
     """
-    text = raw.cast("string")
+    values = {name: parsed[name] for name in schema.names}
+    nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
     numbers = [field for field in schema if field.dataType != StringType()]
 
-    def result(values: dict[str, Column], error: Column) -> Column:
-        return F.struct(*[values[name].alias(name) for name in schema.names], error.alias(DECODE_ERROR))
+    def message(fields: dict[str, Column], error: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in fields.items()], error.alias(DECODE_ERROR))
 
-    def recheck(values: dict[str, Column], fields: Column) -> Column:
+    def without_misfits(sent_fields: Column) -> Column:
         misfits = {}
         for field in numbers:
-            sent = _last_value(fields, field.name)
+            sent = _last_value(sent_fields, field.name)
             misfits[field.name] = sent.isNotNull() & sent.try_cast(field.dataType).isNull()
         fitting = {name: F.when(~misfit, values[name]) for name, misfit in misfits.items()}
         any_misfit = F.array_contains(F.array(F.lit(False), *misfits.values()), True)
-        return result(values | fitting, F.when(any_misfit, "wrong_type"))
-
-    def check(parsed: Column) -> Column:
-        values = {name: parsed[name] for name in schema.names}
-        nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
-        return (
-            F.when(parsed[_UNPARSED].isNull() & _is_flat(text), result(values, F.lit(None).cast("string")))
-            .when(is_json_object(text), _let(_marked_fields(text), lambda fields: recheck(values, fields)))
-            .otherwise(result(nulls, F.when(text != "", "malformed").otherwise("empty")))
-        )
+        return message(values | fitting, F.when(any_misfit, "wrong_type"))
 
-    return _let(F.from_json(text, StructType([*schema, StructField(_UNPARSED, StringType())]), _STRICT), check)
+    return (
+        F.when(parsed[_UNPARSED].isNull() & _is_flat(text), message(values, F.lit(None).cast("string")))
+        .when(is_json_object(text), _let(_marked_fields(text), without_misfits))
+        .otherwise(message(nulls, F.when(text != "", "malformed").otherwise("empty")))
+    )
 
 
 def is_json_object(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from nearcast.functions.messages import parse_message
+from nearcast.functions.messages import check_message, parse_leniently
 
 
 def decode_json(records: DataFrame, schema: StructType, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -15,7 +15,12 @@ def decode_json(records: DataFrame, schema: StructType, keep: Sequence[str | Col
     Works on streams too. The fields come out of a generator because Catalyst pushes no filter
     through one; behind a plain projection every test of a field would parse the message again.
     """
-    return records.select(F.inline(F.array(parse_message(F.col("msg_value"), schema))), *keep)
+    text = F.col("msg_value").cast("string")
+    return (
+        records.withColumn("_parsed", parse_leniently(text, schema))
+        .withColumn("_message", check_message(text, F.col("_parsed"), schema))
+        .select(F.inline(F.array("_message")), *keep)
+    )
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -10,39 +10,36 @@ shuffles by cell, where adaptive execution splits a crowded cell over several ta
 """
 
 import math
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT, EARTH_RADIUS_M, SITE, distance_m, is_valid
+from nearcast.operators.tiled_join import tiled_join
 
 # Widens the search, never the result, against floating-point error at the borders of cells.
 _MARGIN = 1.001
 
 
-def within_radius(
-    points: DataFrame,
-    sites: DataFrame,
-    metres: int,
-    join: Callable[[DataFrame, DataFrame, str], DataFrame] = lambda left, right, key: left.join(right, key),
-) -> DataFrame:
+def within_radius(points: DataFrame, sites: DataFrame, metres: int, how: str = "inner") -> DataFrame:
     """Every point (`lat`, `lon`) with every site (`point_lat`, `point_lon`) at a `distance` of `metres` or less.
 
-    The distance is in whole metres. Invalid positions match nothing. `points` may be a stream.
-    Pass `join=tiled_join` where one place may be crowded on both sides.
+    The distance is in whole metres. Invalid positions are left out. `points` may be a stream. With
+    `how="left"` a point that has no site around it is kept too, with nulls for one.
     """
+    return _Grid(metres).join(points, sites, how).withColumn("distance", distance_m(CLIENT, SITE))
+
+
+def within_radius_tiled(points: DataFrame, sites: DataFrame, metres: int) -> DataFrame:
+    """Like `within_radius`, where one place may be crowded on both sides. Both are read more than once."""
     grid = _Grid(metres)
-    candidates = join(grid.locate(points), grid.cover(sites), "_cell").drop("_cell")
+    candidates = tiled_join(grid.locate(points), grid.cover(sites), "_cell").drop("_cell")
     return candidates.where(grid.is_close()).withColumn("distance", distance_m(CLIENT, SITE))
 
 
 def outside_radius(points: DataFrame, sites: DataFrame, metres: int, counts_if: Column) -> DataFrame:
-    """The points that have no site within `metres` for which `counts_if` holds."""
-    grid = _Grid(metres)
-    covered = grid.cover(sites).withColumnRenamed("_cell", "_site_cell")
-    reached = (F.col("_cell") == F.col("_site_cell")) & counts_if & grid.is_close()
-    return grid.locate(points).join(covered, reached, "left_anti").drop("_cell")
+    """The valid points that have no site within `metres` for which `counts_if` holds."""
+    return _Grid(metres).join(points, sites, "left_anti", counts_if)
 
 
 class _Grid:
@@ -54,6 +51,11 @@ class _Grid:
         self._reach = min(math.degrees((metres + 1) / EARTH_RADIUS_M) * _MARGIN, 180.0)
         self._bands = math.floor(180 / self._reach) + 1
 
+    def join(self, points: DataFrame, sites: DataFrame, how: str, counts_if: Column | bool = True) -> DataFrame:
+        covered = self.cover(sites).withColumnRenamed("_cell", "_site_cell")
+        reached = (F.col("_cell") == F.col("_site_cell")) & counts_if & self.is_close()
+        return self.locate(points).join(covered, reached, how).drop("_cell", "_site_cell")
+
     def locate(self, points: DataFrame) -> DataFrame:
         band = self._band(F.col(CLIENT.lat))
         return points.where(is_valid(CLIENT)).withColumn("_cell", self._cell(band, self._slot(band, F.col(CLIENT.lon))))

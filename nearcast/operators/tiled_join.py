@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from nearcast.scratch import materialize
 
-TILE_SIDE = 1000
+TILE_SIDE = 500
 
 # Bounds the broadcast list of heavy keys. Any further key yields under 1/10,000 of the result and
 # is joined whole.

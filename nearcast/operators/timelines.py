@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcast.functions.times import DAY, epoch_day, second_of_day, seconds_between
+from nearcast.scratch import materialize
 
 
 def with_previous(rows: DataFrame, key: str, time: str, carry: Sequence[str]) -> DataFrame:
@@ -39,30 +40,31 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: str, time: str, n
 
     Either side may repeat itself. Probes and events are merged into one timeline and never paired.
     """
-    event_time = F.col("_event")
     marks = events.select(key, time, F.col(time).alias("_event"), F.lit(False).alias("_probed")).union(
         probes.select(key, time, F.lit(None), F.lit(True))
     )
-    timeline = (
+    backwards = Window.partitionBy(key, "_day").orderBy(F.desc(time))
+    # Of the events only each day's first can matter to another day, so the rest go no further.
+    timeline = materialize(
         marks.dropna(subset=[key, time])
         .groupBy(key, time)
-        .agg(F.max(event_time).alias("_event"), F.max("_probed").alias("_probed"))
+        .agg(F.max("_event").alias("_event"), F.max("_probed").alias("_probed"))
         .withColumn("_day", epoch_day(time))
+        .withColumns({"_same_day": F.min("_event").over(backwards), "_before": F.lead(time).over(backwards)})
+        .where(F.col("_probed") | F.col("_before").isNull())
+        .select(key, time, "_day", "_probed", "_same_day")
     )
-    rest_of_day = Window.partitionBy(key, "_day").orderBy(F.desc(time))
     later_days = Window.partitionBy(key).orderBy(F.desc("_day")).rowsBetween(Window.unboundedPreceding, -1)
     after_the_day = (
         timeline.groupBy(key, "_day")
-        .agg(F.min(event_time).alias("_event"), F.max("_probed").alias("_probed"))
-        .withColumn("_later", F.min(event_time).over(later_days))
-        .where("_probed")
-        .select(key, "_day", "_later")
+        .agg(F.min("_same_day").alias("_first"))
+        .select(key, "_day", F.min("_first").over(later_days).alias("_later"))
     )
     answers = (
-        timeline.withColumn("_same_day", F.min(event_time).over(rest_of_day))
-        .where("_probed")
+        timeline.where("_probed")
         .join(after_the_day, [key, "_day"])
         .select(key, time, F.coalesce("_same_day", "_later").alias(name))
+        .where(F.col(name).isNotNull())
     )
     return probes.join(answers, [key, time], "left")
 

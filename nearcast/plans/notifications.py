@@ -1,5 +1,7 @@
 """Who is told about which campaign, and in what form."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from nearcast.plans.campaigns import (
     current_periods,
     distinct_subscribers,
 )
-from nearcast.schemas import ARRIVAL_ORDER, FEEDBACK_ROW, NOTIFICATION, RECORD_ID
+from nearcast.schemas import ARRIVAL_ORDER, FEEDBACK_ROW, NOTIFICATION, RECORD_ID, SUBSCRIBER
 from nearcast.scratch import materialize
 
 SENT_AT = "trigger_datetime_created"
@@ -32,6 +34,12 @@ def sendable(messages: DataFrame, now: int | Column) -> DataFrame:
     return active_at(complete(messages), now).withColumn(SENT_AT, F.lit(now).cast("int"))
 
 
+def addressees(offers: DataFrame, subscribers: DataFrame) -> DataFrame:
+    """The subscriber rows of the restaurants that have an offer."""
+    restaurants = offers.select("restaurant_id").distinct()
+    return subscribers.join(restaurants, "restaurant_id", "left_semi").select(*SUBSCRIBER.names)
+
+
 def match_subscribers(offers: DataFrame, subscribers: DataFrame) -> DataFrame:
     """One notification per sendable message and subscriber row of its restaurant; repeats on both sides count."""
     known = subscribers.select("client_id", "restaurant_id").dropna()
@@ -73,23 +81,31 @@ def earliest_offers(offers: DataFrame) -> DataFrame:
 
 
 def first_notifications(offers: DataFrame, subscribers: DataFrame, sent: DataFrame | None) -> DataFrame:
-    """One notification per campaign and client not in `sent`, from the offer that arrived first."""
-    return first_per_key(_unsent(offers, subscribers, sent), DELIVERY_KEY, ARRIVAL_ORDER).select(*NOTIFICATION.names)
+    """One notification per campaign and client not in `sent`, from the earliest of the `earliest_offers`."""
+    return _unsent(offers, subscribers, sent, lambda rivals: first_per_key(rivals, DELIVERY_KEY, ARRIVAL_ORDER))
 
 
 def pending_notifications(messages: DataFrame, subscribers: DataFrame, sent: DataFrame, now: int) -> DataFrame:
     """One notification per active campaign and subscriber not in `sent`, in the campaign's newest wording."""
     offers = materialize(last_per_key(sendable(messages, now), _OFFER_KEY, VERSION_ORDER))
-    return last_per_key(_unsent(offers, subscribers, sent), DELIVERY_KEY, VERSION_ORDER).select(*NOTIFICATION.names)
+    return _unsent(offers, subscribers, sent, lambda rivals: last_per_key(rivals, DELIVERY_KEY, VERSION_ORDER))
 
 
-def _unsent(offers: DataFrame, subscribers: DataFrame, sent: DataFrame | None) -> DataFrame:
-    pairs = tiled_join(offers, distinct_subscribers(subscribers), "restaurant_id")
-    if sent is None:
-        return pairs
-    # Of the whole history only the campaigns at hand go on into the shuffle.
-    relevant = sent.select(*DELIVERY_KEY).join(offers, "adv_campaign_id", "left_semi").distinct()
-    return pairs.join(relevant, DELIVERY_KEY, "left_anti")
+def _unsent(
+    offers: DataFrame, subscribers: DataFrame, sent: DataFrame | None, choose: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The deliveries not in `sent`, from one offer per campaign and restaurant.
+
+    Only a campaign that several restaurants announce can reach a client twice. Its notifications
+    alone are shuffled for `choose` to pick one; all others leave the join finished.
+    """
+    announcers = offers.groupBy("adv_campaign_id").agg((F.count("*") > 1).alias("shared"))
+    pairs = tiled_join(offers.join(announcers, "adv_campaign_id"), distinct_subscribers(subscribers), "restaurant_id")
+    if sent is not None:
+        # Of the whole history only the campaigns at hand go on into the shuffle.
+        relevant = sent.select(*DELIVERY_KEY).join(offers, "adv_campaign_id", "left_semi").distinct()
+        pairs = pairs.join(relevant, DELIVERY_KEY, "left_anti")
+    return pairs.where(~F.col("shared")).unionByName(choose(pairs.where("shared"))).select(*NOTIFICATION.names)
 
 
 def most_urgent(messages: DataFrame, subscribers: DataFrame, now: int, per_client: int = 3) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from nearcast.functions.geo import CLIENT, SITE
 from nearcast.operators.components import connected_components
 from nearcast.operators.linkage import spanning_links
-from nearcast.operators.radius_join import outside_radius, within_radius
-from nearcast.operators.tiled_join import tiled_join
+from nearcast.operators.radius_join import outside_radius, within_radius_tiled
 from nearcast.plans.proximity import ZONE_RADIUS_M, is_running, placements, site_campaigns, sites
 from nearcast.scratch import materialize
 
@@ -18,7 +17,7 @@ def zone_overlaps(campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFram
     a, b = timed.toDF("campaign_a", *CLIENT, "start_a", "end_a"), timed.toDF("campaign_b", *SITE, "start_b", "end_b")
     start, end = F.greatest("start_a", "start_b"), F.least("end_a", "end_b")
     return (
-        within_radius(a, b, 2 * metres, join=tiled_join)
+        within_radius_tiled(a, b, 2 * metres)
         .where((F.col("campaign_a") < F.col("campaign_b")) & (start < end))
         .select("campaign_a", "campaign_b", "distance", start.alias("overlap_start"), end.alias("overlap_end"))
     )

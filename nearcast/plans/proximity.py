@@ -15,6 +15,7 @@ from nearcast.operators.nearest import nearest_sites
 from nearcast.operators.radius_join import within_radius
 from nearcast.plans.pings import PING_KEY
 from nearcast.schemas import PLACED_CAMPAIGN
+from nearcast.scratch import materialize
 
 ZONE_RADIUS_M = 1000
 CLIENT_PREFIX_LENGTH = 6
@@ -110,17 +111,20 @@ def prefix_collisions(
     fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M, prefix_length: int = CLIENT_PREFIX_LENGTH
 ) -> DataFrame:
     """The shortened ids that several clients share, and the advertisements that are lost by it."""
-    fixes = fixes.withColumn("client_prefix", client_prefix(prefix_length))
-    shared = fixes.groupBy("client_prefix").agg(F.count_distinct("client_id").alias("clients")).where("clients > 1")
     site_sizes = placements(campaigns).groupBy(*SITE).agg(F.count("*").alias("campaigns"))
+    visited = materialize(
+        within_radius(fixes, site_sizes, metres, how="left")
+        .select(client_prefix(prefix_length).alias("client_prefix"), "client_id", *SITE, "campaigns")
+        .distinct()
+    )
+    shared = visited.groupBy("client_prefix").agg(F.count_distinct("client_id").alias("clients")).where("clients > 1")
     matches = (
-        within_radius(fixes.join(shared, "client_prefix", "left_semi"), site_sizes, metres)
-        .groupBy("client_prefix", *SITE, "campaigns")
-        .agg(F.count_distinct("client_id").alias("visitors"))
+        visited.groupBy("client_prefix", *SITE, "campaigns")
+        .agg(F.count("*").alias("visitors"))
         .groupBy("client_prefix")
         .agg(
             F.sum(F.col("visitors") * F.col("campaigns")).alias("matches"),
             F.sum((F.col("visitors") - 1) * F.col("campaigns")).alias("lost_matches"),
         )
     )
-    return shared.join(matches, "client_prefix", "left").fillna(0)
+    return shared.join(matches, "client_prefix").fillna(0)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,11 +111,14 @@ def widest_reach(fixes: DataFrame, campaigns: DataFrame, count: int = 10, metres
     """Up to `count` campaigns, each picked for reaching the most clients that the earlier picks miss."""
     # A site is named after its least campaign id, which is the one that would win among its campaigns.
     picks = greedy_cover(near_sites(fixes, campaigns, metres).select("site_id", "client_id"), count)
-    totals = accumulate(pick.gain for pick in picks)
-    rows = [(number, *pick, total) for number, (pick, total) in enumerate(zip(picks, totals), start=1)]
-    return fixes.sparkSession.createDataFrame(
-        rows, "pick int, adv_campaign_id bigint, new_clients bigint, total_clients bigint"
-    )
+    gains = [pick.gain for pick in picks]
+    report = {
+        "pick": pa.array(range(1, len(picks) + 1), pa.int32()),
+        "adv_campaign_id": pa.array([pick.set_id for pick in picks], pa.int64()),
+        "new_clients": pa.array(gains, pa.int64()),
+        "total_clients": pa.array(accumulate(gains), pa.int64()),
+    }
+    return fixes.sparkSession.createDataFrame(pa.table(report))
 
 
 def daily_reach_sketches(pings: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
