@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -44,12 +44,12 @@ class OwnFolder:
         make_folder(spark, self.path)
 
     def rename(self, target: str) -> None:
-        file_system, location = _locate(self._spark, self.path)
-        _, destination = _locate(self._spark, target)
-        if file_system.exists(destination) or not file_system.rename(location, destination):
-            raise OSError(f"cannot rename {self.path} to {target}")
+        self._move(self.path, target)
         self.path = target
 
+    def move_entry(self, name: str, new_name: str) -> None:
+        self._move(f"{self.path}/{name}", f"{self.path}/{new_name}")
+
     def remove(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.delete(location, True)
@@ -57,3 +57,9 @@ class OwnFolder:
     def remove_at_exit(self) -> None:
         file_system, location = _locate(self._spark, self.path)
         file_system.deleteOnExit(location)
+
+    def _move(self, source: str, target: str) -> None:
+        file_system, location = _locate(self._spark, source)
+        _, destination = _locate(self._spark, target)
+        if file_system.exists(destination) or not file_system.rename(location, destination):
+            raise OSError(f"cannot rename {source} to {target}")

@@ -1 +1,5 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All are built from Spark's own functions and run in the JVM.
+
+The large ones take column names and are written as SQL. That reaches Spark in one call instead of
+hundreds, which counts for a stream that builds its plan anew in every batch.
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_M = 6_371_000
+_DIAMETER_M = 2 * EARTH_RADIUS_M
 
 
 class Position(NamedTuple):
@@ -22,19 +23,14 @@ SITE = Position("point_lat", "point_lon")
 
 def is_valid(position: Position) -> Column:
     """False or null for coordinates that are missing, not numbers or off the globe."""
-    return F.col(position.lat).between(-90.0, 90.0) & F.col(position.lon).between(-180.0, 180.0)
+    return F.expr(_valid(position))
 
 
 def haversine_m(a: Position, b: Position) -> Column:
     """The great-circle distance in metres; null unless both positions are valid."""
-
-    def haversine(first: str, second: str) -> Column:
-        return F.sin(F.radians(F.col(second) - F.col(first)) / 2) ** 2
-
-    narrowing = F.cos(F.radians(a.lat)) * F.cos(F.radians(b.lat))
-    half_chord = F.sqrt(haversine(a.lat, b.lat) + narrowing * haversine(a.lon, b.lon))
     # Floating-point error can carry antipodes just past 1.
-    return F.when(is_valid(a) & is_valid(b), 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0))))
+    metres = f"{_DIAMETER_M} * asin(sqrt(least({_haversine(a, b)}, 1)))"
+    return F.expr(f"CASE WHEN {_valid(a)} AND {_valid(b)} THEN {metres} END")
 
 
 def distance_m(a: Position, b: Position) -> Column:
@@ -42,16 +38,34 @@ def distance_m(a: Position, b: Position) -> Column:
     return haversine_m(a, b).cast("int")
 
 
+def is_within(a: Position, b: Position, metres: int) -> Column:
+    """For valid positions the same as `distance_m(a, b) <= metres`, but without the costly arcsine."""
+    limit = (chord_m(metres + 1) / _DIAMETER_M) ** 2 * (1 + 1e-14)
+    while _DIAMETER_M * math.asin(math.sqrt(min(limit, 1))) >= metres + 1:
+        limit = math.nextafter(limit, 0)
+    return F.expr(f"{_haversine(a, b)} <= {limit}D")
+
+
 def cartesian(position: Position) -> Column:
     """The position as x, y and z in metres from the Earth's centre, where no pole or date line exists."""
-    lat, lon = F.radians(position.lat), F.radians(position.lon)
-    return F.struct(
-        (EARTH_RADIUS_M * F.cos(lat) * F.cos(lon)).alias("x"),
-        (EARTH_RADIUS_M * F.cos(lat) * F.sin(lon)).alias("y"),
-        (EARTH_RADIUS_M * F.sin(lat)).alias("z"),
-    )
+    lat, lon = (f"radians({degrees})" for degrees in position)
+    axes = {"x": f"cos({lat}) * cos({lon})", "y": f"cos({lat}) * sin({lon})", "z": f"sin({lat})"}
+    return F.expr(f"struct({', '.join(f'{EARTH_RADIUS_M} * {share} AS {axis}' for axis, share in axes.items())})")
 
 
 def chord_m(arc_m: float) -> float:
     """The straight line between two positions that lie `arc_m` apart along the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+    if arc_m <= 0:
+        raise ValueError("a radius must not be negative")
+    return _DIAMETER_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def _valid(position: Position) -> str:
+    lat, lon = position
+    return f"{lat} >= -90 AND {lat} <= 90 AND {lon} >= -180 AND {lon} <= 180"
+
+
+def _haversine(a: Position, b: Position) -> str:
+    """The haversine of the angle between two positions: 0 on the spot, 1 at the antipode."""
+    north, east = (f"pow(sin(radians({to} - {origin}) / 2), 2)" for origin, to in zip(a, b))
+    return f"{north} + cos(radians({a.lat})) * cos(radians({b.lat})) * {east}"

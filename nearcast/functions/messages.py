@@ -5,93 +5,68 @@ field it keeps the last value that fits instead of the last one sent. Nearly all
 and clean and are parsed once; only the others get a second look.
 """
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
 DECODE_ERROR = "decode_error"
 
 _UNPARSED = "_unparsed"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": _UNPARSED}
+_STRICT = f"""map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', '{_UNPARSED}')"""
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_STRING_MARK = "$"
+_STRING_MARK = "#"
 
 
-def as_text(raw: Column | str) -> Column:
+def as_text(raw: str) -> Column:
     """Bytes as UTF-8 text, with the replacement character for bytes that are not."""
-    return F.make_valid_utf8((F.col(raw) if isinstance(raw, str) else raw).cast("string"))
+    return F.expr(f"make_valid_utf8(string({raw}))")
 
 
-def parse_leniently(text: Column, schema: StructType) -> Column:
+def parse_leniently(raw: str, schema: StructType) -> Column:
     """What `from_json` makes of a message, with a note of whether it met any error."""
-    return F.from_json(text, StructType([*schema, StructField(_UNPARSED, StringType())]), _STRICT)
+    layout = "".join(f"`{field.name}` {field.dataType.simpleString()}, " for field in schema)
+    return F.expr(f"from_json(string({raw}), '{layout}{_UNPARSED} string', {_STRICT})")
 
 
-def check_message(text: Column, parsed: Column, schema: StructType) -> Column:
-    """A struct of the text and number fields in `schema`, plus `decode_error`, from the lenient parse of `text`.
+def check_message(raw: str, parsed: str, schema: StructType) -> Column:
+    """A struct of the text and number fields in `schema`, plus `decode_error`, from the lenient parse of `raw`.
 
-    The error is 'empty' or 'malformed', with all fields null, unless the text is one JSON object.
+    The error is 'empty' or 'malformed', with all fields null, unless the value is one JSON object.
     It is 'wrong_type' if a number field holds something else; only that field is null then.
     """
-    values = {name: parsed[name] for name in schema.names}
-    nulls = {field.name: F.lit(None).cast(field.dataType) for field in schema}
-    numbers = [field for field in schema if field.dataType != StringType()]
-
-    def message(fields: dict[str, Column], error: Column) -> Column:
-        return F.struct(*[value.alias(name) for name, value in fields.items()], error.alias(DECODE_ERROR))
-
-    def without_misfits(sent_fields: Column) -> Column:
-        misfits = {}
-        for field in numbers:
-            sent = _last_value(sent_fields, field.name)
-            misfits[field.name] = sent.isNotNull() & sent.try_cast(field.dataType).isNull()
-        fitting = {name: F.when(~misfit, values[name]) for name, misfit in misfits.items()}
-        any_misfit = F.array_contains(F.array(F.lit(False), *misfits.values()), True)
-        return message(values | fitting, F.when(any_misfit, "wrong_type"))
-
-    return (
-        F.when(parsed[_UNPARSED].isNull() & _is_flat(text), message(values, F.lit(None).cast("string")))
-        .when(is_json_object(text), _let(_marked_fields(text), without_misfits))
-        .otherwise(message(nulls, F.when(text != "", "malformed").otherwise("empty")))
-    )
-
-
-def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one JSON object, with nothing but white space around it."""
-
-    def elements(suffix: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
-
-    begins_with_object = F.from_json(text, f"{_UNPARSED} string", _STRICT)[_UNPARSED].isNull()
-    # Inside an array, trailing text is a syntax error, a second element, or hides the one we add.
-    stands_alone = F.is_valid_utf8(text) & (elements("]") == 1) & (elements(",0]") == 2)
-    return begins_with_object & (_is_flat(text) | stands_alone)
-
-
-def field_types(raw: Column) -> Column:
+    text = f"string({raw})"
+    values = {name: f"{parsed}.`{name}`" for name in schema.names}
+    misfits = {}
+    for field in schema:
+        if field.dataType != StringType():
+            sent = f"try_element_at(filter(_fields, f -> f.key = '{_STRING_MARK}{field.name}'), -1).value"
+            misfits[field.name] = f"{sent} IS NOT NULL AND try_cast({sent} AS {field.dataType.simpleString()}) IS NULL"
+    fitting = values | {name: f"if({misfit}, NULL, {values[name]})" for name, misfit in misfits.items()}
+    rechecked = _message(fitting, f"if({' OR '.join(['false', *misfits.values()])}, 'wrong_type', NULL)")
+    unreadable = _message(dict.fromkeys(values, "NULL"), f"if({text} != '', 'malformed', 'empty')")
+    return F.expr(f"""
+        CASE WHEN {parsed}.{_UNPARSED} IS NULL AND {_is_flat(text)} THEN {_message(values, "NULL")}
+             WHEN {_is_object(text)} THEN {_with_fields(text, rechecked)}
+             ELSE {unreadable} END""")
+
+
+def field_types(raw: str) -> Column:
     """The top-level (field_name, json_type) pairs of a message; null unless it is one JSON object."""
-    text = raw.cast("string")
-
-    def describe(field: Column) -> Column:
-        value = field["value"]
-        json_type = (
-            F.when(value.isNull(), "null")
-            .when(value.startswith(_STRING_MARK), "string")
-            .when(value.startswith("{"), "object")
-            .when(value.startswith("["), "array")
-            .when(value.isin("true", "false"), "boolean")
-            .otherwise("number")
-        )
-        return F.struct(F.substr(field["key"], F.lit(2)).alias("field_name"), json_type.alias("json_type"))
-
-    def last_of_each_name(fields: Column) -> Column:
-        return F.filter(
-            fields, lambda field, i: ~F.array_contains(F.slice(fields["key"], i + 2, F.size(fields)), field["key"])
-        )
-
-    return F.when(is_json_object(text), F.transform(_let(_marked_fields(text), last_of_each_name), describe))
+    text = f"string({raw})"
+    described = f"""transform(
+        filter(_fields, (f, i) -> NOT array_contains(slice(_fields.key, i + 2, size(_fields)), f.key)),
+        f -> struct(
+            substr(f.key, 2) AS field_name,
+            CASE WHEN f.value IS NULL THEN 'null'
+                 WHEN startswith(f.value, '{_STRING_MARK}') THEN 'string'
+                 WHEN startswith(f.value, '{{') THEN 'object'
+                 WHEN startswith(f.value, '[') THEN 'array'
+                 WHEN f.value IN ('true', 'false') THEN 'boolean'
+                 ELSE 'number' END AS json_type))"""
+    return F.expr(f"CASE WHEN {_is_object(text)} THEN {_with_fields(text, described)} END")
 
 
 def line_key(line: Column) -> Column:
@@ -109,21 +84,29 @@ def keyed_line(key: Column, value: Column) -> Column:
     return F.concat(F.coalesce(key, F.lit("")), F.lit(":"), F.coalesce(value, F.lit("")))
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once, however often `use` mentions it."""
-    return F.transform(F.array(value), use)[0]
+def _message(values: Mapping[str, str], error: str) -> str:
+    fields = "".join(f"{value} AS `{name}`, " for name, value in values.items())
+    return f"struct({fields}{error} AS {DECODE_ERROR})"
 
 
-def _is_flat(text: Column) -> Column:
+def _is_flat(text: str) -> str:
     """The first closing brace is the last character, so nothing can follow the object."""
-    return (F.octet_length(F.substring_index(text, "}", 1)) == F.octet_length(text) - 1) & F.is_valid_utf8(text)
+    return f"octet_length(substring_index({text}, '}}', 1)) = octet_length({text}) - 1 AND is_valid_utf8({text})"
+
 
+def _is_object(text: str) -> str:
+    """Whether the text is exactly one JSON object, with nothing but white space around it."""
+    begins_with_object = f"from_json({text}, '{_UNPARSED} string', {_STRICT}).{_UNPARSED} IS NULL"
+    # Inside an array, trailing text is a syntax error, a second element, or hides the one we add.
+    stands_alone = f"json_array_length('[' || {text} || ']') = 1 AND json_array_length('[' || {text} || ',0]') = 2"
+    return f"{begins_with_object} AND ({_is_flat(text)} OR is_valid_utf8({text}) AND {stands_alone})"
 
-def _marked_fields(text: Column) -> Column:
-    """An object's (key, value) texts in order. Every JSON string is marked, which tells "5" from 5."""
-    marked = F.regexp_replace(text, _JSON_STRING, f'"\\{_STRING_MARK}$1"')
-    return F.map_entries(F.from_json(marked, "map<string,string>", _STRICT))
 
+def _with_fields(text: str, expression: str) -> str:
+    """Evaluate `expression`, in which `_fields` are the object's (key, value) texts in order, found only once.
 
-def _last_value(fields: Column, name: str) -> Column:
-    return F.try_element_at(F.filter(fields, lambda field: field["key"] == _STRING_MARK + name), F.lit(-1))["value"]
+    Every JSON string is marked at its start, which tells "5" from 5.
+    """
+    marked = f"""regexp_replace({text}, r'{_JSON_STRING}', '"{_STRING_MARK}$1"')"""
+    fields = f"map_entries(from_json({marked}, 'map<string,string>', {_STRICT}))"
+    return f"transform(array({fields}), _fields -> {expression})[0]"

@@ -13,16 +13,15 @@ LAST_EPOCH = 253_402_300_799
 _UNITS_PER_SECOND = {"s": 1, "ms": 1000}
 
 
-def epoch_to_timestamp(epoch: Column, unit: str = "s", keep_fraction: bool = False) -> Column:
+def epoch_to_timestamp(epoch: str, unit: str = "s", keep_fraction: bool = False) -> Column:
     """A device's clock reading as a timestamp, cut toward zero to a whole second by default.
 
     Readings outside the years 1 to 9999 give null. The unit is never guessed.
     """
-    seconds = epoch / _UNITS_PER_SECOND[unit]
-    in_range = (seconds > FIRST_EPOCH - 1) & (seconds < LAST_EPOCH + 1)
-    if keep_fraction:
-        return F.when(in_range, F.timestamp_micros(F.rint(seconds * 1_000_000).cast("long")))
-    return F.when(in_range, F.timestamp_seconds(seconds.cast("long")))
+    seconds = f"{epoch} / {_UNITS_PER_SECOND[unit]}"
+    micros = f"bigint(rint({seconds} * 1000000))" if keep_fraction else f"bigint({seconds}) * 1000000"
+    in_range = f"{seconds} > {FIRST_EPOCH - 1} AND {seconds} < {LAST_EPOCH + 1}"
+    return F.expr(f"CASE WHEN {in_range} THEN timestamp_micros({micros}) END")
 
 
 def clock(now: int | None = None) -> Column:

@@ -27,16 +27,17 @@ def recommend(subscriptions: DataFrame, count: int = 5, passes: int = 3) -> Data
     `subscriptions` holds distinct pairs. Where a community runs out, the overall favourites follow.
     """
     members = materialize(client_communities(subscriptions, passes))
-    communities = F.explode(F.array("community", F.lit(_EVERYONE))).alias("community")
-    followed = subscriptions.join(members, "client_id").select("restaurant_id", communities)
-    charts = rows_before(
-        followed.groupBy("community", "restaurant_id").count(), ["community"], [F.desc("count"), "restaurant_id"], "place"
-    )
-    # A client's own restaurants can take no more than as many places, so this many always suffice.
-    places = F.explode(F.sequence(F.lit(0), F.col("subscriptions") + count - 1)).alias("place")
+    readers = members.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
+    followed = subscriptions.join(readers, "client_id")
+    followers = followed.groupBy("community", "restaurant_id").count()
+    charts = materialize(rows_before(followers, ["community"], [F.desc("count"), "restaurant_id"], "place"))
+
+    # The places open to a client lie right after the top of a chart or after one of their own restaurants.
+    taken = followed.join(charts, ["community", "restaurant_id"]).where(F.col("place") < F.col("subscriptions") + count)
     candidates = (
-        members.select("client_id", "subscriptions", communities)
-        .select("client_id", "community", places)
+        readers.withColumn("place", F.lit(-1))
+        .unionByName(taken.drop("restaurant_id", "count"))
+        .selectExpr("client_id", "community", f"explode(sequence(place + 1, place + {count})) AS place")
         .join(charts, ["community", "place"])
         .join(subscriptions, _SUBSCRIPTION, "left_anti")
         .select(*_SUBSCRIPTION, (F.col("community") == _EVERYONE).alias("fallback"), "place")

@@ -4,43 +4,34 @@ Cubes whose edges differ by a power of two nest exactly, so a search can start w
 open only those that may matter. All lengths are straight lines through the Earth, in metres.
 """
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_AXES = ("x", "y", "z")
-
 
-def cube(xyz: Column, edge: float) -> Column:
+def cube(xyz: str, edge: float) -> Column:
     """The key of the cube with the given edge that holds a position."""
-    return F.struct(*[F.floor(xyz[axis] / edge).alias(axis) for axis in _AXES])
+    return F.expr(_per_axis(f"floor({xyz}.{{axis}} / {edge}D)"))
 
 
-def bounding_box(xyz: Column) -> Column:
+def bounding_box(xyz: str) -> Column:
     """Aggregate: the corners `low` and `high` of the smallest box around a group's positions."""
-    return F.struct(
-        F.struct(*[F.min(xyz[axis]).alias(axis) for axis in _AXES]).alias("low"),
-        F.struct(*[F.max(xyz[axis]).alias(axis) for axis in _AXES]).alias("high"),
-    )
+    low, high = (_per_axis(f"{extreme}({xyz}.{{axis}})") for extreme in ("min", "max"))
+    return F.expr(f"struct({low} AS low, {high} AS high)")
 
 
 def least_gap(a: str, b: str) -> Column:
     """No position in box `a` is closer than this to one in box `b`."""
-    sides = zip(_offsets(f"{a}.high", f"{b}.low"), _offsets(f"{b}.high", f"{a}.low"))
-    return _length([F.greatest(ahead, behind, F.lit(0.0)) for ahead, behind in sides])
+    return _length(f"greatest({b}.low.{{axis}} - {a}.high.{{axis}}, {a}.low.{{axis}} - {b}.high.{{axis}}, 0)")
 
 
 def greatest_gap(a: str, b: str) -> Column:
     """No position in box `a` is farther than this from one in box `b`."""
-    sides = zip(_offsets(f"{a}.low", f"{b}.high"), _offsets(f"{b}.low", f"{a}.high"))
-    return _length([F.greatest(ahead, behind) for ahead, behind in sides])
+    return _length(f"greatest({b}.high.{{axis}} - {a}.low.{{axis}}, {a}.high.{{axis}} - {b}.low.{{axis}})")
 
 
-def _offsets(origin: str, target: str) -> list[Column]:
-    return [F.col(f"{target}.{axis}") - F.col(f"{origin}.{axis}") for axis in _AXES]
+def _per_axis(value: str) -> str:
+    return f"struct({', '.join(f'{value.format(axis=axis)} AS {axis}' for axis in 'xyz')})"
 
 
-def _length(sides: list[Column]) -> Column:
-    return F.sqrt(reduce(add, [side**2 for side in sides]))
+def _length(side: str) -> Column:
+    return F.expr(f"sqrt({' + '.join(f'pow({side.format(axis=axis)}, 2)' for axis in 'xyz')})")

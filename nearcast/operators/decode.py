@@ -15,10 +15,9 @@ def decode_json(records: DataFrame, schema: StructType, keep: Sequence[str | Col
     Works on streams too. The fields come out of a generator because Catalyst pushes no filter
     through one; behind a plain projection every test of a field would parse the message again.
     """
-    text = F.col("msg_value").cast("string")
     return (
-        records.withColumn("_parsed", parse_leniently(text, schema))
-        .withColumn("_message", check_message(text, F.col("_parsed"), schema))
+        records.withColumn("_parsed", parse_leniently("msg_value", schema))
+        .withColumn("_message", check_message("msg_value", "_parsed", schema))
         .select(F.inline(F.array("_message")), *keep)
     )
 
@@ -34,9 +33,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     if misfits:
         raise TypeError("; ".join(misfits))
 
-    def guarded(field: StructField) -> Column:
-        if field.nullable:
-            return F.col(field.name)
-        return F.coalesce(field.name, F.raise_error(f"{field.name} must not be null")).alias(field.name)
+    def guarded(field: StructField) -> str:
+        name = f"`{field.name}`"
+        return name if field.nullable else f"coalesce({name}, raise_error('{field.name} must not be null')) AS {name}"
 
-    return rows.select(*map(guarded, schema))
+    return rows.selectExpr(*map(guarded, schema))

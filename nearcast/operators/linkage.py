@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, SITE, cartesian, chord_m, distance_m, is_valid
+from nearcast.functions.geo import CLIENT, SITE, cartesian, chord_m, is_valid, is_within
 from nearcast.operators.boxes import bounding_box, cube, least_gap
 from nearcast.operators.radius_join import within_radius
 from nearcast.scratch import materialize
@@ -28,10 +28,10 @@ def spanning_links(sites: DataFrame, metres: int, sparse_pairs: int = 4096) -> D
     """
     edges = [chord_m(metres + 0.5) / math.sqrt(3) / 8**level for level in range(_LEVELS)]
     located = sites.where(is_valid(SITE)).select("site_id", *SITE, cartesian(SITE).alias("xyz"))
-    close = distance_m(CLIENT, SITE) <= metres
+    close = is_within(CLIENT, SITE, metres)
 
     def key(level: int) -> Column:
-        return cube(F.col("xyz"), edges[level])
+        return cube("xyz", edges[level])
 
     top = materialize(_cubes(located, key(0), key(0)))
     links = [located.select(F.col("site_id").alias("a"), key(0).alias("cube")).join(top, "cube").select("a", "site_id")]
@@ -68,7 +68,7 @@ def _cubes(located: DataFrame, parent: Column, key: Column) -> DataFrame:
     return located.groupBy(parent.alias("parent"), key.alias("cube")).agg(
         F.min("site_id").alias("site_id"),
         *[F.min_by(coordinate, "site_id").alias(coordinate) for coordinate in SITE],
-        bounding_box(F.col("xyz")).alias("box"),
+        bounding_box("xyz").alias("box"),
         F.count("*").alias("sites"),
     )
 

@@ -34,11 +34,11 @@ def nearest_sites(
     sites = materialize(contenders.select(site_id, *SITE, cartesian(SITE).alias("xyz")))
     points = materialize(points.where(is_valid(CLIENT)).select(point_id, *CLIENT, cartesian(CLIENT).alias("xyz")))
 
-    pairs, parent = _octant_pairs(points.sparkSession), cube(F.col("xyz"), _OCTANT_EDGE)
+    pairs, parent = _octant_pairs(points.sparkSession), cube("xyz", _OCTANT_EDGE)
     for edge in _edges_needed(sites, leaf_sites):
         opened = pairs.join(_cubes(sites, "site", parent, edge), "site_parent")
         pairs = _drop_distant(opened.join(_cubes(points, "point", parent, edge), "point_parent"), count)
-        parent = cube(F.col("xyz"), edge)
+        parent = cube("xyz", edge)
 
     candidates = (
         pairs.join(sites.select(site_id, *SITE, parent.alias("site_parent")), "site_parent")
@@ -52,17 +52,17 @@ def nearest_sites(
 def _octant_pairs(spark: SparkSession) -> DataFrame:
     """Where the search starts: from each of the Earth's eight octants, any octant may hold the answer."""
 
-    def octant(first_bit: int) -> Column:
-        signs = [(0.5 - F.bit_get("id", F.lit(first_bit + i))).alias(axis) for i, axis in enumerate("xyz")]
-        return cube(F.struct(*signs), _OCTANT_EDGE)
+    def octant(first_bit: int) -> str:
+        signs = [f"-bigint(bit_get(id, {first_bit + i})) AS {axis}" for i, axis in enumerate("xyz")]
+        return f"struct({', '.join(signs)})"
 
-    return spark.range(64).select(octant(0).alias("point_parent"), octant(3).alias("site_parent"))
+    return spark.range(64, numPartitions=1).selectExpr(f"{octant(0)} AS point_parent", f"{octant(3)} AS site_parent")
 
 
 def _edges_needed(sites: DataFrame, leaf_sites: int) -> tuple[int, ...]:
     """The cube edges down to the first at which no cube is crowded."""
     crowded_levels = (
-        sites.select(F.posexplode(F.array(*[cube(F.col("xyz"), edge) for edge in _EDGES])).alias("level", "cube"))
+        sites.select(F.posexplode(F.array(*[cube("xyz", edge) for edge in _EDGES])).alias("level", "cube"))
         .groupBy("level", "cube")
         .count()
         .agg(F.coalesce(F.max(F.when(F.col("count") > leaf_sites, F.col("level") + 1)), F.lit(0)))
@@ -72,9 +72,8 @@ def _edges_needed(sites: DataFrame, leaf_sites: int) -> tuple[int, ...]:
 
 
 def _cubes(located: DataFrame, side: str, parent: Column, edge: int) -> DataFrame:
-    xyz = F.col("xyz")
-    return located.groupBy(parent.alias(f"{side}_parent"), cube(xyz, edge).alias(f"{side}_cube")).agg(
-        bounding_box(xyz).alias(f"{side}_box"), F.count("*").alias(f"{side}s")
+    return located.groupBy(parent.alias(f"{side}_parent"), cube("xyz", edge).alias(f"{side}_cube")).agg(
+        bounding_box("xyz").alias(f"{side}_box"), F.count("*").alias(f"{side}s")
     )
 
 

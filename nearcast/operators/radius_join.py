@@ -14,7 +14,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, EARTH_RADIUS_M, SITE, distance_m, is_valid
+from nearcast.functions.geo import CLIENT, EARTH_RADIUS_M, SITE, distance_m, is_valid, is_within
 from nearcast.operators.tiled_join import tiled_join
 
 # Widens the search, never the result, against floating-point error at the borders of cells.
@@ -51,45 +51,45 @@ class _Grid:
         self._reach = min(math.degrees((metres + 1) / EARTH_RADIUS_M) * _MARGIN, 180.0)
         self._bands = math.floor(180 / self._reach) + 1
 
-    def join(self, points: DataFrame, sites: DataFrame, how: str, counts_if: Column | bool = True) -> DataFrame:
+    def join(self, points: DataFrame, sites: DataFrame, how: str, *conditions: Column) -> DataFrame:
         covered = self.cover(sites).withColumnRenamed("_cell", "_site_cell")
-        reached = (F.col("_cell") == F.col("_site_cell")) & counts_if & self.is_close()
+        reached = [F.expr("_cell = _site_cell"), *conditions, self.is_close()]
         return self.locate(points).join(covered, reached, how).drop("_cell", "_site_cell")
 
     def locate(self, points: DataFrame) -> DataFrame:
-        band = self._band(F.col(CLIENT.lat))
-        return points.where(is_valid(CLIENT)).withColumn("_cell", self._cell(band, self._slot(band, F.col(CLIENT.lon))))
+        """The valid points, each with its `_cell`."""
+        band = self._band(CLIENT.lat)
+        return points.where(is_valid(CLIENT)).selectExpr("*", self._cell(band, self._slot(band, CLIENT.lon)))
 
     def cover(self, sites: DataFrame) -> DataFrame:
-        lat, lon, band = F.col(SITE.lat), F.col(SITE.lon), F.col("_band")
-        half_width = F.when(F.abs(lat) + self._reach * _MARGIN >= 90, 180.0).otherwise(
-            F.degrees(F.asin(math.sin(math.radians(self._reach)) / F.cos(F.radians(lat))))
-        )
-        home = self._band(lat)
-        bands = F.sequence(F.greatest(home - 1, F.lit(0)), F.least(home + 1, F.lit(self._bands - 1)))
-        west = self._slot(band, lon - half_width)
-        east = F.least(self._slot(band, lon + half_width), west + self._slots(band) - 1)
+        """The valid sites, repeated for each `_cell` that their circle touches."""
+        lat, lon = SITE
+        half_width = f"""CASE WHEN abs({lat}) + {self._reach * _MARGIN}D >= 90 THEN 180
+            ELSE degrees(asin(sin(radians({self._reach}D)) / cos(radians({lat})))) END"""
+        bands = f"sequence(greatest({self._band(lat)} - 1, 0), least({self._band(lat)} + 1, {self._bands - 1}))"
+        west, east = (self._slot("_band", f"{lon} {sign} _half_width") for sign in "-+")
+        slots = f"sequence({west}, least({east}, {west} + {self._slots('_band')} - 1))"
         return (
             sites.where(is_valid(SITE))
-            .withColumn("_band", F.explode(bands))
-            .withColumn("_slot", F.explode(F.sequence(west, east)))
-            .select(*sites.columns, self._cell(band, F.col("_slot")).alias("_cell"))
+            .selectExpr("*", f"{half_width} AS _half_width", f"explode({bands}) AS _band")
+            .selectExpr("*", f"explode({slots}) AS _slot")
+            .selectExpr("* EXCEPT (_half_width, _band, _slot)", self._cell("_band", "_slot"))
         )
 
     def is_close(self) -> Column:
-        same_latitude = F.abs(F.col(CLIENT.lat) - F.col(SITE.lat)) <= self._reach
-        return same_latitude & (distance_m(CLIENT, SITE) <= self._metres)
+        same_latitude = F.expr(f"abs({CLIENT.lat} - {SITE.lat}) <= {self._reach}D")
+        return same_latitude & is_within(CLIENT, SITE, self._metres)
 
-    def _band(self, lat: Column) -> Column:
-        return F.floor((lat + 90) / self._reach)
+    def _band(self, lat: str) -> str:
+        return f"floor(({lat} + 90) / {self._reach}D)"
 
-    def _slots(self, band: Column) -> Column:
+    def _slots(self, band: str) -> str:
         """Cells in a band. A parabola stands in for the cosine: it gives the same count on every machine."""
-        return F.ceil((band + 0.5) * (self._bands - 0.5 - band) * (8 / self._bands))
+        return f"ceil(({band} + 0.5D) * ({self._bands} - 0.5D - {band}) * 8 / {self._bands})"
 
-    def _slot(self, band: Column, lon: Column) -> Column:
-        return F.floor((lon + 180) / 360 * self._slots(band))
+    def _slot(self, band: str, lon: str) -> str:
+        return f"floor(({lon} + 180) / 360 * {self._slots(band)})"
 
-    def _cell(self, band: Column, slot: Column) -> Column:
+    def _cell(self, band: str, slot: str) -> str:
         """One number for band and slot; slots wrap at the date line."""
-        return F.shiftleft(band, 32) + F.pmod(slot, F.greatest(self._slots(band), F.lit(1)))
+        return f"shiftleft({band}, 32) + pmod({slot}, greatest({self._slots(band)}, 1)) AS _cell"

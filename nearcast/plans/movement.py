@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, chord_m, distance_m
+from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, chord_m, distance_m, is_within
 from nearcast.functions.times import epoch_day, seconds_between, utc_date
 from nearcast.operators.dedup import first_per_key, last_per_key
 from nearcast.operators.radius_join import within_radius
@@ -48,7 +48,7 @@ def visits(fixes: DataFrame, campaigns: DataFrame, max_gap: int = 600, metres: i
     and only their parts around midnight are joined across days.
     """
     pair = ["client_id", "site_id"]
-    continues = (F.col("seconds") <= max_gap) & (distance_m(_PREVIOUS, SITE) <= metres)
+    continues = (F.col("seconds") <= max_gap) & is_within(_PREVIOUS, SITE, metres)
     opening = F.when(continues, None).otherwise(F.col("ping_time"))
     parts = (
         near_sites(_legs(fixes), campaigns, metres)
@@ -96,7 +96,7 @@ def stay_points(fixes: DataFrame, metres: int = 100, min_seconds: int = 600, max
                 anchors.append(anchored_at)
             yield batch.drop_columns(["xyz", "restart"]).append_column("anchored_at", pa.array(anchors, pa.int64()))
 
-    leaps = distance_m(_PREVIOUS, CLIENT) > 2 * (metres + 1)
+    leaps = ~is_within(_PREVIOUS, CLIENT, 2 * (metres + 1))
     anchored = (
         in_stretches(fixes, ["client_id"], "ping_time", max_gap, also_breaks=leaps, min_seconds=min_seconds)
         .select("client_id", F.unix_seconds("ping_time").alias("second"), *CLIENT, "restart")
@@ -146,7 +146,7 @@ def zone_transitions(
     ends = F.array(end("enter", CLIENT, _PREVIOUS), end("exit", _PREVIOUS, CLIENT))
     moved = (F.col(CLIENT.lat) != F.col(_PREVIOUS.lat)) | (F.col(CLIENT.lon) != F.col(_PREVIOUS.lon))
     probes = _legs(fixes).where(moved).select("client_id", "ping_time", F.inline(ends))
-    crossings = within_radius(probes, placements(campaigns), metres).where(distance_m(other_end, SITE) > metres)
+    crossings = within_radius(probes, placements(campaigns), metres).where(~is_within(other_end, SITE, metres))
 
     first_fixes = first_per_key(fixes, ["client_id"], ["ping_time"])
     now_inside = within_radius(first_fixes, placements(campaigns), metres).select(*event, F.lit(1).alias("change"))

@@ -28,21 +28,21 @@ FIX_COLUMNS = ("client_id", "ping_time", *CLIENT)
 def decode_pings(records: DataFrame, unit: str = "s", keep_fraction: bool = False) -> DataFrame:
     """One ping per record, readable or not: its fields, `ping_time` and the record's own columns."""
     pings = decode_json(records, CLIENT_PING, keep=records.columns)
-    return pings.withColumn("ping_time", epoch_to_timestamp(F.col("timestamp"), unit, keep_fraction))
+    return pings.withColumn("ping_time", epoch_to_timestamp("timestamp", unit, keep_fraction))
 
 
 def identified(pings: DataFrame) -> DataFrame:
     """The pings that say who and when, wherever they claim to be."""
-    return pings.where(F.col("client_id").isNotNull() & F.col("ping_time").isNotNull())
+    return pings.dropna(subset=PING_KEY)
 
 
 def is_usable() -> Column:
-    return F.col("client_id").isNotNull() & F.col("ping_time").isNotNull() & is_valid(CLIENT)
+    return F.expr("client_id IS NOT NULL AND ping_time IS NOT NULL") & is_valid(CLIENT)
 
 
 def delay_seconds() -> Column:
     """How long after its own time a ping reached the broker; negative for a clock that runs ahead."""
-    return (F.unix_micros("msg_timestamp") - F.unix_micros("ping_time")) / 1_000_000
+    return F.expr("(unix_micros(msg_timestamp) - unix_micros(ping_time)) / 1000000")
 
 
 def to_fixes(pings: DataFrame, *extra_columns: str) -> DataFrame:
@@ -69,7 +69,7 @@ def latest_positions(pings: DataFrame) -> DataFrame:
 
 def screen_pings(pings: DataFrame) -> DataFrame:
     """Give every unusable ping the first `reason` that applies and its `raw_value`; both are null otherwise."""
-    incomplete = F.array_contains(F.array(*[F.col(name).isNull() for name in CLIENT_PING.names]), True)
+    incomplete = F.expr(" OR ".join(f"{name} IS NULL" for name in CLIENT_PING.names))
     reason = F.coalesce(
         DECODE_ERROR,
         F.when(incomplete, "missing_field"),

@@ -96,7 +96,7 @@ def _offset_coverage(records: DataFrame) -> DataFrame:
 def field_drift(records: DataFrame, declared: StructType) -> DataFrame:
     """Every top-level field and JSON type that producers send, and whether the schema knows the name."""
     return (
-        records.select(F.inline(field_types(F.col("msg_value"))), "msg_timestamp")
+        records.select(F.inline(field_types("msg_value")), "msg_timestamp")
         .groupBy("field_name", "json_type", F.col("field_name").isin(declared.names).alias("declared"))
         .agg(
             F.count("*").alias("records"),

@@ -1,7 +1,6 @@
 """Keeping, repairing and reporting on the feedback table."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from nearcast import batch
 from nearcast.plans import feedback
@@ -79,8 +78,8 @@ SELECT * FROM flagged WHERE outside_period OR not_subscribed OR unknown_campaign
 def notification_reply_join_stream(spark: SparkSession, data_dir: str, instalments: int = 2) -> DataFrame:
     """Join the stream of sent notifications with the stream of replies that follow within a day."""
     data, out = Export(spark, data_dir), Outputs(spark, "answered")
-    sent = Replay(data.feedback(), instalments, F.col("id"))
-    replies = Replay(data.replies(), instalments, F.col("reply_id"))
+    sent = Replay(data.feedback(), instalments, "id")
+    replies = Replay(data.replies(), instalments, "reply_id")
     matches = out.table("matches")
     play(match_replies(spark, sent, replies, matches, out.checkpoint), sent, replies)
     return matches.read(spark)

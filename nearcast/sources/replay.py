@@ -1,31 +1,51 @@
 """Play an archived topic or table back to a streaming job, as it once arrived."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearcast import files
 from nearcast.scratch import new_folder
-from nearcast.sources.base import Batch
 from nearcast.sources.tables import ParquetTable
 
+_INSTALMENT = "instalment"
+_LEAST_FILE_ROWS = 10_000
+
 
 class Replay:
     """A stream source that is fed `rows`, unchanged, in `instalments` of about equal size.
 
-    `position` is a never-null whole number that rises with arrival; by default the broker's clock.
-    Rows of equal position arrive together. Nothing is sorted or shuffled.
+    A large archive gets more instalments, so that a batch, and the state it builds up, stays at
+    about `rows_per_core` for each core of the cluster.
+
+    `position` is the SQL for a never-null whole number that rises with arrival; by default the
+    broker's clock. Rows of equal position arrive together. The archive is copied in one pass, without a shuffle.
     """
 
-    def __init__(self, rows: DataFrame, instalments: int, position: Column | None = None):
-        position = F.unix_micros("msg_timestamp") if position is None else position
-        shares = [step / instalments for step in range(1, instalments)]
-        cuts = rows.agg(F.percentile_approx(position, shares, 100)).first()[0] if shares else []
-        self._waiting = [rows]
-        for cut in cuts or []:
-            rest = self._waiting.pop()
-            self._waiting += [rest.where(position <= cut), rest.where(position > cut)]
-        folder = new_folder(rows.sparkSession, "replay")
-        folder.remove_at_exit()
-        self._arrived = ParquetTable(folder.path, rows.schema)
+    def __init__(
+        self,
+        rows: DataFrame,
+        instalments: int,
+        position: str = "unix_micros(msg_timestamp)",
+        rows_per_core: int = 500_000,
+    ):
+        spark, size = rows.sparkSession, rows.count()
+        cores = spark.sparkContext.defaultParallelism
+        instalments = max(instalments, math.ceil(size / cores / rows_per_core))
+
+        self._folder = new_folder(spark, "replay")
+        self._folder.remove_at_exit()
+        waiting = f"{self._folder.path}/waiting"
+        # Every core gets a file of each instalment to decode.
+        options = {"maxRecordsPerFile": max(math.ceil(size / instalments / cores), _LEAST_FILE_ROWS)}
+        if size and instalments > 1:
+            _numbered(rows, position, instalments).write.options(**options).partitionBy(_INSTALMENT).parquet(waiting)
+        else:
+            rows.write.options(**options).parquet(f"{waiting}/{_INSTALMENT}=0")
+        self._waiting = sorted(files.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2]))
+        self._arrived = ParquetTable(f"{self._folder.path}/arrived", rows.schema)
+        files.make_folder(spark, self._arrived.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self._arrived.read(spark)
@@ -37,5 +57,13 @@ class Replay:
         """Let the next instalment arrive; false if there is none left."""
         if not self._waiting:
             return False
-        self._arrived.write(self._waiting.pop(0), Batch.fresh())
+        name = self._waiting.pop(0)
+        self._folder.move_entry(f"waiting/{name}", f"arrived/{name}")
         return True
+
+
+def _numbered(rows: DataFrame, position: str, instalments: int) -> DataFrame:
+    shares = [step / instalments for step in range(1, instalments)]
+    cuts = rows.agg(F.percentile_approx(F.expr(position), shares, 50 * instalments)).first()[0]
+    steps = " ".join(f"WHEN {position} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
+    return rows.withColumn(_INSTALMENT, F.expr(f"CASE {steps} ELSE {len(cuts)} END"))
