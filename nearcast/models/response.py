@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from nearcast.functions.text import words
 from nearcast.functions.times import DAY
 from nearcast.plans.notifications import SENT_AT
-from nearcast.scratch import materialize
+from nearcast.scratch import cached, materialize
 
 _FOLDS = 5
 
@@ -45,13 +45,13 @@ class ResponseModel:
         size, answered = rows.agg(F.count("*"), F.sum("label")).first()
         histories = {key: materialize(_history(rows, key, (answered + 1) / (size + 2))) for key in _SMOOTHING}
         inputs = [*[f"{key}_lift" for key in _SMOOTHING], "hour_sin", "hour_cos", "word_flags"]
-        steps = [
-            HashingTF(inputCol="words", outputCol="word_flags", numFeatures=4096, binary=True),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            # The penalty is a fixed prior on the weights, so it fades as the data grows.
-            LogisticRegression(regParam=max(10 / size, 1e-6), standardization=False, maxIter=30, tol=1e-4),
-        ]
-        return cls(histories, Pipeline(stages=steps).fit(_with_features(rows, histories)))
+        hashing = HashingTF(inputCol="words", outputCol="word_flags", numFeatures=4096, binary=True)
+        assembler = VectorAssembler(inputCols=inputs, outputCol="features")
+        examples = assembler.transform(hashing.transform(_with_features(rows, histories))).select("label", "features")
+        # The penalty is a fixed prior on the weights, so it fades as the data grows.
+        learner = LogisticRegression(regParam=max(10 / size, 1e-6), standardization=False, maxIter=30, tol=1e-4)
+        with cached(examples):
+            return cls(histories, PipelineModel([hashing, assembler, learner.fit(examples)]))
 
     def score(self, notifications: DataFrame) -> DataFrame:
         """Add `probability`, strictly between 0 and 1. Any feedback that the rows have is not looked at."""

@@ -6,7 +6,7 @@ the total is forecast per weekday and divided among the points by their share of
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.times import utc_date
@@ -37,12 +37,13 @@ def forecast_traffic(
     history = traffic.where(day < first_day)
     totals = history.groupBy("day").agg(F.sum(clients).cast("double").alias("clients"))
 
-    def typical(total):
+    def typical(total: Column) -> Column:
         # Days count by their own traffic, so one with only a few stray pings does not pass for a quiet day.
         return F.try_divide(F.sum(total * total), F.sum(total))
 
-    by_weekday = [F.coalesce(typical(F.when(F.weekday(day) == weekday, clients)), typical(clients)) for weekday in range(7)]
-    day_shares = totals.agg(F.array(*[F.try_divide(total, F.sum(clients)) for total in by_weekday])).scalar()
+    any_day, all_days = typical(clients), F.sum(clients)
+    by_weekday = [F.coalesce(typical(F.when(F.weekday(day) == weekday, clients)), any_day) for weekday in range(7)]
+    day_shares = totals.agg(F.array(*[F.try_divide(total, all_days) for total in by_weekday])).scalar()
     levels = history.groupBy("site_id").agg(F.sum(clients).alias("level"))
     return (
         site_campaigns(campaigns)

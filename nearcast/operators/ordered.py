@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from nearcast.operators.dedup import Order
-from nearcast.scratch import materialize
+from nearcast.scratch import cached, materialize
 
 BLOCK = "_block"
 
@@ -19,9 +19,11 @@ BLOCK = "_block"
 def in_blocks(rows: DataFrame, order: Order) -> DataFrame:
     """Add a block number that never falls along `order`.
 
-    Range bounds come from a sample, so the result is written down: all readers see the same blocks.
+    Range bounds come from a sample, which is a pass of its own. The result is written down, so that
+    all readers see the same blocks.
     """
-    return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
+    with cached(rows):
+        return materialize(rows.repartitionByRange(*order).withColumn(BLOCK, F.spark_partition_id()))
 
 
 def sum_before(rows: DataFrame, keys: Sequence[str], order: Order, value: Column, name: str) -> DataFrame:

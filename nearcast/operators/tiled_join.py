@@ -9,8 +9,6 @@ parts, a tile, a shuffle key of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.scratch import materialize
-
 TILE_SIDE = 500
 
 # Bounds the broadcast list of heavy keys. Any further key yields under 1/10,000 of the result and
@@ -37,8 +35,9 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TIL
     if heaviest > tile_side**2:
         tile = ["_left", "_right"]
         heavy = sizes.where(F.col("_pairs") > tile_side**2).orderBy(F.desc("_pairs")).limit(_MOST_HEAVY_KEYS)
-        # Written down once, so that both sides are cut by the same numbers even if a source changes.
-        parts = materialize(heavy.select(key, *[F.ceil(F.col(side) / tile_side).alias(side) for side in tile]))
+        parts = heavy.select(key, *[F.ceil(F.col(side) / tile_side).alias(side) for side in tile])
+        # Fixed once, so that both sides are cut by the same numbers even if a source changes.
+        parts = parts.sparkSession.createDataFrame(parts.toArrow())
         left = _place_in_tiles(left, parts, key, own="_left", other="_right")
         right = _place_in_tiles(right, parts, key, own="_right", other="_left")
 

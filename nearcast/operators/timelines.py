@@ -1,13 +1,13 @@
 """Operators on timelines: rows that are unique per key and whole second.
 
-Such a key has at most 86,400 rows a day, however many records it sent. Every window here is
-therefore over one key and UTC day, and only the few rows that matter across midnight meet the
-key's other days.
+Such a key has at most 86,400 rows a day, however many records it sent. Windows over a history are
+therefore over one key and UTC day, and only the rows that matter across midnight meet the key's
+other days.
 """
 
 from collections.abc import Sequence
 
-import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,22 +16,24 @@ from nearcast.scratch import materialize
 
 
 def with_previous(rows: DataFrame, key: str, time: str, carry: Sequence[str]) -> DataFrame:
-    """Add `previous`: the time and the `carry` columns of the key's preceding row, null for its first."""
+    """Add `previous`: the time and the `carry` columns of the key's preceding row, null for its first.
+
+    Also adds the `day` since 1970. Later steps that group by key and day need no further shuffle.
+    """
     remembered = F.struct(time, *carry)
-    dated = rows.withColumn("_day", epoch_day(time))
+    dated = rows.withColumn("day", epoch_day(time))
     # The last row of each day is repeated, as a guest, at the head of the key's next day with rows.
     guests = (
-        dated.groupBy(key, "_day")
+        dated.groupBy(key, "day")
         .agg(*[F.max_by(name, time).alias(name) for name in (time, *carry)])
-        .withColumns({"_day": F.lead("_day").over(Window.partitionBy(key).orderBy("_day")), "_guest": F.lit(True)})
-        .where(F.col("_day").isNotNull())
+        .withColumns({"day": F.lead("day").over(Window.partitionBy(key).orderBy("day")), "_guest": F.lit(True)})
+        .where("day IS NOT NULL")
     )
     return (
-        dated.withColumn("_guest", F.lit(False))
-        .unionByName(guests, allowMissingColumns=True)
-        .withColumn("previous", F.lag(remembered).over(Window.partitionBy(key, "_day").orderBy(time)))
-        .where(~F.col("_guest"))
-        .drop("_day", "_guest")
+        dated.unionByName(guests, allowMissingColumns=True)
+        .withColumn("previous", F.lag(remembered).over(Window.partitionBy(key, "day").orderBy(time)))
+        .where("_guest IS NULL")
+        .drop("_guest")
     )
 
 
@@ -77,31 +79,28 @@ def overnight_lane(day: Column, first: Column | str, last: Column | str, max_gap
 def spaced_out(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """Keep each key's first row, and then every row at least `seconds` after the last one kept.
 
-    Each choice depends on the one before, so rows are scanned in order, one Arrow batch at a time.
-    A silence of `seconds` cuts that chain, which lets the stretches of one key go to different tasks.
+    Each choice depends on the one before, so a key's rows are scanned in order, one Arrow batch at a
+    time. Meant for the batches of a stream, where a key has no more rows than the batch has seconds.
     """
-    names = rows.columns
 
     def scan(batches):
-        free_from = 0
+        waited = 0
         for batch in batches:
-            keep = np.zeros(batch.num_rows, dtype=bool)
-            for i, (second, restart) in enumerate(zip(batch["_second"].to_pylist(), batch["restart"].to_pylist())):
-                if restart or second >= free_from:
-                    keep[i], free_from = True, second + seconds
-            yield batch.select(names).filter(keep)
+            kept = []
+            for place, silence in enumerate(batch["_silence"].to_numpy().tolist()):
+                waited += silence
+                if waited >= seconds:
+                    kept.append(place)
+                    waited = 0
+            yield batch.drop_columns("_silence").take(pa.array(kept, pa.int64()))
 
-    ordered = in_stretches(rows, keys, time, max_gap=seconds - 1)
-    return ordered.withColumn("_second", F.unix_seconds(time)).mapInArrow(scan, rows.schema)
+    silence = seconds_between(F.lag(time).over(Window.partitionBy(*keys).orderBy(time)), time)
+    ordered = rows.withColumn("_silence", F.coalesce(silence, F.lit(seconds))).sortWithinPartitions(*keys, time)
+    return ordered.mapInArrow(scan, rows.schema)
 
 
 def in_stretches(
-    rows: DataFrame,
-    keys: Sequence[str],
-    time: str,
-    max_gap: int,
-    also_breaks: Column | bool = False,
-    min_seconds: int = 0,
+    rows: DataFrame, keys: Sequence[str], time: str, max_gap: int, also_breaks: Column, min_seconds: int
 ) -> DataFrame:
     """Lay rows out for a sequential scan that forgets everything wherever `restart` is true.
 

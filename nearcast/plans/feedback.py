@@ -1,6 +1,6 @@
 """The feedback table: the notifications that were sent, and what clients answered."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcast.functions.times import DAY, epoch_day, seconds_between, strictly_between
@@ -53,6 +53,25 @@ def response_rates(feedback: DataFrame) -> DataFrame:
     return report.withColumn("response_rate", F.try_divide("answered", "deliveries"))
 
 
+def fatigue(feedback: DataFrame, days: int = 7) -> DataFrame:
+    """The response rate by how many `earlier_deliveries` the client had on the `days` UTC days before.
+
+    A delivery is a campaign's first sending to a client, answered if any of its copies is. Clients
+    are first summed per day, so the window sees a row per day however many notifications they got.
+    """
+    days_before = Window.partitionBy("client_id").orderBy("day").rangeBetween(-days, -1)
+    return (
+        feedback.groupBy(*DELIVERY_KEY)
+        .agg(F.floor(F.min(SENT_AT) / DAY).alias("day"), (F.count("feedback") > 0).alias("answered"))
+        .groupBy("client_id", "day")
+        .agg(F.count("*").alias("deliveries"), F.count_if("answered").alias("answered"))
+        .withColumn("earlier_deliveries", F.zeroifnull(F.sum("deliveries").over(days_before)))
+        .groupBy("earlier_deliveries")
+        .agg(F.sum("deliveries").alias("deliveries"), F.sum("answered").alias("answered"))
+        .withColumn("response_rate", F.col("answered") / F.col("deliveries"))
+    )
+
+
 def suspect_deliveries(feedback: DataFrame, messages: DataFrame, subscribers: DataFrame) -> DataFrame:
     """The stored rows sent outside their period, to a non-subscriber, or for a campaign the topic lacks."""
     subscriptions = distinct_subscribers(subscribers).withColumn("subscribed", F.lit(True))

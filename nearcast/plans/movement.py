@@ -2,12 +2,13 @@
 
 import math
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, chord_m, distance_m, is_within
-from nearcast.functions.times import epoch_day, seconds_between, utc_date
+from nearcast.functions.times import seconds_between
 from nearcast.operators.dedup import first_per_key, last_per_key
 from nearcast.operators.radius_join import within_radius
 from nearcast.operators.timelines import in_stretches, overnight_lane, spaced_out, with_previous
@@ -21,7 +22,7 @@ _PREVIOUS = Position("previous.lat", "previous.lon")
 
 
 def _legs(fixes: DataFrame) -> DataFrame:
-    """Each fix with the client's `previous` one and the `seconds` since."""
+    """Each fix with the client's `previous` one, the `seconds` since, and its `day`."""
     legs = with_previous(fixes, "client_id", "ping_time", CLIENT)
     return legs.withColumn("seconds", seconds_between("previous.ping_time", "ping_time"))
 
@@ -32,12 +33,13 @@ def daily_travel(fixes: DataFrame, top_speed: int = FASTEST_PLAUSIBLE_M_PER_S) -
     return (
         _legs(fixes)
         .withColumn("metres", distance_m(_PREVIOUS, CLIENT))
-        .groupBy("client_id", utc_date("ping_time").alias("ping_date"))
+        .groupBy("client_id", "day")
         .agg(
             F.count("*").alias("fixes"),
             F.count_if(is_jump).alias("jumps"),
             F.sum(F.when(~is_jump, F.col("metres")).otherwise(0)).alias("metres"),
         )
+        .select("client_id", F.date_from_unix_date("day").alias("ping_date"), "fixes", "jumps", "metres")
     )
 
 
@@ -52,7 +54,7 @@ def visits(fixes: DataFrame, campaigns: DataFrame, max_gap: int = 600, metres: i
     opening = F.when(continues, None).otherwise(F.col("ping_time"))
     parts = (
         near_sites(_legs(fixes), campaigns, metres)
-        .select(*pair, epoch_day("ping_time").alias("day"), "ping_time", "distance", opening.alias("entered_at"))
+        .select(*pair, "day", "ping_time", "distance", opening.alias("entered_at"))
         .withColumn("entered_at", F.max("entered_at").over(Window.partitionBy(*pair, "day").orderBy("ping_time")))
         .groupBy(*pair, "day", "entered_at")
         .agg(
@@ -89,8 +91,8 @@ def stay_points(fixes: DataFrame, metres: int = 100, min_seconds: int = 600, max
         anchor = anchored_at = None
         for batch in batches:
             anchors = []
-            positions = zip(*[axis.to_numpy().tolist() for axis in batch["xyz"].flatten()])
-            for second, restart, position in zip(batch["second"].to_pylist(), batch["restart"].to_pylist(), positions):
+            columns = [batch["second"], batch["restart"], *batch["xyz"].flatten()]
+            for second, restart, *position in zip(*[np.asarray(column).tolist() for column in columns]):
                 if restart or math.dist(anchor, position) >= stray_chord:
                     anchor, anchored_at = position, second
                 anchors.append(anchored_at)

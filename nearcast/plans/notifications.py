@@ -117,7 +117,7 @@ def most_urgent(messages: DataFrame, subscribers: DataFrame, now: int, per_clien
     urgency = [END, "adv_campaign_id"]
     running = active_at(current_periods(messages), now).select("restaurant_id", *urgency)
     audience = distinct_subscribers(subscribers)
-    contenders = top_per_key(running, ["restaurant_id"], urgency, per_client, "priority").join(audience, "restaurant_id")
+    contenders = top_per_key(running, ["restaurant_id"], urgency, per_client, "priority")
     held_back = (
         running.groupBy("restaurant_id")
         .count()
@@ -126,7 +126,7 @@ def most_urgent(messages: DataFrame, subscribers: DataFrame, now: int, per_clien
         .agg(F.greatest(F.sum("count") - per_client, F.lit(0)).alias("held_back"))
     )
     return (
-        top_per_key(contenders, ["client_id"], urgency, per_client, "priority")
+        top_per_key(contenders.join(audience, "restaurant_id"), ["client_id"], urgency, per_client, "priority")
         .join(held_back, "client_id")
         .select("client_id", "priority", "adv_campaign_id", "restaurant_id", END, "held_back")
     )

@@ -16,7 +16,6 @@ from nearcast.operators.decode import decode_json
 from nearcast.operators.dedup import first_per_key
 from nearcast.operators.ordered import max_before
 from nearcast.schemas import ANONYMOUS_CLIENT, ARRIVAL_ORDER, CLIENT_PING, RECORD_ID
-from nearcast.scratch import materialize
 
 LATENESS_SECONDS = 600
 
@@ -90,7 +89,7 @@ def rejected(screened: DataFrame) -> DataFrame:
 
 def late_pings(pings: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """The pings that arrived `lateness` seconds or more behind the newest time seen before them."""
-    arrivals = materialize(identified(pings).select("client_id", "ping_time", *ARRIVAL_ORDER))
+    arrivals = identified(pings).select("client_id", "ping_time", *ARRIVAL_ORDER)
     return (
         max_before(arrivals, [], ARRIVAL_ORDER, F.col("ping_time"), "newest_seen")
         .withColumn("behind_seconds", seconds_between("ping_time", "newest_seen"))

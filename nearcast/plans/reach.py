@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import SITE
-from nearcast.functions.times import utc_date
+from nearcast.functions.times import epoch_day, seconds_between, utc_date
 from nearcast.operators.max_coverage import greedy_cover
 from nearcast.operators.radius_join import within_radius
 from nearcast.operators.set_overlap import overlapping_sets
@@ -65,6 +65,29 @@ def footfall_lift(fixes: DataFrame, campaigns: DataFrame, hours: int = 72, metre
     return counted.withColumn("lift", F.try_divide("clients_after", "clients_before"))
 
 
+def walk_ins(fixes: DataFrame, campaigns: DataFrame, door_metres: int = 100, metres: int = ZONE_RADIUS_M) -> DataFrame:
+    """How often a client who could be advertised to went on to the campaign's door that same UTC day.
+
+    An *approach* is a client's day whose first fix in the zone is farther than `door_metres` from the
+    point. It is a *walk-in* if a later fix of that day is not. Campaigns nobody approached are left out.
+    """
+    at_door = F.when(F.col("distance") <= door_metres, F.col("ping_time"))
+    per_site = (
+        near_sites(fixes, campaigns, metres)
+        .groupBy("site_id", "client_id", epoch_day("ping_time"))
+        .agg(seconds_between(F.min("ping_time"), F.min(at_door)).alias("seconds"))
+        .where("seconds IS DISTINCT FROM 0")
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("approaches"),
+            F.count("seconds").alias("walk_ins"),
+            (F.count("seconds") / F.count("*")).alias("walk_in_rate"),
+            F.avg("seconds").alias("mean_seconds_to_door"),
+        )
+    )
+    return per_campaign(per_site, campaigns)
+
+
 def window_traffic(fixes: DataFrame, campaigns: DataFrame, seconds: int, metres: int = ZONE_RADIUS_M) -> DataFrame:
     """Fixes, distinct clients and closest approach per campaign and window of `seconds`, aligned to 1970."""
     window_start = F.timestamp_seconds(F.floor(F.unix_seconds("ping_time") / seconds) * seconds).alias("window_start")

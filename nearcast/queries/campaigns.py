@@ -92,7 +92,8 @@ def scheduled_campaign_release_stream(spark: SparkSession, data_dir: str, instal
 SCHEDULED_CAMPAIGN_RELEASE_STREAM_SQL = f"""
 WITH {sql.messages()},
 judged AS (
-    SELECT *, {sql.seconds("msg_timestamp")} AS arrival, greatest(arrival, adv_campaign_datetime_start + 1::HUGEINT) AS due,
+    SELECT *, {sql.seconds("msg_timestamp")} AS arrival,
+           greatest(arrival, adv_campaign_datetime_start + 1::HUGEINT) AS due,
            (SELECT max({sql.seconds("msg_timestamp")}) FROM campaign_topic) AS clock
     FROM complete)
 SELECT msg_partition, msg_offset, adv_campaign_id,

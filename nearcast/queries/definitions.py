@@ -27,11 +27,11 @@ def decoded(topic: str, schema: StructType) -> str:
     def column(name: str, kind: str) -> str:
         value = last_value(name)
         if kind == "string":
-            return f"""{value} ->> '$' AS "{name}\""""
+            return f"{value} ->> '$'"
         json_types = "'BIGINT', 'UBIGINT'" + (", 'DOUBLE'" if kind == "double" else "")
-        return f"""CASE WHEN json_type({value}) IN ({json_types}) THEN try_cast({value}::TEXT AS {kind}) END AS "{name}\""""
+        return f"CASE WHEN json_type({value}) IN ({json_types}) THEN try_cast({value}::TEXT AS {kind}) END"
 
-    columns = ",\n        ".join(column(field.name, field.dataType.simpleString()) for field in schema)
+    columns = ", ".join(f'{column(field.name, field.dataType.simpleString())} AS "{field.name}"' for field in schema)
     return f"SELECT *, {columns} FROM {objects(topic)}"
 
 

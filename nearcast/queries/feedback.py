@@ -52,11 +52,31 @@ CAMPAIGN_RESPONSE_RATES_SQL = """
 SELECT ['campaign', 'restaurant', 'total'][1 + grouping(restaurant_id) + grouping(adv_campaign_id)] AS scope,
        restaurant_id, adv_campaign_id, count(*) AS deliveries, count(*) FILTER (answers > 0) AS answered,
        count(DISTINCT client_id) AS clients, answered / nullif(deliveries, 0) AS response_rate
-FROM (SELECT restaurant_id, adv_campaign_id, client_id, count(feedback) AS answers FROM subscribers_feedback GROUP BY ALL)
+FROM (SELECT restaurant_id, adv_campaign_id, client_id, count(feedback) AS answers
+      FROM subscribers_feedback GROUP BY ALL)
 GROUP BY ROLLUP (restaurant_id, adv_campaign_id)
 """
 
 
+def notification_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the response rate changes with a client's notifications in the week before, for choosing a frequency cap."""
+    return feedback.fatigue(Export(spark, data_dir).feedback())
+
+
+NOTIFICATION_FATIGUE_SQL = """
+WITH sent AS (
+    SELECT client_id, floor(min(trigger_datetime_created) / 86400) AS day, count(feedback) AS answers
+    FROM subscribers_feedback GROUP BY client_id, adv_campaign_id),
+pressed AS (
+    SELECT answers, (SELECT count(*) FROM sent other
+                     WHERE other.client_id = sent.client_id AND sent.day - other.day BETWEEN 1 AND 7) AS earlier
+    FROM sent)
+SELECT earlier AS earlier_deliveries, count(*) AS deliveries, count(*) FILTER (answers > 0) AS answered,
+       answered / deliveries AS response_rate
+FROM pressed GROUP BY 1
+"""
+
+
 def feedback_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored notifications that were sent outside the period, to non-subscribers or for unknown campaigns."""
     data = Export(spark, data_dir)
@@ -86,8 +106,8 @@ def notification_reply_join_stream(spark: SparkSession, data_dir: str, instalmen
 
 
 NOTIFICATION_REPLY_JOIN_STREAM_SQL = f"""
-SELECT id, reply_id, client_id, adv_campaign_id, {sql.seconds("replied_at")} - trigger_datetime_created AS delay_seconds,
-       replies.feedback
+SELECT id, reply_id, client_id, adv_campaign_id,
+       {sql.seconds("replied_at")} - trigger_datetime_created AS delay_seconds, replies.feedback
 FROM subscribers_feedback JOIN (SELECT DISTINCT * FROM feedback_replies) replies USING (client_id, adv_campaign_id)
 WHERE delay_seconds BETWEEN 0 AND 86400
 """

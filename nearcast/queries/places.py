@@ -45,7 +45,8 @@ def coverage_gap_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 COVERAGE_GAP_MAP_SQL = f"""
 WITH {sql.fixes()}, {sql.PLACED}, {sql.near("fixes")},
-covered AS (SELECT DISTINCT client_id, ping_time, 1 AS hit FROM near WHERE start_time < ping_time AND ping_time < end_time)
+covered AS (
+    SELECT DISTINCT client_id, ping_time, 1 AS hit FROM near WHERE start_time < ping_time AND ping_time < end_time)
 SELECT floor(lat * 100)::INTEGER AS cell_y, floor(lon * 100)::INTEGER AS cell_x,
        count(*) AS fixes, count(DISTINCT client_id) AS clients, count(*) FILTER (hit IS NULL) AS uncovered_fixes,
        count(DISTINCT client_id) FILTER (hit IS NULL) AS uncovered_clients

@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcast import batch
+from nearcast.functions.times import DAY
 from nearcast.operators.radius_join import within_radius
 from nearcast.plans import proximity
 from nearcast.plans.pings import latest_positions
 from nearcast.queries import definitions as sql
-from nearcast.queries.export import EXPORTED_AT, Export, Outputs
+from nearcast.queries.export import EXPORTED_AT, Export, Outputs, play
 from nearcast.schemas import RECORD_ID
+from nearcast.sources.replay import Replay
 from nearcast.streaming.advertising import advertise
 
 
@@ -47,6 +49,17 @@ FROM near GROUP BY ALL
 """
 
 
+def proximity_ads_expiring_stream(
+    spark: SparkSession, data_dir: str, now: int | None = EXPORTED_AT, instalments: int = 2
+) -> DataFrame:
+    """Advertise to full client ids with bounded state: a client and campaign are forgotten after a day."""
+    data, out = Export(spark, data_dir), Outputs(spark, "expiring-ads")
+    topic, ads = Replay(data.ping_topic.read(spark), instalments), out.table("ads")
+    job = advertise(spark, topic, data.campaign_table, ads, out.checkpoint, prefix_length=None, horizon=DAY, now=now)
+    play(job, topic)
+    return ads.read(spark)
+
+
 def proximity_ads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each client's first match with each campaign over all history, with full ids and late pings."""
     data, matches = Export(spark, data_dir), Outputs(spark, "backfill").versioned_table("matches")

@@ -47,6 +47,24 @@ FROM placed LEFT JOIN seen USING (adv_campaign_id) WHERE start_time IS NOT NULL
 """
 
 
+def campaign_walk_ins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of the clients who entered a campaign's zone came within 100 metres of its point the same day."""
+    data = Export(spark, data_dir)
+    return reach.walk_ins(without_anonymous(data.fixes()), data.campaigns())
+
+
+CAMPAIGN_WALK_INS_SQL = f"""
+WITH {sql.fixes(sql.NAMED)}, {sql.PLACED}, {sql.near("fixes")},
+approached AS (
+    SELECT adv_campaign_id, epoch(min(ping_time) FILTER (distance <= 100)) - epoch(min(ping_time)) AS took
+    FROM near GROUP BY adv_campaign_id, client_id, {sql.utc_date("ping_time")}
+    HAVING arg_min(distance, ping_time) > 100)
+SELECT adv_campaign_id, count(*) AS approaches, count(took) AS walk_ins, walk_ins / approaches AS walk_in_rate,
+       avg(took) AS mean_seconds_to_door
+FROM approached GROUP BY 1
+"""
+
+
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pairs of campaigns that reach at least five of the same clients."""
     data = Export(spark, data_dir)

@@ -20,7 +20,9 @@ _BATCH_PREFIX = "batch="
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [f"CAST(NULL AS {field.dataType.simpleString()}) AS `{field.name}`" for field in fields]
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")
 
 
 class ParquetTable:
@@ -45,7 +47,16 @@ class ParquetTable:
         return spark.readStream.schema(schema).options(**self._options).parquet(self.path)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        self._commit(rows, batch)
+        if files.exists(rows.sparkSession, self._folder(batch)):
+            return
+        folder = files.OwnFolder(rows.sparkSession, self.path, "_writing")
+        try:
+            rows.write.mode("append").parquet(folder.path)
+            folder.rename(self._folder(batch))
+        except Exception:
+            folder.remove()
+            raise
+        self._committed(folder)
 
     def batches(self, spark: SparkSession) -> list[Batch]:
         """The batches written so far, by rising number."""
@@ -68,30 +79,31 @@ class ParquetTable:
     def _load(self, spark: SparkSession, paths: list[str]) -> DataFrame:
         return spark.read.load(paths, "parquet", self.schema, **self._options)
 
-    def _commit(self, rows: DataFrame, batch: Batch) -> files.OwnFolder | None:
-        if files.exists(rows.sparkSession, self._folder(batch)):
-            return None
-        folder = files.OwnFolder(rows.sparkSession, self.path, "_writing")
-        try:
-            rows.write.mode("append").parquet(folder.path)
-            folder.rename(self._folder(batch))
-        except Exception:
-            folder.remove()
-            raise
-        return folder
-
+    def _committed(self, folder: files.OwnFolder) -> None:
+        """Called with the folder of each new batch."""
 
-class VersionedTable(ParquetTable):
-    """A table that every write replaces whole. Readers get the newest version.
 
-    Of the versions this object wrote itself only the last three are kept: one may have to be
-    computed again from the one before, and readers need time to finish.
-    """
+class RollingTable(ParquetTable):
+    """A table that keeps only the last `kept` of the batches that this object wrote itself."""
 
-    def __init__(self, path: str, schema: StructType | str | None = None):
+    def __init__(self, path: str, schema: StructType | str | None = None, kept: int = 3):
         super().__init__(path, schema)
+        self._kept = kept
         self._written: list[files.OwnFolder] = []
 
+    def _committed(self, folder: files.OwnFolder) -> None:
+        self._written.append(folder)
+        if len(self._written) > self._kept:
+            self._written.pop(0).remove()
+
+
+class VersionedTable(RollingTable):
+    """A table that every write replaces whole. Readers get the newest version.
+
+    A few versions are kept: one may have to be computed again from the one before, and readers need
+    time to finish.
+    """
+
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_batches(spark, self.batches(spark)[-1:])
 
@@ -103,10 +115,7 @@ class VersionedTable(ParquetTable):
         known = self.batches(rows.sparkSession)
         if known and batch not in known and batch.number <= known[-1].number:
             raise ValueError(f"{self.path} is already at {known[-1]}; it does not belong to the writer of {batch}")
-        if folder := self._commit(rows, batch):
-            self._written.append(folder)
-        if len(self._written) > 3:
-            self._written.pop(0).remove()
+        super().write(rows, batch)
 
     def replace(self, rows: DataFrame) -> None:
         known = self.batches(rows.sparkSession)
@@ -127,7 +136,7 @@ class UpsertTable:
         self, path: str, merge: Callable[[DataFrame], DataFrame], merge_share: float = 0.25, most_pending: int = 100
     ):
         self._versions = VersionedTable(f"{path}/versions")
-        self._changes = ParquetTable(f"{path}/changes")
+        self._changes = RollingTable(f"{path}/changes", kept=2 * most_pending)
         self._merge = merge
         self._merge_share = merge_share
         self._most_pending = most_pending

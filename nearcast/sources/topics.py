@@ -58,10 +58,9 @@ class KafkaTopic:
     so delivery is at least once.
     """
 
-    def __init__(self, servers: str, topic: str, options: Mapping[str, str] | None = None, connector: str = "kafka"):
+    def __init__(self, servers: str, topic: str, options: Mapping[str, str] | None = None):
         self._topic = topic
         self._options = {"kafka.bootstrap.servers": servers, **(options or {})}
-        self._connector = connector
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All records from the first offset to the last."""
@@ -77,10 +76,10 @@ class KafkaTopic:
             keyless = F.when(F.col("msg_key").isNull(), F.col(SEQUENCE))
             rows = rows.repartition("msg_key", keyless).sortWithinPartitions(SEQUENCE)
         records = rows.select(F.col("msg_key").cast("binary"), F.col("msg_value").cast("binary")).toDF("key", "value")
-        records.write.save(format=self._connector, mode="append", topic=self._topic, **self._options)
+        records.write.save(format="kafka", mode="append", topic=self._topic, **self._options)
 
     def _records(self, reader) -> DataFrame:
-        records = reader.load(format=self._connector, subscribe=self._topic, **self._options)
+        records = reader.load(format="kafka", subscribe=self._topic, **self._options)
         return records.select(*[F.col(theirs).alias(ours) for theirs, ours in _ENVELOPE.items()])
 
 

@@ -9,10 +9,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nearcast import files
 from nearcast.scratch import materialized
+from nearcast.session import is_local
 from nearcast.sources.base import Batch
 
 _CLOSING_BATCH = 9_999_999_999
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# On a cluster, state is kept on the executors' disks, so that a backlog cannot outgrow their heap.
+DISK_BACKED_STATE = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -90,8 +98,10 @@ class StreamJob:
         writer = stage.rows.writeStream.outputMode(stage.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda rows, number: self._handle(stage, rows, number))
         # State is never coalesced, so Spark's default of 200 partitions gives way to the cluster's size.
-        partitions = self._spark.conf.get(_SHUFFLE_PARTITIONS, None) or self._spark.sparkContext.defaultParallelism
-        with _settings(self._spark, {_SHUFFLE_PARTITIONS: str(partitions), **stage.settings}):
+        settings = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism), **stage.settings}
+        if not is_local(self._spark):
+            settings |= DISK_BACKED_STATE
+        with _defaults(self._spark, settings):
             query = writer.start(checkpointLocation=self._folder(stage))
         try:
             yield query
@@ -110,16 +120,13 @@ class StreamJob:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change the session for a moment. A query copies the settings when it starts."""
-    before = {name: spark.conf.get(name, None) for name in settings}
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Set, for a moment, what the session leaves unset. A query copies the settings when it starts."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        for name in unset:
+            spark.conf.unset(name)

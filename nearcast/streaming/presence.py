@@ -99,8 +99,8 @@ def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint:
         return fixes.withColumns({"started_at": F.col("ping_time"), "ended_at": F.col("ping_time"), "fixes": F.lit(1)})
 
     def still_open(folder: str) -> DataFrame:
-        sessions = read_state(spark, folder, operator=0).select("value.client_id", "value.min", "value.max", "value.sum")
-        sessions = sessions.toDF(*closed.columns)
+        sessions = read_state(spark, folder, operator=0).select("value.*")
+        sessions = sessions.select("client_id", "min", "max", "sum").toDF(*closed.columns)
         parts = sessions.union(lone(read_state(spark, folder, operator=1).select("key.*")).select(*closed.columns))
         lasts = F.make_interval(secs=seconds_between("started_at", "ended_at") + gap)
         return merged(parts, F.session_window("started_at", lasts))

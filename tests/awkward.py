@@ -61,7 +61,8 @@ def step(position: tuple[float, float], metres: float, bearing: float) -> tuple[
     """The position `metres` away in the direction `bearing`, in radians from north."""
     lat, lon, arc = math.radians(position[0]), math.radians(position[1]), metres / 6_371_000
     north, east = math.sin(arc) * math.cos(bearing), math.sin(arc) * math.sin(bearing)
-    out, up = math.cos(lat) * math.cos(arc) - math.sin(lat) * north, math.sin(lat) * math.cos(arc) + math.cos(lat) * north
+    out = math.cos(lat) * math.cos(arc) - math.sin(lat) * north
+    up = math.sin(lat) * math.cos(arc) + math.cos(lat) * north
     new_lon = (math.degrees(lon + math.atan2(east, out)) + 180) % 360 - 180
     return math.degrees(math.atan2(up, math.hypot(out, east))), new_lon
 
@@ -115,7 +116,8 @@ def _pings(random: Random) -> list[tuple]:
     position = TOWNS[0]
     for moment in range(NOW - 4 * DAY - HOUR, NOW - 2 * DAY + HOUR, 450):
         position = around(random, position, 45)
-        pings.append((moment + 1, "busy", json.dumps(dict(zip(schemas.CLIENT_PING.names, ("busy", moment, *position))))))
+        fields = dict(zip(schemas.CLIENT_PING.names, ("busy", moment, *position)))
+        pings.append((moment + 1, "busy", json.dumps(fields)))
     pings += [pings[-100]] * (len(pings) // 2)
 
     for moment in [-2.5, -0.5, 0, 0.5, FIRST_EPOCH, FIRST_EPOCH - 1, LAST_EPOCH + 0.5, LAST_EPOCH + 1, NOW * 1000]:
@@ -139,7 +141,8 @@ def _campaign_message(random: Random) -> tuple:
         random.choice([*moments, *[NOW + DAY, NOW + 40 * DAY] * 4, NOW * 1000, -(2**63), 2**63 - 1, 2**63]),
         NOW - random.randrange(3),
     ]
-    return arrival, random.choice([restaurant, None]), _damaged(random, dict(zip(schemas.CAMPAIGN_MESSAGE.names, fields)))
+    key = random.choice([restaurant, None])
+    return arrival, key, _damaged(random, dict(zip(schemas.CAMPAIGN_MESSAGE.names, fields)))
 
 
 def _subscription_event(random: Random) -> tuple:
@@ -147,7 +150,8 @@ def _subscription_event(random: Random) -> tuple:
     price = random.choice([9.5] * 5 + [10] if number == 1 else [None, 0, -0.0, -3, 9.5, 1e6, random.randrange(99) / 4])
     currency = random.choice([None] * 9 + ["EUR"] if number == 1 else [None, "EUR", " eur ", "\teur", "é", "É", ""])
     value = _damaged(random, dict(zip(schemas.SUBSCRIPTION_EVENT.names, (number, "plan", TEXTS[2], price, currency))))
-    return NOW - random.randrange(12), random.choice([str(number)] * 9 + ["", None]), random.choice([value] * 9 + [None])
+    arrival, key = NOW - random.randrange(12), random.choice([str(number)] * 9 + ["", None])
+    return arrival, key, random.choice([value] * 9 + [None])
 
 
 def _feed(random: Random) -> list[tuple]:
@@ -165,9 +169,9 @@ def _placed_campaigns(random: Random) -> list[tuple]:
         day = random.choice(days)
         return None if day is None else (NOW + day * DAY) * 1_000_000 + random.choice([0, 0, 1])
 
+    starts, ends = [-9, -6, -5, -3, 0, None], [-5, -3, 0, 5, 5, None]
     return [
-        (7 * i - 20, random.choice([*TEXTS, None]), "text", moment([-9, -6, -5, -3, 0, None]), moment([-5, -3, 0, 5, 5, None]))
-        + point
+        (7 * i - 20, random.choice([*TEXTS, None]), "text", moment(starts), moment(ends), *point)
         for i, point in enumerate(points)
     ]
 
@@ -175,7 +179,7 @@ def _placed_campaigns(random: Random) -> list[tuple]:
 def _subscribers(random: Random) -> list[tuple]:
     rows = [(random.choice([*CLIENTS, None]), random.choice([*RESTAURANTS, None])) for _ in range(50)]
     rows += [(client, "chain") for client in CLIENTS] + [("busy", restaurant) for restaurant in RESTAURANTS]
-    rows += [(client, restaurant) for client in CLIENTS[:9] for restaurant in RESTAURANTS[3:12] if random.random() < 0.8]
+    rows += [(client, place) for client in CLIENTS[:9] for place in RESTAURANTS[3:12] if random.random() < 0.8]
     rows += [(client, twin) for client in CLIENTS[:5] for twin in ("twin a", "twin b")]
     return rows + rows[:40] + [("never-online", "chain"), ("bad-clock", "chain")]
 
@@ -185,7 +189,8 @@ def _feedback(random: Random) -> list[tuple]:
     for row_id in random.sample(range(-5, 2000), 500):
         sent = NOW - random.randrange(14) * DAY - random.choice([0, 1, HOUR])
         period = [sent + random.choice(shifts) for shifts in ([-9, -9, -1, 0], [9, 9, 1, 0])]
-        campaign, client = random.choice([("hot", "busy")] + [(f"c{random.randrange(120)}", random.choice(CLIENTS))] * 2)
+        ordinary = (f"c{random.randrange(120)}", random.choice(CLIENTS))
+        campaign, client = random.choice([("hot", "busy"), ordinary, ordinary])
         message = (random.choice(RESTAURANTS), campaign, random.choice(TEXTS), "owner", "contact", *period, sent)
         rows.append((row_id, *message, client, sent, random.choice(TEXTS + [None] * 14)))
     return rows

@@ -6,6 +6,10 @@ from pyspark.sql import SparkSession
 
 from nearcast.session import build_session
 from tests import awkward
+from tests.helpers import SCATTERED
+
+# The tests run many small plans, for which the JVM's optimizing compiler costs more than it gains.
+_QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +20,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={home}/derby.log",
+            "spark.driver.extraJavaOptions": f"{_QUICK_START} -Dderby.stream.error.file={home}/derby.log",
             "spark.checkpoint.dir": f"{home}/shared",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": f"{home}/warehouse",
@@ -46,6 +50,12 @@ def configure(spark) -> Iterator[Callable[[dict[str, str]], None]]:
             spark.conf.set(name, value)
 
 
+@pytest.fixture
+def scattered(configure) -> None:
+    """Make small data behave like large data: nothing is broadcast, and groups span partitions and Arrow batches."""
+    configure(SCATTERED)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"

@@ -16,14 +16,6 @@ DEFINITIONS = {
     if (definition := getattr(sys.modules[query.__module__], f"{name.upper()}_SQL", None))
 }
 
-# Makes small data behave like large data: nothing is broadcast, and groups span partitions and Arrow batches.
-SCATTERED = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-    "spark.sql.session.timeZone": "Pacific/Chatham",
-}
-
 
 def check(spark, name, data_dir):
     result, expected = QUERIES[name](spark, data_dir), run_sql(data_dir, DEFINITIONS[name])
@@ -42,8 +34,7 @@ def test_sample_export(spark, sample_dir, name):
 
 
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_awkward_rows(spark, configure, awkward_dir, name):
-    configure(SCATTERED)
+def test_awkward_rows(spark, scattered, awkward_dir, name):
     assert check(spark, name, awkward_dir) > 0
 
 
