@@ -38,7 +38,7 @@ def advertise(
     served again, once that much ping time has passed, which bounds the state.
     """
     positions = decode_pings(pings.stream(spark)).select(*FIX_COLUMNS, *ARRIVAL_ORDER)
-    timed = with_event_time(positions, "ping_time", f"{lateness} seconds")
+    timed = with_event_time(positions, "ping_time", lateness)
     distinct = first_seen(timed, [EVENT_TIME, *PING_KEY], ARRIVAL_ORDER).select(*FIX_COLUMNS)
 
     def match(rows: DataFrame) -> DataFrame:
@@ -53,7 +53,7 @@ def advertise(
     if horizon is None:
         served = matches.stream(spark).dropDuplicates(_AD_KEY)
     else:
-        dated = with_event_time(matches.stream(spark), "ping_time", f"{max(horizon, lateness)} seconds")
+        dated = with_event_time(matches.stream(spark), "ping_time", max(horizon, lateness))
         served = dated.dropDuplicatesWithinWatermark(_AD_KEY)
     ads = served.drop("ping_time", EVENT_TIME).withColumn("created_at", clock(now))
 

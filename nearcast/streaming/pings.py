@@ -38,7 +38,7 @@ def deduplicate(
 ) -> StreamJob:
     """Append each client and second once. A pair is forgotten, and no longer accepted, `lateness` seconds on."""
     pairs = identified(decode_pings(pings.stream(spark))).select("client_id", "ping_time")
-    timed = with_event_time(pairs, "ping_time", f"{lateness} seconds")
+    timed = with_event_time(pairs, "ping_time", lateness)
     rows = first_seen(timed, timed.columns).drop(EVENT_TIME)
     return StreamJob(checkpoint, Stage("deduplicate", rows, sink.write, stateful=True, output_mode="update"))
 

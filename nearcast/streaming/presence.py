@@ -117,7 +117,7 @@ def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint:
 def _timely_pings(spark: SparkSession, pings: StreamSource) -> DataFrame:
     timely = decode_pings(pings.stream(spark)).where(is_usable() & (F.abs(delay_seconds()) <= LATENESS_SECONDS))
     narrow = timely.select(*FIX_COLUMNS, *ARRIVAL_ORDER)
-    return with_event_time(narrow, "ping_time", f"{2 * LATENESS_SECONDS + 1} seconds")
+    return with_event_time(narrow, "ping_time", 2 * LATENESS_SECONDS + 1)
 
 
 def _settled_fixes(

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 EVENT_TIME = "event_time"
 
 
-def with_event_time(rows: DataFrame, time: str, lateness: str) -> DataFrame:
-    """Add `event_time`, a watermarked copy of `time`.
+def with_event_time(rows: DataFrame, time: str, lateness: int) -> DataFrame:
+    """Add `event_time`, a copy of `time` with a watermark `lateness` seconds behind the newest.
 
     A watermark starts at 1970 and would drop earlier rows even from the first batch, so these count
-    as happening just after. Null stays null and is never late.
+    as happening just after. Null is never late. A time over a day ahead of the wall clock counts as
+    null, since one faulty device would otherwise make everyone else late for good.
     """
-    earliest = F.timestamp_seconds(F.lit(1))
-    event_time = F.when(F.col(time) < earliest, earliest).otherwise(F.col(time))
-    return rows.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, lateness)
+    credible = f"{time} <= current_timestamp() + INTERVAL 24 HOURS"
+    event_time = F.expr(f"CASE WHEN {credible} THEN greatest({time}, timestamp_seconds(1)) END")
+    return rows.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, f"{lateness} seconds")
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> DataFrame:

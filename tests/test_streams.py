@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from nearcast import schemas
-from nearcast.functions.times import DAY, HOUR
+from nearcast.functions.times import DAY, HOUR, LAST_EPOCH
 from nearcast.plans.notifications import from_payloads
 from nearcast.queries.export import EXPORTED_AT as NOW
 from nearcast.sources.console import Console
@@ -89,6 +89,13 @@ def test_deduplication_forgets_old_pairs_and_does_not_take_them_again(spark, top
     assert rows_of(sink.read(spark), since_now("ping_time")) == [(-500,), (0,), (1,), (2,), (HOUR,)]
 
 
+def test_a_clock_far_in_the_future_makes_nobody_late(spark, topic, sink, checkpoint):
+    for client in ("ann", "bob"):
+        topic.send(NOW, ping("faulty", LAST_EPOCH, HERE), ping(client, NOW, HERE))
+        pings.deduplicate(spark, topic, sink, checkpoint).drain()
+    assert rows_of(sink.read(spark), "client_id") == [("ann",), ("bob",), ("faulty",)]
+
+
 def test_a_client_is_advertised_each_campaign_once(spark, either_store, topic, campaigns, sink, checkpoint):
     backlog = [ping("client-1", NOW, HERE), ping("client-2", NOW, HERE), ping("early", -5, HERE)]
     topic.send(NOW, *backlog, ping("second", NOW, NOWHERE), ping("second", NOW + 0.5, HERE))
