@@ -19,6 +19,12 @@ _STRICT = f"""map(
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 _STRING_MARK = "#"
 
+# Only the groups are kept. Whatever is not well-formed matches as nothing more than a string, and stays.
+_FIELD_WITH_VALUE = r"""(?sx)
+    ( " (?: [^"\\]++ | \\. )*+ "?+ )
+    (?: (:) \x20?+ (?: (") (?: [^"\\\x00-\x1f]++ | \\["\\/bfnrt] | \\u\p{XDigit}{4} )*+ (")
+                     | -?+ ([1-9]) \d*+ (?: \.\d++ )?+ (?= [,}] ) ) )?+"""
+
 
 def as_text(raw: str) -> Column:
     """Bytes as UTF-8 text, with the replacement character for bytes that are not."""
@@ -53,6 +59,15 @@ def check_message(raw: str, parsed: str, schema: StructType) -> Column:
              ELSE {unreadable} END""")
 
 
+def outline(raw: str) -> Column:
+    """A message with its fields' strings emptied and numbers cut to one digit; null unless it is UTF-8.
+
+    It has the same fields and types as the message, and is valid JSON only if that is. Millions of
+    messages share one outline.
+    """
+    return F.expr(f"regexp_replace(try_validate_utf8(string({raw})), r'{_FIELD_WITH_VALUE}', '$1$2$3$4$5')")
+
+
 def field_types(raw: str) -> Column:
     """The top-level (field_name, json_type) pairs of a message; null unless it is one JSON object."""
     text = f"string({raw})"

@@ -29,6 +29,11 @@ def clock(now: int | None = None) -> Column:
     return F.current_timestamp() if now is None else F.timestamp_seconds(F.lit(now))
 
 
+def next_whole_second(moment: str) -> Column:
+    """The first epoch second that is not before the moment."""
+    return F.expr(f"unix_seconds({moment}) + int(pmod(unix_micros({moment}), 1000000) > 0)")
+
+
 def epoch_day(moment: Column | str) -> Column:
     """Whole UTC days since 1970."""
     return F.floor(F.unix_seconds(moment) / DAY)

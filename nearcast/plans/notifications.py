@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.messages import DECODE_ERROR, as_text
-from nearcast.functions.times import LAST_EPOCH
+from nearcast.functions.times import LAST_EPOCH, next_whole_second
 from nearcast.operators.decode import conform, decode_json
 from nearcast.operators.dedup import first_per_key, last_per_key, top_per_key
 from nearcast.operators.tiled_join import tiled_join
@@ -134,8 +134,7 @@ def most_urgent(messages: DataFrame, subscribers: DataFrame, now: int, per_clien
 
 def deliveries_when_online(messages: DataFrame, subscribers: DataFrame, pings: DataFrame) -> DataFrame:
     """Per campaign and subscriber, `deliver_at`: their first ping while it is known and running, if any."""
-    known_from = F.unix_seconds(F.col("msg_timestamp") + F.expr("INTERVAL 999999 MICROSECONDS"))
-    opens = F.greatest(F.least(START, F.lit(LAST_EPOCH)) + 1, known_from)
+    opens = F.greatest(F.least(START, F.lit(LAST_EPOCH)) + 1, next_whole_second("msg_timestamp"))
     campaigns = announced_periods(messages).select(
         "adv_campaign_id", "restaurant_id", END, F.timestamp_seconds(opens).alias("ping_time")
     )

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from nearcast.functions.geo import CLIENT, SITE
 from nearcast.operators.components import connected_components
 from nearcast.operators.linkage import spanning_links
-from nearcast.operators.radius_join import outside_radius, within_radius_tiled
-from nearcast.plans.proximity import ZONE_RADIUS_M, is_running, placements, site_campaigns, sites
+from nearcast.operators.radius_join import within_radius_tiled
+from nearcast.plans.proximity import ZONE_RADIUS_M, placements, site_campaigns, sites, uncovered_fixes
 from nearcast.scratch import materialize
 
 
@@ -36,8 +36,7 @@ def coverage_gaps(
     fixes: DataFrame, campaigns: DataFrame, cells_per_degree: int = 100, metres: int = ZONE_RADIUS_M
 ) -> DataFrame:
     """Fixes and clients per map cell, and those of them that were in no running campaign's zone."""
-    offers = placements(campaigns, "start_time", "end_time").drop("adv_campaign_id").distinct()
-    missed = outside_radius(fixes, offers, metres, counts_if=is_running(F.col("ping_time")))
+    missed = uncovered_fixes(fixes, campaigns, metres)
     presence = fixes.withColumn("missed", F.lit(False)).unionByName(missed.withColumn("missed", F.lit(True)))
     cell_y, cell_x = (_cell_index(coordinate, cells_per_degree) for coordinate in CLIENT)
     return (

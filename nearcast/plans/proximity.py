@@ -2,17 +2,19 @@
 
 `campaigns` is always the table of campaigns tied to a place. A campaign's *zone* is the circle
 around its point. A *site* is a distinct point: where only the place matters, the work is done once
-per site and handed to its campaigns afterwards, so that copies on one point cost nothing.
+per site and handed to its campaigns afterwards, so that copies on one point cost nothing. Where
+periods matter, a fix tries each of a site's periods, unless the site is *crowded* with them.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import SITE, is_valid
-from nearcast.functions.times import clock, strictly_between
+from nearcast.functions.times import clock, next_whole_second, strictly_between
 from nearcast.operators.dedup import first_per_key
 from nearcast.operators.nearest import nearest_sites
-from nearcast.operators.radius_join import within_radius
+from nearcast.operators.periods import totals_at
+from nearcast.operators.radius_join import outside_radius, within_radius
 from nearcast.plans.pings import PING_KEY
 from nearcast.schemas import PLACED_CAMPAIGN
 from nearcast.scratch import materialize
@@ -20,6 +22,9 @@ from nearcast.scratch import materialize
 ZONE_RADIUS_M = 1000
 CLIENT_PREFIX_LENGTH = 6
 
+# Beyond this many periods on one site, looking a moment up is cheaper than trying them all.
+MOST_PERIODS_TRIED = 64
+
 
 def placements(campaigns: DataFrame, *extra_columns: str) -> DataFrame:
     """The campaigns with a valid point, as `adv_campaign_id` and that point."""
@@ -47,6 +52,15 @@ def per_campaign(per_site: DataFrame, campaigns: DataFrame) -> DataFrame:
     return per_site.join(site_campaigns(campaigns), "site_id").select(*names)
 
 
+def split_crowded(periods: DataFrame, most_tried: int) -> tuple[DataFrame, DataFrame | None]:
+    """The periods of the sites that have at most `most_tried`, and those of the other sites if there are any."""
+    sizes = periods.groupBy(*SITE).count()
+    crowded = sizes.where(F.col("count") > most_tried).select(*SITE)
+    if crowded.isEmpty():
+        return periods, None
+    return periods.join(crowded, list(SITE), "left_anti"), periods.join(crowded, list(SITE))
+
+
 def is_running(moment: Column) -> Column:
     return strictly_between(moment, F.col("start_time"), F.col("end_time"))
 
@@ -86,19 +100,47 @@ def first_matches(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RAD
     return per_campaign(per_site, campaigns)
 
 
-def best_running_campaign(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
+def best_running_campaign(
+    fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M, most_tried: int = MOST_PERIODS_TRIED
+) -> DataFrame:
     """For each fix in the zone of a running campaign, the nearest such campaign and how many are `eligible`."""
-    offers = (
+    columns = ["client_id", "ping_time", "adv_campaign_id", "distance", "eligible"]
+    ordinary, crowded = split_crowded(_offers(campaigns), most_tried)
+    matches = within_radius(fixes, ordinary, metres).where(is_running(F.col("ping_time"))).select(*columns)
+    if crowded is not None:
+        matches = matches.union(_look_up_offers(fixes, crowded, metres).select(*columns))
+    return first_per_key(matches, PING_KEY, ["distance", "adv_campaign_id"], F.sum("eligible").alias("eligible"))
+
+
+def uncovered_fixes(
+    fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M, most_tried: int = MOST_PERIODS_TRIED
+) -> DataFrame:
+    """The fixes that are in no running campaign's zone."""
+    ordinary, crowded = split_crowded(_offers(campaigns), most_tried)
+    missed = outside_radius(fixes, ordinary, metres, counts_if=is_running(F.col("ping_time")))
+    if crowded is not None:
+        missed = missed.join(_look_up_offers(missed, crowded, metres), list(PING_KEY), "left_anti")
+    return missed.select(*fixes.columns)
+
+
+def _offers(campaigns: DataFrame) -> DataFrame:
+    """The distinct points and periods, each with its least campaign id and its number of `eligible` campaigns."""
+    return (
         placements(campaigns, "start_time", "end_time")
+        .where("start_time < end_time")
         .groupBy(*SITE, "start_time", "end_time")
         .agg(F.min("adv_campaign_id").alias("adv_campaign_id"), F.count("*").alias("eligible"))
     )
-    matches = (
-        within_radius(fixes, offers, metres)
-        .where(is_running(F.col("ping_time")))
-        .select("client_id", "ping_time", "adv_campaign_id", "distance", "eligible")
+
+
+def _look_up_offers(fixes: DataFrame, offers: DataFrame, metres: int) -> DataFrame:
+    """Each fix with the offers running around it, those of one site summed up in a few rows."""
+    periods = offers.withColumns(
+        {"first_second": F.unix_seconds("start_time") + 1, "last_second": next_whole_second("end_time") - 1}
     )
-    return first_per_key(matches, PING_KEY, ["distance", "adv_campaign_id"], F.sum("eligible").alias("eligible"))
+    totals = [F.min("adv_campaign_id").alias("adv_campaign_id"), F.sum("eligible").alias("eligible")]
+    nearby = within_radius(fixes, offers.select(*SITE).distinct(), metres)
+    return totals_at(nearby, periods, SITE, F.unix_seconds("ping_time"), totals)
 
 
 def nearest_running_campaigns(positions: DataFrame, campaigns: DataFrame, now: int, count: int = 3) -> DataFrame:

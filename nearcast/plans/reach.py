@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import SITE
-from nearcast.functions.times import epoch_day, seconds_between, utc_date
+from nearcast.functions.times import utc_date
 from nearcast.operators.max_coverage import greedy_cover
-from nearcast.operators.radius_join import within_radius
 from nearcast.operators.set_overlap import overlapping_sets
 from nearcast.operators.tiled_join import tiled_join
 from nearcast.plans.campaigns import distinct_subscribers
 from nearcast.plans.pings import is_usable
-from nearcast.plans.proximity import ZONE_RADIUS_M, near_sites, per_campaign, placements, site_campaigns
+from nearcast.plans.proximity import ZONE_RADIUS_M, near_sites, per_campaign, site_campaigns
 from nearcast.scratch import materialize
 
 
@@ -44,65 +43,6 @@ def reach_by_radius(fixes: DataFrame, campaigns: DataFrame, radii: Sequence[int]
     return reached.select(F.col("id").alias("adv_campaign_id"), F.inline(F.array(*rings)))
 
 
-def footfall_lift(fixes: DataFrame, campaigns: DataFrame, hours: int = 72, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """The distinct clients in each campaign's zone during the `hours` before its start and from it."""
-    launch = [*SITE, "start_time"]
-    started = placements(campaigns, "start_time").where(F.col("start_time").isNotNull())
-    moment, start, span = F.col("ping_time"), F.col("start_time"), F.make_dt_interval(hours=F.lit(hours))
-    footfall = (
-        within_radius(fixes, started.select(*launch).distinct(), metres)
-        .where((moment >= start - span) & (moment < start + span))
-        .groupBy(*launch, "client_id")
-        .agg(F.bool_or(moment < start).alias("before"), F.bool_or(moment >= start).alias("after"))
-        .groupBy(*launch)
-        .agg(
-            F.count_if("before").alias("clients_before"),
-            F.count_if("after").alias("clients_after"),
-            F.count_if(~F.col("before")).alias("new_clients"),
-        )
-    )
-    counted = started.join(footfall, launch, "left").drop(*launch).fillna(0)
-    return counted.withColumn("lift", F.try_divide("clients_after", "clients_before"))
-
-
-def walk_ins(fixes: DataFrame, campaigns: DataFrame, door_metres: int = 100, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """How often a client who could be advertised to went on to the campaign's door that same UTC day.
-
-    An *approach* is a client's day whose first fix in the zone is farther than `door_metres` from the
-    point. It is a *walk-in* if a later fix of that day is not. Campaigns nobody approached are left out.
-    """
-    at_door = F.when(F.col("distance") <= door_metres, F.col("ping_time"))
-    per_site = (
-        near_sites(fixes, campaigns, metres)
-        .groupBy("site_id", "client_id", epoch_day("ping_time"))
-        .agg(seconds_between(F.min("ping_time"), F.min(at_door)).alias("seconds"))
-        .where("seconds IS DISTINCT FROM 0")
-        .groupBy("site_id")
-        .agg(
-            F.count("*").alias("approaches"),
-            F.count("seconds").alias("walk_ins"),
-            (F.count("seconds") / F.count("*")).alias("walk_in_rate"),
-            F.avg("seconds").alias("mean_seconds_to_door"),
-        )
-    )
-    return per_campaign(per_site, campaigns)
-
-
-def window_traffic(fixes: DataFrame, campaigns: DataFrame, seconds: int, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """Fixes, distinct clients and closest approach per campaign and window of `seconds`, aligned to 1970."""
-    window_start = F.timestamp_seconds(F.floor(F.unix_seconds("ping_time") / seconds) * seconds).alias("window_start")
-    per_site = (
-        near_sites(fixes, campaigns, metres)
-        .groupBy("site_id", window_start)
-        .agg(
-            F.count("*").alias("fixes"),
-            F.count_distinct("client_id").alias("clients"),
-            F.min("distance").alias("min_distance"),
-        )
-    )
-    return per_campaign(per_site, campaigns)
-
-
 def audience_overlap(
     fixes: DataFrame, campaigns: DataFrame, min_shared: int = 5, metres: int = ZONE_RADIUS_M
 ) -> DataFrame:

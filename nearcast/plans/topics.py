@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from nearcast.functions.messages import DECODE_ERROR, as_text, field_types, keyed_line, line_key, line_value
+from nearcast.functions.messages import DECODE_ERROR, as_text, field_types, keyed_line, line_key, line_value, outline
 from nearcast.operators.decode import decode_json
 from nearcast.schemas import RECORD_ID, SEQUENCE
 
@@ -94,13 +94,14 @@ def _offset_coverage(records: DataFrame) -> DataFrame:
 
 
 def field_drift(records: DataFrame, declared: StructType) -> DataFrame:
-    """Every top-level field and JSON type that producers send, and whether the schema knows the name."""
+    """Every top-level field and JSON type that producers send, and whether the schema knows the name.
+
+    Messages are counted by their outline first, and only the distinct outlines are parsed.
+    """
     return (
-        records.select(F.inline(field_types("msg_value")), "msg_timestamp")
+        records.groupBy(outline("msg_value").alias("outline"))
+        .agg(F.count("*").alias("records"), F.min("msg_timestamp").alias("first"), F.max("msg_timestamp").alias("last"))
+        .select(F.inline(field_types("outline")), "records", "first", "last")
         .groupBy("field_name", "json_type", F.col("field_name").isin(declared.names).alias("declared"))
-        .agg(
-            F.count("*").alias("records"),
-            F.min("msg_timestamp").alias("first_seen"),
-            F.max("msg_timestamp").alias("last_seen"),
-        )
+        .agg(F.sum("records").alias("records"), F.min("first").alias("first_seen"), F.max("last").alias("last_seen"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcast import batch
-from nearcast.plans import reach
+from nearcast.plans import footfall, reach
 from nearcast.plans.pings import without_anonymous
 from nearcast.queries import definitions as sql
 from nearcast.queries.export import Export, Outputs, play
@@ -31,7 +31,7 @@ FROM rings LEFT JOIN near ON near.id = rings.id AND distance <= radius_m GROUP B
 def campaign_footfall_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clients seen near each campaign in the three days before and after its start."""
     data = Export(spark, data_dir)
-    return reach.footfall_lift(without_anonymous(data.fixes()), data.campaigns())
+    return footfall.footfall_lift(without_anonymous(data.fixes()), data.campaigns())
 
 
 CAMPAIGN_FOOTFALL_LIFT_SQL = f"""
@@ -50,7 +50,7 @@ FROM placed LEFT JOIN seen USING (adv_campaign_id) WHERE start_time IS NOT NULL
 def campaign_walk_ins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the clients who entered a campaign's zone came within 100 metres of its point the same day."""
     data = Export(spark, data_dir)
-    return reach.walk_ins(without_anonymous(data.fixes()), data.campaigns())
+    return footfall.walk_ins(without_anonymous(data.fixes()), data.campaigns())
 
 
 CAMPAIGN_WALK_INS_SQL = f"""

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT
 from nearcast.functions.times import seconds_between
+from nearcast.plans.footfall import window_traffic
 from nearcast.plans.movement import cooled_alerts, zone_transitions, zones_after
 from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, PING_KEY, decode_pings, delay_seconds, is_usable
 from nearcast.plans.proximity import ZONE_RADIUS_M
-from nearcast.plans.reach import window_traffic
 from nearcast.schemas import ARRIVAL_ORDER
 from nearcast.scratch import materialized
 from nearcast.sources.base import Batch, Sink, Source, StreamSource

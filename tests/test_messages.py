@@ -83,6 +83,19 @@ def test_a_repeated_field_is_reported_once_with_its_last_type(spark):
     ]
 
 
+def test_the_field_audit_skips_exactly_the_messages_that_decoding_cannot_read(spark):
+    near_misses = [b"1.", b"01", b"1.5.5", b"1.5e", b"--1", b"12 3", b'"\\x"', b'"\\u12"', b'"\t"', b'"a""b"', b'"a\\"']
+    readable = [b"-12.5e3", b"0", b'"\\u00e9\\\\"', b'["a:1,", "b\\":\\"c"]']
+    values = [*DECODED, *[b'{"text": %s}' % value for value in near_misses + readable]]
+    # Each message gets a field named after its place, which gives it away in the report.
+    named = [value and value.replace(b"{", b'{"%d": 1, ' % place, 1) for place, value in enumerate(values)]
+    records = frame(spark, [(value, 0) for value in named], "msg_value binary, msg_timestamp timestamp")
+
+    reported = [int(name) for (name,) in rows_of(field_drift(records, LAYOUT), "field_name") if name.isdigit()]
+    errors = [row[-1] for row in decode(spark, named)]
+    assert sorted(reported) == [place for place, error in enumerate(errors) if error in (None, "wrong_type")]
+
+
 def test_an_envelope_column_gives_way_to_a_field_of_its_name(spark):
     records = frame(spark, [(b'{"text": "inner"}', "outer")], "msg_value binary, text string")
     assert rows_of(typed_table(records, LAYOUT), "text", "record_text") == [("inner", "outer")]

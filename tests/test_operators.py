@@ -12,6 +12,7 @@ from nearcast.operators.components import connected_components
 from nearcast.operators.dedup import first_per_key, last_per_key, top_per_key
 from nearcast.operators.max_coverage import greedy_cover
 from nearcast.operators.ordered import BLOCK, in_blocks, max_before, sum_before
+from nearcast.operators.periods import totals_at
 from nearcast.operators.set_overlap import overlapping_sets
 from nearcast.operators.tiled_join import tiled_join
 from nearcast.operators.timelines import spaced_out, with_next_event, with_previous
@@ -111,6 +112,22 @@ def test_greedy_cover_follows_the_plain_rule_until_nothing_is_left(spark, leadin
     assert greedy_cover(memberships(spark, sets), 20, leading_sets) == expected
 
 
+def test_every_period_that_holds_a_moment_counts_once(spark):
+    random = Random(10)
+    bounds = [random.randrange(-(2**bits), 2**bits) for bits in (2, 5, 9, 20, 43) for _ in range(12)] + [255, 256, 4096]
+    periods = [(skewed_key(random), random.choice(bounds), random.choice(bounds)) for _ in range(600)]
+    moments = sorted({(skewed_key(random), bound + shift) for bound in bounds * 3 for shift in (-1, 0, 1)})
+    found = totals_at(
+        frame(spark, moments, "key string, at long"),
+        frame(spark, periods + [("hot", None, 5)], "key string, first_second long, last_second long"),
+        ["key"],
+        F.col("at"),
+        [F.count("*").alias("periods")],
+    )
+    holding = Counter((key, at) for key, at in moments for k, first, last in periods if k == key and first <= at <= last)
+    assert {row[:2]: row[2] for row in rows_of(found.groupBy("key", "at").sum("periods"))} == holding
+
+
 def test_the_previous_row_may_lie_days_back(spark):
     rows = timeline(6, 200)
     found = with_previous(timeline_frame(spark, rows), "key", "time", [])

@@ -6,6 +6,9 @@ import sys
 import pytest
 
 from nearcast.cli import named_queries
+from nearcast.plans.footfall import footfall_lift
+from nearcast.plans.proximity import best_running_campaign, uncovered_fixes
+from nearcast.queries.export import Export
 from nearcast.schemas import NOTIFICATION
 from tests.compare import assert_same_rows, run_sql
 
@@ -38,6 +41,14 @@ def test_awkward_rows(spark, scattered, awkward_dir, name):
     assert check(spark, name, awkward_dir) > 0
 
 
+@pytest.mark.parametrize("plan", [best_running_campaign, uncovered_fixes, footfall_lift])
+@pytest.mark.parametrize("most_tried", [0, 3])
+def test_looking_periods_up_gives_the_same_as_trying_them(spark, awkward_dir, plan, most_tried):
+    data = Export(spark, awkward_dir)
+    inputs = data.fixes(), data.campaigns()
+    assert_same_rows(plan(*inputs, most_tried=most_tried), plan(*inputs).toArrow())
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables(spark, configure, empty_dir, name):
     configure({"spark.sql.shuffle.partitions": "1"})
