@@ -9,40 +9,41 @@ parts, a tile, a shuffle key of its own.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-TILE_SIDE = 500
+# Tiles fall to tasks by their hash; with this many each, the tasks get about equal work.
+_TILES_PER_TASK = 32
 
-# Bounds the broadcast list of heavy keys. Any further key yields under 1/10,000 of the result and
-# is joined whole.
-_MOST_HEAVY_KEYS = 10_000
 
-
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_side: int = TILE_SIDE) -> DataFrame:
-    """The rows of `left.join(right, key)`, produced in tiles of about `tile_side` squared.
+def tiled_join(left: DataFrame, right: DataFrame, key: str, small_result: int = 250_000) -> DataFrame:
+    """The rows of `left.join(right, key)`, spread evenly over the tasks unless there are at most `small_result`.
 
     Both inputs are read more than once; cache those that are dear to compute.
     """
+    spark = left.sparkSession
     sizes = (
-        left.groupBy(key)
-        .agg(F.count("*").alias("_left"))
-        .join(right.groupBy(key).agg(F.count("*").alias("_right")), key)
-        .withColumn("_pairs", F.col("_left").cast("double") * F.col("_right"))
+        left.selectExpr(key, "true AS _is_left")
+        .union(right.selectExpr(key, "false"))
+        .dropna()
+        .groupBy(key)
+        .agg(F.expr("count_if(_is_left) AS _left"), F.expr("count_if(NOT _is_left) AS _right"))
+        # A key without a partner yields nothing, but its rows still have to be shuffled and sorted.
+        .selectExpr("*", "double(_left) * _right AS _pairs", "greatest(double(_left) * _right, _left, _right) AS _work")
     )
-    total, heaviest = sizes.agg(F.sum("_pairs"), F.max("_pairs")).first()
-    if total is None or total <= tile_side**2:
+    pairs, work, heaviest = sizes.agg(F.sum("_pairs"), F.sum("_work"), F.max("_work")).first()
+    if (pairs or 0) <= small_result:
         return left.join(right, key)
 
-    tile = []
-    if heaviest > tile_side**2:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tile, tile_work = [], max(work / partitions, small_result) / _TILES_PER_TASK
+    if heaviest > tile_work:
         tile = ["_left", "_right"]
-        heavy = sizes.where(F.col("_pairs") > tile_side**2).orderBy(F.desc("_pairs")).limit(_MOST_HEAVY_KEYS)
-        parts = heavy.select(key, *[F.ceil(F.col(side) / tile_side).alias(side) for side in tile])
-        # Fixed once, so that both sides are cut by the same numbers even if a source changes.
-        parts = parts.sparkSession.createDataFrame(parts.toArrow())
+        cuts = [f"1 + floor({side} / sqrt({tile_work}D)) AS {side}" for side in tile]
+        # Each of these keys exceeds a fixed share of the work, so there are at most 32 of them per task.
+        # They are fetched once, so that both sides are cut by the same numbers even if a source changes.
+        parts = spark.createDataFrame(sizes.where(F.col("_work") > tile_work).selectExpr(key, *cuts).toArrow())
         left = _place_in_tiles(left, parts, key, own="_left", other="_right")
         right = _place_in_tiles(right, parts, key, own="_right", other="_left")
 
     # A stated partition count keeps these small inputs from being merged into a few busy tasks.
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     left, right = (side.repartition(partitions, key, *tile) for side in (left, right))
     return left.join(right, [key, *tile]).drop(*tile)
 

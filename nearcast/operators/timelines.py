@@ -68,7 +68,8 @@ def with_next_event(probes: DataFrame, events: DataFrame, key: str, time: str, n
         .select(key, time, F.coalesce("_same_day", "_later").alias(name))
         .where(F.col(name).isNotNull())
     )
-    return probes.join(answers, [key, time], "left")
+    # The answers are about as many as the probes, but compress so well that Spark might broadcast them.
+    return probes.join(answers.hint("merge"), [key, time], "left")
 
 
 def overnight_lane(day: Column, first: Column | str, last: Column | str, max_gap: int) -> Column:

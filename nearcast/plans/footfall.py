@@ -15,6 +15,7 @@ from nearcast.plans.proximity import (
     placements,
     split_crowded,
 )
+from nearcast.scratch import materialize
 
 _LAUNCH = [*SITE, "launched"]
 _COUNTS = ("clients_before", "clients_after", "new_clients")
@@ -29,11 +30,13 @@ def footfall_lift(
 ) -> DataFrame:
     """The distinct clients in each campaign's zone during the `hours` before its start and from it."""
     started = placements(campaigns, "start_time").withColumn("launched", next_whole_second("start_time")).dropna()
-    fixes = fixes.withColumn("seen", F.unix_seconds("ping_time"))
+    fixes, span = fixes.withColumn("seen", F.unix_seconds("ping_time")), hours * HOUR
     ordinary, crowded = split_crowded(started.select(*_LAUNCH).distinct(), most_tried)
-    counts = _count_by_trying(fixes, ordinary, hours * HOUR, metres)
-    if crowded is not None:
-        counts = counts.unionByName(_count_by_lookup(fixes, crowded, hours * HOUR, metres))
+    if crowded is None:
+        counts = _count_by_trying(fixes, ordinary, span, metres)
+    else:
+        fixes = materialize(fixes)
+        counts = _count_by_trying(fixes, ordinary, span, metres).union(_count_by_lookup(fixes, crowded, span, metres))
     footfall = counts.groupBy(*_LAUNCH).agg(*[F.sum(name).alias(name) for name in _COUNTS])
     counted = started.join(footfall, _LAUNCH, "left").select("adv_campaign_id", *_COUNTS).fillna(0)
     return counted.withColumn("lift", F.try_divide("clients_after", "clients_before"))

@@ -102,9 +102,10 @@ def _unsent(
     announcers = offers.groupBy("adv_campaign_id").agg((F.count("*") > 1).alias("shared"))
     pairs = tiled_join(offers.join(announcers, "adv_campaign_id"), distinct_subscribers(subscribers), "restaurant_id")
     if sent is not None:
-        # Of the whole history only the campaigns at hand go on into the shuffle.
+        # Of the whole history only the campaigns at hand go on into the shuffle. They are never
+        # broadcast: millions of a chain's deliveries fit into a file that looks small enough for it.
         relevant = sent.select(*DELIVERY_KEY).join(offers, "adv_campaign_id", "left_semi").distinct()
-        pairs = pairs.join(relevant, DELIVERY_KEY, "left_anti")
+        pairs = pairs.join(relevant.hint("merge"), DELIVERY_KEY, "left_anti")
     return pairs.where(~F.col("shared")).unionByName(choose(pairs.where("shared"))).select(*NOTIFICATION.names)
 
 

@@ -81,7 +81,7 @@ def test_a_place_crowded_on_both_sides_is_shared_between_tasks(spark):
     pairs = within_radius_tiled(points_frame(spark, crowd), sites_frame(spark, crowd), 1000)
     per_task = [size for _, size in rows_of(pairs.groupBy(F.spark_partition_id()).count())]
     assert sum(per_task) == len(crowd) ** 2
-    assert max(per_task) < sum(per_task) / 2
+    assert max(per_task) < sum(per_task) / 5
 
 
 def test_a_negative_radius_is_refused(spark):

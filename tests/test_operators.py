@@ -72,13 +72,14 @@ def test_one_key_is_spread_over_even_blocks(spark):
     assert max(size for _, size in rows_of(blocks.groupBy(BLOCK).count())) < 1500
 
 
-@pytest.mark.parametrize("tile_side", [3, 70, 500])
-def test_tiled_join_equals_a_plain_join(spark, tile_side):
+@pytest.mark.parametrize("small_result", [0, 2000, 250_000])
+def test_tiled_join_equals_a_plain_join(spark, small_result):
     random = Random(2)
     left, right = ([(skewed_key(random), i % 90) for i in range(150)] + [(None, 0)] for _ in range(2))
+    right += [("without partner", i) for i in range(200)]
     sides = frame(spark, left, "key string, a int"), frame(spark, right, "key string, b int")
     expected = sorted((key, a, b) for key, a in left for other, b in right if key == other and key is not None)
-    assert rows_of(tiled_join(*sides, "key", tile_side)) == expected
+    assert rows_of(tiled_join(*sides, "key", small_result)) == expected
 
 
 @pytest.mark.parametrize("local_links", [0, 40, 500_000])
