@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearcast.models.response import ResponseModel
 from nearcast.operators.decode import conform
 from nearcast.plans import campaigns as campaign_plans
 from nearcast.plans import feedback as feedback_plans
@@ -14,6 +15,11 @@ from nearcast.sources.console import preview
 from nearcast.sources.tables import VersionedTable
 
 
+def snapshot(spark: SparkSession, source: Source, path: str) -> None:
+    """Copy a topic or a table as it is now to the new folder `path`, for example as part of an export."""
+    source.read(spark).write.parquet(path)
+
+
 def preview_subscriptions(spark: SparkSession, events: Source, count: int = 10) -> DataFrame:
     """Print any `count` rows of the subscription topic as a typed table, and return all of it."""
     table = topics.typed_table(events.read(spark), SUBSCRIPTION_EVENT)
@@ -89,3 +95,13 @@ def repair_feedback(spark: SparkSession, feedback: Source, repaired: VersionedTa
     survivors = materialize(feedback_plans.collapse_replays(feedback.read(spark)))
     repaired.replace(conform(survivors, FEEDBACK_TABLE))
     return survivors
+
+
+def train_response_model(spark: SparkSession, feedback: Source, path: str) -> None:
+    """Learn from the feedback table which notifications get an answer, and save the model to the new folder `path`."""
+    ResponseModel.train(feedback.read(spark)).save(path)
+
+
+def score_notifications(spark: SparkSession, candidates: Source, model_path: str, sink: Sink) -> None:
+    """Write each notification with the `probability` of an answer, according to a saved model."""
+    sink.write(ResponseModel.load(spark, model_path).score(candidates.read(spark)), Batch.fresh())

@@ -38,6 +38,7 @@ JOBS = {
         upserts.track_subscriptions,
         upserts.track_catalog,
         upserts.track_positions,
+        batch.snapshot,
         batch.preview_subscriptions,
         batch.publish_lines,
         batch.export_lines,
@@ -49,6 +50,8 @@ JOBS = {
         batch.catch_up,
         batch.merge_replies,
         batch.repair_feedback,
+        batch.train_response_model,
+        batch.score_notifications,
     )
 }
 

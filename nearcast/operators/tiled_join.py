@@ -6,7 +6,7 @@ join counts first, cuts both sides of such a key into parts, and gives every com
 parts, a tile, a shuffle key of its own.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Tiles fall to tasks by their hash; with this many each, the tasks get about equal work.
@@ -50,13 +50,11 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, small_result: int =
 
 def _place_in_tiles(rows: DataFrame, parts: DataFrame, key: str, own: str, other: str) -> DataFrame:
     """Put each row into one part of its own side and copy it to every part of the other side."""
-
-    def count(side: str) -> Column:
-        return F.coalesce(side, F.lit(1))
-
-    # The part follows from the row's content, so a task that runs again places it the same way.
-    return rows.join(F.broadcast(parts), key, "left").select(
+    # Rows are numbered, so that copies of one row go to different parts. Sorting comes first, so that
+    # a task that runs again gives each row the same number.
+    numbered = rows.sortWithinPartitions(F.xxhash64(*rows.columns)).withColumn("_row", F.monotonically_increasing_id())
+    return numbered.join(F.broadcast(parts), key, "left").select(
         *rows.columns,
-        F.pmod(F.xxhash64(*rows.columns), count(own)).alias(own),
-        F.explode(F.sequence(F.lit(0), count(other) - 1)).alias(other),
+        F.expr(f"pmod(xxhash64(_row), coalesce({own}, 1)) AS {own}"),
+        F.expr(f"explode(sequence(0, coalesce({other}, 1) - 1)) AS {other}"),
     )

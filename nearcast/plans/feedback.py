@@ -90,7 +90,7 @@ def suspect_deliveries(feedback: DataFrame, messages: DataFrame, subscribers: Da
     )
 
 
-def replies_within_a_day(sent: DataFrame, replies: DataFrame, lateness: str | None = None, salts: int = 4) -> DataFrame:
+def replies_within_a_day(sent: DataFrame, replies: DataFrame, lateness: str | None, salts: int) -> DataFrame:
     """Each stored notification with each of the distinct `replies` that follows it within a day.
 
     Either side may be a stream. Two streams keep all their rows, so that no match is ever lost,

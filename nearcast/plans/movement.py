@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, chord_m, distance_m, is_within
 from nearcast.functions.times import seconds_between
-from nearcast.operators.dedup import first_per_key, last_per_key
 from nearcast.operators.radius_join import within_radius
 from nearcast.operators.timelines import in_stretches, overnight_lane, spaced_out, with_previous
 from nearcast.plans.proximity import ZONE_RADIUS_M, near_sites, per_campaign, placements
@@ -128,42 +127,55 @@ def cooled_alerts(
     return spaced_out(timeline, PRESENCE_KEY, "alerted_at", cooldown)
 
 
-def zone_transitions(
-    fixes: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M
-) -> DataFrame:
-    """An 'enter' or 'exit' wherever a fix is on the other side of a zone's border than the client was before.
+def track_ends(fixes: DataFrame) -> DataFrame:
+    """Each client's `first` and `last` fix."""
+
+    def end(extreme: str) -> str:
+        columns = [f"{extreme}_by({name}, ping_time) AS {name}" for name in ("ping_time", *CLIENT)]
+        return f"struct({', '.join(columns)})"
+
+    return fixes.groupBy("client_id").agg(F.expr(f"{end('min')} AS first"), F.expr(f"{end('max')} AS last"))
 
-    `inside` lists the zones that clients were in before these fixes. It decides for each client's
-    first fix; all later ones are judged from their own leg alone.
-    """
 
-    def end(transition: str, here: Position, there: Position):
-        return F.struct(
-            F.lit(transition).alias("transition"),
-            *[F.col(source).alias(name) for source, name in zip([*here, *there], [*CLIENT, *other_end])],
+def border_crossings(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
+    """An 'enter' or 'exit' wherever a fix is on the other side of a zone's border than the client's fix before.
+
+    A leg is judged from its own two ends, so the many rows that stay inside a zone are never shuffled.
+    """
+    probes = (
+        _legs(fixes)
+        .where("lat != previous.lat OR lon != previous.lon")
+        .selectExpr(
+            "client_id",
+            "ping_time",
+            """stack(2, 'enter', lat, lon, previous.lat, previous.lon,
+                        'exit',  previous.lat, previous.lon, lat, lon) AS (transition, lat, lon, far_lat, far_lon)""",
         )
+    )
+    return (
+        within_radius(probes, placements(campaigns), metres)
+        .where(~is_within(Position("far_lat", "far_lon"), SITE, metres))
+        .select(*PRESENCE_KEY, "ping_time", "transition")
+    )
 
-    event = [*PRESENCE_KEY, "ping_time"]
-    other_end = Position("other_lat", "other_lon")
-    ends = F.array(end("enter", CLIENT, _PREVIOUS), end("exit", _PREVIOUS, CLIENT))
-    moved = (F.col(CLIENT.lat) != F.col(_PREVIOUS.lat)) | (F.col(CLIENT.lon) != F.col(_PREVIOUS.lon))
-    probes = _legs(fixes).where(moved).select("client_id", "ping_time", F.inline(ends))
-    crossings = within_radius(probes, placements(campaigns), metres).where(~is_within(other_end, SITE, metres))
 
-    first_fixes = first_per_key(fixes, ["client_id"], ["ping_time"])
+def opening_transitions(
+    ends: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M
+) -> DataFrame:
+    """An 'enter' or 'exit' wherever the zones of a client's first fix differ from those they were `inside` before."""
+    event = [*PRESENCE_KEY, "ping_time"]
+    first_fixes = ends.select("client_id", "first.*")
     now_inside = within_radius(first_fixes, placements(campaigns), metres).select(*event, F.lit(1).alias("change"))
     was_inside = inside.join(first_fixes, "client_id").select(*event, F.lit(-1))
-    openings = (
+    return (
         now_inside.union(was_inside)
         .groupBy(*event)
         .agg(F.when(F.sum("change") > 0, "enter").when(F.sum("change") < 0, "exit").alias("transition"))
-        .where(F.col("transition").isNotNull())
+        .where("transition IS NOT NULL")
     )
-    return crossings.select(*event, "transition").union(openings)
 
 
-def zones_after(fixes: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """`inside` as these fixes leave it. Clients without a fix stay where they were."""
-    last_fixes = last_per_key(fixes, ["client_id"], ["ping_time"])
-    entered = within_radius(last_fixes, placements(campaigns), metres).select(*PRESENCE_KEY)
-    return inside.join(last_fixes, "client_id", "left_anti").unionByName(entered)
+def zones_after(ends: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
+    """`inside` as the clients' last fixes leave it. Clients without a fix stay where they were."""
+    entered = within_radius(ends.select("client_id", "last.*"), placements(campaigns), metres).select(*PRESENCE_KEY)
+    return inside.join(ends, "client_id", "left_anti").unionByName(entered)

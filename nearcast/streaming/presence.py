@@ -11,14 +11,14 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT
+from nearcast.functions.geo import CLIENT, SITE
 from nearcast.functions.times import seconds_between
 from nearcast.plans.footfall import window_traffic
-from nearcast.plans.movement import cooled_alerts, zone_transitions, zones_after
+from nearcast.plans.movement import border_crossings, cooled_alerts, opening_transitions, track_ends, zones_after
 from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, PING_KEY, decode_pings, delay_seconds, is_usable
 from nearcast.plans.proximity import ZONE_RADIUS_M
 from nearcast.schemas import ARRIVAL_ORDER
-from nearcast.scratch import materialized
+from nearcast.scratch import cached, materialized
 from nearcast.sources.base import Batch, Sink, Source, StreamSource
 from nearcast.sources.tables import VersionedTable
 from nearcast.streaming.job import Stage, StreamJob
@@ -81,9 +81,10 @@ def watch_geofences(
 
     def watch(fixes: DataFrame, batch: Batch) -> None:
         inside = zones.read_before(spark, batch)
-        with materialized(campaigns.read(spark).select("id", "point_lat", "point_lon")) as points:
-            sink.write(zone_transitions(fixes, points, inside, metres), batch)
-            zones.write(zones_after(fixes, points, inside, metres), batch)
+        with materialized(campaigns.read(spark).select("id", *SITE)) as points, cached(track_ends(fixes)) as ends:
+            openings = opening_transitions(ends, points, inside, metres)
+            sink.write(openings.union(border_crossings(fixes, points, metres)), batch)
+            zones.write(zones_after(ends, points, inside, metres), batch)
 
     return StreamJob(checkpoint, _settled_fixes(spark, pings, watch))
 

@@ -8,10 +8,12 @@ from py4j.protocol import Py4JJavaError
 
 from nearcast.sources.base import Batch
 from nearcast.sources.jdbc import JdbcTable
+from nearcast.sources.tables import ParquetTable
 from nearcast.sources.topics import FolderTopic
+from nearcast.streaming.advertising import advertise
 from nearcast.streaming.drills import Outage
 from nearcast.streaming.notifications import notify
-from tests.helpers import TopicFeed, offer, rows_of
+from tests.helpers import TopicFeed, offer, ping, rows_of
 
 FEEDBACK_DDL = """CREATE TABLE feedback (
     id int GENERATED ALWAYS AS IDENTITY PRIMARY KEY,
@@ -70,6 +72,18 @@ def test_with_a_ledger_a_batch_goes_in_whole_and_once(spark, database):
     assert database.table_names() == ["ledger", "numbers"]
 
 
+def test_campaigns_may_have_the_database_s_own_number_types(spark, database, tmp_path):
+    database.run(
+        """CREATE TABLE campaigns (id int, name varchar(99), description varchar(99), start_time timestamp,
+                                   end_time timestamp, point_lat decimal(9, 6), point_lon decimal(9, 6))""",
+        "INSERT INTO campaigns VALUES (1, 'near', '', NULL, NULL, 48.105, 11.5), (2, 'far', '', NULL, NULL, 49, 11.5)",
+    )
+    pings, ads = TopicFeed(tmp_path / "pings"), ParquetTable(str(tmp_path / "ads"))
+    pings.send(100, ping("ann", 100, (48.1, 11.5)))
+    advertise(spark, pings, JdbcTable(database.url, "campaigns"), ads, str(tmp_path / "checkpoint")).drain()
+    assert rows_of(ads.read(spark), "client_id", "adv_campaign_name", "distance") == [("ann", "near", 555)]
+
+
 def test_notifications_from_and_to_a_database_survive_an_outage(spark, database, tmp_path):
     database.run(
         FEEDBACK_DDL,

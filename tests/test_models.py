@@ -11,11 +11,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from nearcast import batch
 from nearcast.functions.times import DAY
 from nearcast.models import habits, recommendations, response, themes, traffic
 from nearcast.queries import definitions as sql
 from nearcast.queries import models
 from nearcast.queries.export import EXPORTED_AT, Export
+from nearcast.sources.base import Batch
+from nearcast.sources.tables import ParquetTable
 from tests.compare import plain_rows, run_sql
 from tests.helpers import frame, rows_of
 
@@ -43,13 +46,18 @@ def test_a_saved_response_model_scores_alike_without_seeing_the_answers(spark, a
     feedback, path = Export(spark, awkward_dir).feedback(), str(tmp_path / "model")
     scored = dict(rows_of(response.backtest(feedback, LAST_WEEK, path), "id", "probability"))
     unanswered = feedback.where(f"trigger_datetime_created >= {LAST_WEEK}").drop("feedback")
-    rescored = response.ResponseModel.load(spark, path).score(unanswered)
-    assert dict(rows_of(rescored, "id", "probability")) == pytest.approx(scored)
+    candidates, rescored = (ParquetTable(str(tmp_path / name)) for name in ("candidates", "rescored"))
+    candidates.write(unanswered, Batch.fresh())
+    batch.score_notifications(spark, candidates, path, rescored)
+    assert dict(rows_of(rescored.read(spark), "id", "probability")) == pytest.approx(scored)
 
 
-def test_chances_stay_above_zero_when_nobody_ever_answered(spark, awkward_dir):
+def test_chances_stay_above_zero_when_nobody_ever_answered(spark, awkward_dir, tmp_path):
     ignored = Export(spark, awkward_dir).feedback().withColumn("feedback", F.lit(None).cast("string"))
-    chances = rows_of(response.ResponseModel.train(ignored).score(ignored), "probability")
+    table, path = ParquetTable(str(tmp_path / "feedback")), str(tmp_path / "model")
+    table.write(ignored, Batch.fresh())
+    batch.train_response_model(spark, table, path)
+    chances = rows_of(response.ResponseModel.load(spark, path).score(ignored), "probability")
     assert all(0 < chance < 0.01 for (chance,) in chances)
 
 

@@ -82,6 +82,13 @@ def test_tiled_join_equals_a_plain_join(spark, small_result):
     assert rows_of(tiled_join(*sides, "key", small_result)) == expected
 
 
+def test_copies_of_one_row_are_joined_by_all_tasks(spark):
+    copies, few = (spark.range(size).selectExpr("string(sign(id + 1)) AS key") for size in (100_000, 3))
+    per_task = [size for _, size in rows_of(tiled_join(copies, few, "key").groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == 300_000
+    assert max(per_task) < 60_000
+
+
 @pytest.mark.parametrize("local_links", [0, 40, 500_000])
 def test_components_of_a_long_chain_a_star_and_loose_nodes(spark, local_links):
     nodes = Random(3).sample(range(-500, 500), 160)

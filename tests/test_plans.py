@@ -5,6 +5,7 @@ import re
 import pytest
 
 from nearcast.operators.dedup import top_per_key
+from nearcast.operators.tiled_join import tiled_join
 from nearcast.queries import movement, pings, proximity
 from nearcast.queries.export import Export
 
@@ -52,6 +53,12 @@ def test_a_top_list_is_cut_before_the_shuffle(spark, plan_of):
     assert plan.index("row_number(), 3, Partial") < plan.index("hashpartitioning")
 
 
+def test_both_sides_of_a_tiled_join_are_sorted_before_they_are_numbered(spark, plan_of):
+    left, right = (spark.range(99).selectExpr("id % 2 AS key", f"id AS {name}") for name in "ab")
+    plan = plan_of(tiled_join(left, right, "key", small_result=0))
+    assert len(re.findall(r"Arguments: \[xxhash64\(key.* ASC", plan)) == 2
+
+
 def test_visits_are_summed_up_before_their_fixes_are_shuffled_per_site(spark, sample_dir, plan_of):
-    per_site = [keys for keys in shuffle_keys(plan_of(movement.campaign_visits(spark, sample_dir))) if "site_id" in keys]
-    assert not any("day" in keys for keys in per_site)
+    shuffles = shuffle_keys(plan_of(movement.campaign_visits(spark, sample_dir)))
+    assert [keys for keys in shuffles if "site_id" in keys and "client_id" in keys] == ["client_id, site_id, lane"]

@@ -98,6 +98,14 @@ def test_lines_survive_the_round_trip_through_a_topic_with_each_key_in_order(spa
         assert list(found) == [line for line in lines if line.startswith(f"{key}:")]
 
 
+def test_a_snapshot_never_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
+    topic, path = FolderTopic(f"{awkward_dir}/campaign_topic.parquet"), str(tmp_path / "copy")
+    batch.snapshot(spark, topic, path)
+    with pytest.raises(PySparkException, match="already exists"):
+        batch.snapshot(spark, topic, path)
+    assert rows_of(FolderTopic(path).read(spark)) == rows_of(topic.read(spark))
+
+
 def test_a_large_archive_is_replayed_in_more_instalments_in_order(spark):
     archive = spark.range(1200).selectExpr("id", "id * 7 % 600 AS arrival")
     replay = Replay(archive, 2, "arrival", rows_per_core=max(100 // spark.sparkContext.defaultParallelism, 1))

@@ -7,7 +7,9 @@ from pyspark.errors import StreamingQueryException
 
 from nearcast import schemas
 from nearcast.functions.times import DAY, HOUR, LAST_EPOCH
+from nearcast.operators.radius_join import within_radius
 from nearcast.plans.notifications import from_payloads
+from nearcast.plans.pings import decode_pings
 from nearcast.queries.export import EXPORTED_AT as NOW
 from nearcast.sources.console import Console
 from nearcast.sources.tables import ParquetTable
@@ -112,6 +114,13 @@ def test_a_client_is_advertised_each_campaign_once(spark, either_store, topic, c
     assert served == [("client", 1), ("client", 2), ("early", 1), ("intime", 1)]
 
 
+def test_the_radius_join_takes_a_stream_directly(spark, topic, campaigns, sink, checkpoint):
+    topic.send(NOW, ping("ann", NOW, HERE), ping("bob", NOW, THERE))
+    pairs = within_radius(decode_pings(topic.stream(spark)), campaigns.read(spark), 1000)
+    stream_job.StreamJob(checkpoint, stream_job.Stage("join", pairs, sink.write)).drain()
+    assert rows_of(sink.read(spark), "client_id", "id", "distance") == [("ann", 1, 0)]
+
+
 def test_with_a_horizon_a_client_is_advertised_again_later(spark, topic, campaigns, sink, checkpoint):
     job = advertise(spark, topic, campaigns, sink, checkpoint, prefix_length=None, horizon=HOUR)
     for client, moment in [("client-1", 0), ("client-1", 900), ("client-2", DAY), ("client-1", DAY)]:
@@ -154,6 +163,13 @@ def test_a_running_service_reads_the_clock_and_the_subscribers_anew(spark, topic
     assert notified == [("lunch", "ann"), ("supper", "ann"), ("supper", "bob")]
 
 
+def test_when_one_query_of_an_endless_job_fails_all_are_stopped(spark, topic, campaigns, sink, checkpoint):
+    topic.send(NOW, ping("ann", NOW, HERE))
+    with pytest.raises(StreamingQueryException, match="rehearsed outage"):
+        advertise(spark, topic, campaigns, Outage(sink), checkpoint).run_forever()
+    assert not spark.streams.active
+
+
 def test_an_early_message_waits_for_the_clock(spark, topic, sink, checkpoint):
     def released_by(arrival, message):
         topic.send(arrival, message)
