@@ -46,3 +46,6 @@ class Sink(Protocol):
 
 class Table(Source, Sink, Protocol):
     """A sink whose rows can be read back."""
+
+    def exists(self, spark: SparkSession) -> bool:
+        """Whether the table can be read yet."""

@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from nearcast import files
 from nearcast.functions.times import clock
 from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, PING_KEY, decode_pings
 from nearcast.plans.proximity import CLIENT_PREFIX_LENGTH, ZONE_RADIUS_M, advertisements
 from nearcast.schemas import ARRIVAL_ORDER
 from nearcast.sources.base import Batch, Sink, Source, StreamSource
-from nearcast.sources.tables import ParquetTable, empty_frame
+from nearcast.sources.tables import empty_frame
+from nearcast.streaming.handover import HandOver
 from nearcast.streaming.job import Stage, StreamJob
 from nearcast.streaming.state import EVENT_TIME, first_seen, with_event_time
 
@@ -47,9 +47,7 @@ def advertise(
     def hand_over(rows: DataFrame, batch: Batch) -> None:
         matches.write(match(rows), batch)
 
-    matches = ParquetTable(f"{checkpoint}/matches", match(empty_frame(spark, distinct.schema)).schema)
-    files.make_folder(spark, matches.path)
-
+    matches = HandOver(spark, f"{checkpoint}/matches", match(empty_frame(spark, distinct.schema)).schema)
     if horizon is None:
         served = matches.stream(spark).dropDuplicates(_AD_KEY)
     else:
@@ -60,5 +58,5 @@ def advertise(
     return StreamJob(
         checkpoint,
         Stage("match", distinct, hand_over, stateful=True, output_mode="update"),
-        Stage("serve", ads, sink.write, stateful=True),
+        Stage("serve", ads, matches.deliver_to(sink), stateful=True),
     )

@@ -47,7 +47,8 @@ def test_expiring_advertisements_reach_every_client_who_was_in_time(spark, data_
     matches = exact(
         data_dir,
         f"""WITH {ARRIVALS}, {sql.PLACED},
-        kept AS (FROM arrivals QUALIFY row_number() OVER (PARTITION BY client_id, ping_time ORDER BY {sql.ARRIVAL}) = 1),
+        kept AS (
+            FROM arrivals QUALIFY row_number() OVER (PARTITION BY client_id, ping_time ORDER BY {sql.ARRIVAL}) = 1),
         {sql.near("kept")}
         SELECT client_id, adv_campaign_id, bool_and(late OR ping_time IS NULL) FROM near GROUP BY ALL""",
     )

@@ -132,7 +132,7 @@ def test_every_period_that_holds_a_moment_counts_once(spark):
         F.col("at"),
         [F.count("*").alias("periods")],
     )
-    holding = Counter((key, at) for key, at in moments for k, first, last in periods if k == key and first <= at <= last)
+    holding = Counter((key, at) for key, at in moments for k, low, high in periods if k == key and low <= at <= high)
     assert {row[:2]: row[2] for row in rows_of(found.groupBy("key", "at").sum("periods"))} == holding
 
 

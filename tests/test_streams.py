@@ -129,6 +129,19 @@ def test_with_a_horizon_a_client_is_advertised_again_later(spark, topic, campaig
     assert rows_of(sink.read(spark), "client_id") == [("client-1",), ("client-1",), ("client-2",)]
 
 
+def test_an_endless_job_tidies_up_between_its_queries_and_loses_nothing(spark, topic, campaigns, sink, checkpoint):
+    with advertise(spark, topic, campaigns, sink, checkpoint).running() as queries:
+        for client in "abcde":
+            topic.send(NOW, ping(client, NOW, HERE))
+            for query in queries:
+                query.processAllAvailable()
+    assert len(ParquetTable(f"{checkpoint}/matches").batches(spark)) == 2
+
+    topic.send(NOW, ping("a", NOW + 1, HERE), ping("f", NOW, HERE))
+    advertise(spark, topic, campaigns, sink, checkpoint).drain()
+    assert rows_of(sink.read(spark), "client_id") == [(client,) for client in "abcdef"]
+
+
 def test_a_sink_that_reads_only_a_few_rows_leaves_the_state_whole(spark, topic, checkpoint, capsys):
     job = pings.deduplicate(spark, topic, Console(rows_shown=1), checkpoint)
     topic.send(NOW, *[ping(f"client-{i}", NOW, HERE) for i in range(20)])
