@@ -21,8 +21,3 @@ DEFAULT_SETTINGS = {
 def build_session(app_name: str = "nearcast", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session; `settings` win over the defaults and may name the master."""
     return SparkSession.builder.appName(app_name).config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session is one process on one machine."""
-    return spark.sparkContext.master.partition("[")[0] == "local"

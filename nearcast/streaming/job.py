@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from nearcast import files
 from nearcast.scratch import materialized
-from nearcast.session import is_local
 from nearcast.sources.base import Batch
 
 _CLOSING_BATCH = 9_999_999_999
 
-# On a cluster, state is kept on the executors' disks, so that a backlog cannot outgrow their heap.
-DISK_BACKED_STATE = {
+# State is kept on the executors' disks, so that a backlog cannot outgrow their heap.
+_DISK_BACKED_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -98,10 +97,8 @@ class StreamJob:
         writer = stage.rows.writeStream.outputMode(stage.output_mode).trigger(**trigger)
         writer = writer.foreachBatch(lambda rows, number: self._handle(stage, rows, number))
         # State is never coalesced, so Spark's default of 200 partitions gives way to the cluster's size.
-        settings = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism), **stage.settings}
-        if not is_local(self._spark):
-            settings |= DISK_BACKED_STATE
-        with _defaults(self._spark, settings):
+        partitions = {"spark.sql.shuffle.partitions": str(self._spark.sparkContext.defaultParallelism)}
+        with _defaults(self._spark, {**partitions, **_DISK_BACKED_STATE, **stage.settings}):
             query = writer.start(checkpointLocation=self._folder(stage))
         try:
             yield query

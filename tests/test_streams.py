@@ -14,10 +14,10 @@ from nearcast.queries.export import EXPORTED_AT as NOW
 from nearcast.sources.console import Console
 from nearcast.sources.tables import ParquetTable
 from nearcast.sources.topics import FolderTopic
-from nearcast.streaming import job as stream_job
 from nearcast.streaming import pings, presence, upserts
 from nearcast.streaming.advertising import advertise
 from nearcast.streaming.drills import Outage
+from nearcast.streaming.job import Stage, StreamJob
 from nearcast.streaming.notifications import match_replies, notify, release_when_due, waiting_room
 from tests.helpers import Feed, TopicFeed, offer, ping, placed, rows_of
 
@@ -29,9 +29,11 @@ def few_state_stores(configure):
     configure({"spark.sql.shuffle.partitions": "2"})
 
 
-@pytest.fixture(params=["state in memory", "state on disk"])
-def either_store(request, monkeypatch):
-    monkeypatch.setattr(stream_job, "is_local", lambda spark: request.param == "state in memory")
+@pytest.fixture(params=["state on disk", "state in memory"])
+def either_store(request, configure):
+    if request.param == "state in memory":
+        provider = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+        configure({"spark.sql.streaming.stateStore.providerClass": provider})
 
 
 @pytest.fixture
@@ -117,7 +119,7 @@ def test_a_client_is_advertised_each_campaign_once(spark, either_store, topic, c
 def test_the_radius_join_takes_a_stream_directly(spark, topic, campaigns, sink, checkpoint):
     topic.send(NOW, ping("ann", NOW, HERE), ping("bob", NOW, THERE))
     pairs = within_radius(decode_pings(topic.stream(spark)), campaigns.read(spark), 1000)
-    stream_job.StreamJob(checkpoint, stream_job.Stage("join", pairs, sink.write)).drain()
+    StreamJob(checkpoint, Stage("join", pairs, sink.write)).drain()
     assert rows_of(sink.read(spark), "client_id", "id", "distance") == [("ann", 1, 0)]
 
 
