@@ -4,9 +4,12 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from pathlib import Path
 
+from pyspark.sql import SparkSession
+
 from nearcast import queries
 from nearcast.config import JOBS, JobFile
 from nearcast.session import build_session
@@ -70,20 +73,29 @@ def _run(arguments: argparse.Namespace) -> None:
     streams = inspect.signature(job_file.job).return_annotation is StreamJob
     if not streams and (arguments.every or arguments.finish):
         raise SystemExit(f"{job_file.job.__name__} runs once; --every and --finish are for streams")
-    job = job_file.job(build_session(job_file.job.__name__, job_file.spark_settings), **job_file.arguments)
-    if arguments.every:
-        job.run_forever(arguments.every)
-    elif arguments.finish:
-        if not job.is_finished():
+    with _session(job_file.job.__name__, job_file.spark_settings) as spark:
+        job = job_file.job(spark, **job_file.arguments)
+        if arguments.every:
+            job.run_forever(arguments.every)
+        elif arguments.finish:
+            if not job.is_finished():
+                job.drain()
+            job.finish()
+        elif streams:
             job.drain()
-        job.finish()
-    elif streams:
-        job.drain()
 
 
 def _query(arguments: argparse.Namespace) -> None:
-    result = named_queries()[arguments.name](build_session(arguments.name), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
-    else:
-        preview(result)
+    with _session(arguments.name) as spark:
+        result = named_queries()[arguments.name](spark, arguments.data_dir)
+        if arguments.output:
+            result.write.parquet(arguments.output)
+        else:
+            preview(result)
+
+
+def _session(name: str, settings: Mapping[str, str] | None = None) -> AbstractContextManager[SparkSession]:
+    """A session that is stopped afterwards, unless it was running before."""
+    was_running = SparkSession.getActiveSession() is not None
+    spark = build_session(name, settings)
+    return nullcontext(spark) if was_running else spark
