@@ -27,8 +27,9 @@ from nearcast.scratch import cached
 _CODE_BYTES = 8
 _STEM_LETTERS = 5
 _FOLDS = 4
-# A code is typical of one kind of text if it is this many times as common there, with this G statistic.
-_TYPICAL_RATIO, _TYPICAL_EVIDENCE = 8, 14
+_LEAST_SAMPLES = 8
+# A code is typical of one kind of text if it is this many times as common there, beyond chance.
+_TYPICAL_RATIO = 8
 
 
 @dataclass(frozen=True)
@@ -183,24 +184,32 @@ class _Trainer:
         toxic, ordinary = chosen & self._toxic, chosen & ~self._toxic
         return Dictionaries(self._dictionary(toxic, ordinary), self._dictionary(ordinary, toxic), self._window)
 
-    def _dictionary(self, own: np.ndarray, other: np.ndarray, size: int = 32 << 10) -> bytes:
+    def _dictionary(self, own: np.ndarray, other: np.ndarray, size: int = 4 << 10) -> bytes:
         """Train on the `own` texts, cut down to the codes that are typical of them."""
         in_own, in_other = (np.repeat(texts, self._used.lengths) for texts in (own, other))
         here, there = (np.bincount(self._used.values[at], minlength=len(self._vocabulary)) for at in (in_own, in_other))
-        kept = self._used.where(in_own & _is_typical(here, there)[self._used.values])
-        samples = [self._vocabulary[codes].astype("<u8").tobytes() for codes in kept.split() if len(codes)]
-        if sum(map(len, samples)) <= size or len(samples) < 8:
-            return b"".join(samples)
-        return zstandard.train_dictionary(size, samples, k=64, d=_CODE_BYTES, split_point=1.0).as_bytes()
+        typical = _is_typical(here, there, examples=min(own.sum(), other.sum()))
+        spelled = self._vocabulary.astype("<u8", copy=False)
+        kept = self._used.where(in_own & typical[self._used.values])
+        samples = [spelled[codes].tobytes() for codes in kept.split() if len(codes)]
+        trained = b""
+        if len(samples) >= _LEAST_SAMPLES and sum(map(len, samples)) > size:
+            trained = zstandard.train_dictionary(size, samples, k=64, d=_CODE_BYTES, split_point=1.0).as_bytes()
+        # The trainer needs enough text, and cuts off its best segments to make room for a header.
+        return trained + b"".join(code.tobytes() for code in spelled[typical] if code.tobytes() not in trained)
 
 
-def _is_typical(here: np.ndarray, there: np.ndarray) -> np.ndarray:
-    """Which codes are much more common here than there, beyond chance. The counts are of documents."""
-    if not here.any() or not there.any():
+def _is_typical(here: np.ndarray, there: np.ndarray, examples: int) -> np.ndarray:
+    """Which codes are much more common here than there. The counts are of documents.
+
+    More examples bring more words that stand out by chance, so the G statistic must rise with them.
+    """
+    if not examples:
         return np.zeros(len(here), bool)
     share, total = here.sum() / (here.sum() + there.sum()), np.maximum(here + there, 1)
     terms = (seen * np.log(np.maximum(seen, 1) / (total * part)) for seen, part in ((here, share), (there, 1 - share)))
-    return (here * (1 - share) >= _TYPICAL_RATIO * there * share) & (2 * sum(terms) >= _TYPICAL_EVIDENCE)
+    evidence = max(10, 3 * np.log(examples))
+    return (here * (1 - share) >= _TYPICAL_RATIO * there * share) & (2 * sum(terms) >= evidence)
 
 
 def _compressed_lengths(frames: Sequence[bytes], dictionary: bytes) -> np.ndarray:
