@@ -1,13 +1,16 @@
 """Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcast.files import OwnFolder
 
+_steps: ContextVar[list[OwnFolder]] = ContextVar("steps")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a single-machine session may do without."""
@@ -32,9 +35,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     folder = new_folder(rows.sparkSession, "scratch")
     folder.remove_at_exit()
+    _steps.get([]).append(folder)
     return _copy(rows, folder, rows.sparkSession)
 
 
+def materialize_result(compute: Callable[[], DataFrame]) -> DataFrame:
+    """`materialize(compute())`, after which the tables that `compute` materialized on its way are removed."""
+    steps: list[OwnFolder] = []
+    outer = _steps.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _steps.reset(outer)
+    result = materialize(rows)
+    for folder in steps:
+        folder.remove()
+    return result
+
+
 @contextmanager
 def materialized(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """Like `materialize`, for endless jobs: the table is removed when the block ends."""
