@@ -29,7 +29,7 @@ from nearcast.llm.corpus import identified, ids_and_texts
 from nearcast.llm.joins import HotKeys, broadcast_if_few
 from nearcast.operators.components import connected_components
 from nearcast.operators.tiled_join import tiled_join
-from nearcast.scratch import materialize
+from nearcast.scratch import materialize, materialize_result
 
 # The screen looks at this many times a prefix's share of the tokens, since some of them will be shared.
 _SCREEN_MARGIN = 4 / 3
@@ -70,7 +70,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     There is one row per id. Rows without an id are left out, and of rows that share one, the greatest
     text counts. Texts of any length are read whole, other columns are ignored, and no rows give none.
     """
-    return _groups(identified(ids_and_texts(docs)), similarity)
+    return materialize_result(lambda: _groups(identified(ids_and_texts(docs)), similarity))
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -91,8 +91,8 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     id, only the one with the greatest text can stay.
     """
     documents = identified(docs)
-    groups = _groups(ids_and_texts(documents), similarity)
-    dropped = broadcast_if_few(materialize(groups.where("doc_id != component_id").select("doc_id")))
+    groups = materialize_result(lambda: _groups(ids_and_texts(documents), similarity))
+    dropped = broadcast_if_few(groups.where("doc_id != component_id").select("doc_id"))
     kept = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "anti")
     return kept.union(docs.where(docs["doc_id"].isNull()))
 
