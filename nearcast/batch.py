@@ -8,8 +8,9 @@ from nearcast.plans import campaigns as campaign_plans
 from nearcast.plans import feedback as feedback_plans
 from nearcast.plans import notifications, proximity, reach, topics
 from nearcast.plans.pings import accepted, decode_pings, rejected, screen_pings, to_fixes
+from nearcast.plans.profiles import client_profiles
 from nearcast.schemas import FEEDBACK_TABLE, RECORD_ID, SUBSCRIPTION_EVENT
-from nearcast.scratch import cached, materialize
+from nearcast.scratch import cached, materialize, materialized
 from nearcast.sources.base import Batch, Sink, Source, Table
 from nearcast.sources.console import preview
 from nearcast.sources.tables import VersionedTable
@@ -66,6 +67,14 @@ def sketch_reach(spark: SparkSession, pings: Source, campaigns: Source, sketches
     sketches.write(reach.daily_reach_sketches(decode_pings(pings.read(spark)), campaigns.read(spark)), Batch.fresh())
 
 
+def build_profiles(
+    spark: SparkSession, pings: Source, subscribers: Source, feedback: Source, replies: Source, profiles: VersionedTable
+) -> None:
+    """Replace `profiles` by one row per client, from their positions, subscriptions, notifications and answers."""
+    with materialized(to_fixes(decode_pings(pings.read(spark)))) as fixes:
+        profiles.replace(client_profiles(fixes, subscribers.read(spark), feedback.read(spark), replies.read(spark)))
+
+
 def append_notifications(spark: SparkSession, messages: Source, subscribers: Source, feedback: Sink, now: int) -> None:
     """Append a notification for each message active at `now` and each subscriber row, sent before or not."""
     with cached(notifications.sendable(campaign_plans.decode_messages(messages.read(spark)), now)) as offers:

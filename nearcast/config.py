@@ -1,7 +1,7 @@
 """Job files: TOML that names a job, its sources and sinks, and its settings.
 
 The library knows no address and no secret. They come from the file, where `${NAME}` stands for the
-environment variable of that name.
+environment variable of that name. An output given several times, as `[[sink]]`, goes to each of them.
 """
 
 import os
@@ -15,21 +15,25 @@ from nearcast import batch
 from nearcast.sources.console import Console
 from nearcast.sources.jdbc import JdbcTable
 from nearcast.sources.tables import NumberedTable, ParquetTable, VersionedTable
+from nearcast.sources.tee import Tee
 from nearcast.sources.text import TextFeed
 from nearcast.sources.topics import FolderTopic, KafkaTopic, sasl_options
-from nearcast.streaming import advertising, notifications, pings, presence, upserts
+from nearcast.streaming import advertising, notifications, pings, presence, replies, upserts
 
 JOBS = {
     job.__name__: job
     for job in (
         advertising.advertise,
+        advertising.advertise_on_return,
+        advertising.log_advertisements,
         notifications.notify,
         notifications.notify_everyone,
         notifications.notify_on_arrival,
         notifications.release_when_due,
-        notifications.match_replies,
+        replies.match_replies,
         pings.decode,
         pings.deduplicate,
+        pings.recover,
         pings.archive,
         presence.count_traffic,
         presence.alert_with_cooldown,
@@ -46,6 +50,7 @@ JOBS = {
         batch.screen_campaign_topic,
         batch.backfill_matches,
         batch.sketch_reach,
+        batch.build_profiles,
         batch.append_notifications,
         batch.catch_up,
         batch.merge_replies,
@@ -88,8 +93,13 @@ class JobFile:
     def parse(cls, text: str) -> "JobFile":
         entries = _with_environment(tomllib.loads(text))
         job, settings = _choose(JOBS, entries.pop("job", None), "job"), entries.pop("spark", {})
-        arguments = {name: _endpoint(**entry) if isinstance(entry, dict) else entry for name, entry in entries.items()}
-        return cls(job, settings, arguments)
+        return cls(job, settings, {name: _argument(entry) for name, entry in entries.items()})
+
+
+def _argument(entry):
+    if isinstance(entry, list):
+        return Tee(*[_endpoint(**sink) for sink in entry])
+    return _endpoint(**entry) if isinstance(entry, dict) else entry
 
 
 def _endpoint(kind: str | None = None, **arguments):
@@ -110,4 +120,6 @@ def _with_environment(entry):
 
     if isinstance(entry, dict):
         return {name: _with_environment(value) for name, value in entry.items()}
+    if isinstance(entry, list):
+        return [_with_environment(value) for value in entry]
     return re.sub(r"\$\{(\w+)\}", look_up, entry) if isinstance(entry, str) else entry

@@ -46,6 +46,11 @@ def is_within(a: Position, b: Position, metres: int) -> Column:
     return F.expr(f"{_haversine(a, b)} <= {limit}D")
 
 
+def cell_index(coordinate: str, cells_per_degree: int = 100) -> Column:
+    """The row or column of the map cell in which a latitude or longitude lies."""
+    return F.floor(F.col(coordinate) * cells_per_degree).cast("int")
+
+
 def cartesian(position: Position) -> Column:
     """The position as x, y and z in metres from the Earth's centre, where no pole or date line exists."""
     lat, lon = (f"radians({degrees})" for degrees in position)

@@ -5,7 +5,7 @@ field it keeps the last value that fits instead of the last one sent. Nearly all
 and clean and are parsed once; only the others get a second look.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +59,21 @@ def check_message(raw: str, parsed: str, schema: StructType) -> Column:
              ELSE {unreadable} END""")
 
 
+def lenient_numbers(raw: str, names: Mapping[str, Sequence[str]]) -> Column:
+    """A struct of doubles, each from the first of its `names` that the message has; null unless it is one JSON object.
+
+    Besides JSON numbers, strings that are wholly a plain decimal count.
+    """
+
+    def number(spellings: Sequence[str]) -> str:
+        sent = [f"try_element_at(filter(_fields, f -> f.key = '{_STRING_MARK}{name}'), -1)" for name in spellings]
+        unquoted = rf"regexp_replace(coalesce({', '.join(sent)}).value, r'^{_STRING_MARK}(?=-?\d++(\.\d++)?\z)', '')"
+        return f"try_cast({unquoted} AS double)"
+
+    text, numbers = f"string({raw})", ", ".join(f"{number(spellings)} AS `{name}`" for name, spellings in names.items())
+    return F.expr(f"CASE WHEN {_is_object(text)} THEN {_with_fields(text, f'struct({numbers})')} END")
+
+
 def outline(raw: str) -> Column:
     """A message with its fields' strings emptied and numbers cut to one digit; null unless it is UTF-8.
 

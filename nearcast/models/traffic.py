@@ -19,18 +19,18 @@ def forecast_traffic(
     campaigns: DataFrame,
     first_day: date,
     days: int = 3,
-    history_days: int = 28,
+    half_life_days: int = 28,
     metres: int = ZONE_RADIUS_M,
 ) -> DataFrame:
     """Per campaign and day from `first_day` on, the distinct clients predicted, next to those actually seen.
 
-    Only the `history_days` before `first_day` go into the prediction.
+    All days before `first_day` go into the prediction. A day's weight halves with every `half_life_days` of age.
     """
     day, clients = F.col("day"), F.col("clients")
     dated = fixes.withColumn("day", utc_date("ping_time"))
-    in_span = day.between(first_day - timedelta(history_days), first_day + timedelta(days - 1))
+    weight = F.pow(0.5, F.date_diff(F.lit(first_day), day) / half_life_days)
     traffic = materialize(
-        near_sites(dated.where(in_span), campaigns, metres)
+        near_sites(dated.where(day < first_day + timedelta(days)), campaigns, metres)
         .groupBy("site_id", "day")
         .agg(F.count_distinct("client_id").alias("clients"))
     )
@@ -39,12 +39,12 @@ def forecast_traffic(
 
     def typical(total: Column) -> Column:
         # Days count by their own traffic, so one with only a few stray pings does not pass for a quiet day.
-        return F.try_divide(F.sum(total * total), F.sum(total))
+        return F.try_divide(F.sum(weight * total * total), F.sum(weight * total))
 
-    any_day, all_days = typical(clients), F.sum(clients)
+    any_day, all_days = typical(clients), F.sum(weight * clients)
     by_weekday = [F.coalesce(typical(F.when(F.weekday(day) == weekday, clients)), any_day) for weekday in range(7)]
     day_shares = totals.agg(F.array(*[F.try_divide(total, all_days) for total in by_weekday])).scalar()
-    levels = history.groupBy("site_id").agg(F.sum(clients).alias("level"))
+    levels = history.groupBy("site_id").agg(F.sum(weight * clients).alias("level"))
     return (
         site_campaigns(campaigns)
         .join(levels, "site_id", "left")

@@ -5,7 +5,9 @@ instead, so a large group spans many blocks. Each block is scanned by itself, an
 per block carries the rest.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -41,6 +43,20 @@ def rows_before(rows: DataFrame, keys: Sequence[str], order: Order, name: str) -
     return sum_before(rows, keys, order, F.lit(1), name)
 
 
+@contextmanager
+def serial_numbers(rows: DataFrame, first: int = 0) -> Iterator[Column]:
+    """A column that numbers `rows` from `first` without gaps or a shuffle, in no particular order.
+
+    Select it from `rows` directly and within the block, which keeps the partitions that were counted.
+    """
+    with cached(rows):
+        sizes = dict(rows.groupBy(F.spark_partition_id()).count().collect())
+        starts = accumulate((sizes.get(partition, 0) for partition in range(max(sizes, default=0))), initial=first)
+        start = F.expr(f"array({', '.join(f'{number}L' for number in starts)})")[F.spark_partition_id()]
+        # The lower 33 bits of this id count the rows of a partition.
+        yield start + F.monotonically_increasing_id() % 2**33
+
+
 def _before(
     rows: DataFrame,
     keys: Sequence[str],

@@ -7,6 +7,7 @@ other days.
 
 from collections.abc import Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -80,24 +81,37 @@ def overnight_lane(day: Column, first: Column | str, last: Column | str, max_gap
 def spaced_out(rows: DataFrame, keys: Sequence[str], time: str, seconds: int) -> DataFrame:
     """Keep each key's first row, and then every row at least `seconds` after the last one kept.
 
-    Each choice depends on the one before, so a key's rows are scanned in order, one Arrow batch at a
-    time. Meant for the batches of a stream, where a key has no more rows than the batch has seconds.
+    A row after a silence that long opens a run and is kept, and the rows too soon after it are not.
+    Spark settles these. Only the rest of a long run depends on earlier choices; all runs of an Arrow
+    batch jump together from one kept row to the next. Meant for the batches of a stream, where a key
+    has no more rows than the batch has seconds.
     """
 
-    def scan(batches):
-        waited = 0
+    def jump(batches):
+        kept_at = np.zeros(1, np.int64)
         for batch in batches:
-            kept = []
-            for place, silence in enumerate(batch["_silence"].to_numpy().tolist()):
-                waited += silence
-                if waited >= seconds:
-                    kept.append(place)
-                    waited = 0
-            yield batch.drop_columns("_silence").take(pa.array(kept, pa.int64()))
-
-    silence = seconds_between(F.lag(time).over(Window.partitionBy(*keys).orderBy(time)), time)
-    ordered = rows.withColumn("_silence", F.coalesce(silence, F.lit(seconds))).sortWithinPartitions(*keys, time)
-    return ordered.mapInArrow(scan, rows.schema)
+            # The last row kept stands before the batch, as the first of a run.
+            elapsed = np.concatenate([kept_at, batch["_elapsed"].to_numpy()])
+            kept = np.concatenate([[True], elapsed[1:] == 0, [True]])
+            clock = np.cumsum(np.where(kept[:-1], seconds, np.diff(elapsed, prepend=0)))
+            reached = np.flatnonzero(kept[:-1])
+            while len(reached):
+                reached = np.maximum(np.searchsorted(clock, clock[reached] + seconds), reached + 1)
+                reached = reached[~kept[reached]]
+                kept[reached] = True
+            kept_at = elapsed[kept[:-1]][-1:]
+            yield batch.drop_columns("_elapsed").filter(pa.array(kept[1:-1]))
+
+    in_order = Window.partitionBy(*keys).orderBy(time)
+    opens = F.coalesce(seconds_between(F.lag(time).over(in_order), time) >= seconds, F.lit(True))
+    return (
+        rows.withColumn("_opened", F.when(opens, F.col(time)))
+        .withColumn("_elapsed", seconds_between(F.max("_opened").over(in_order), time))
+        .where(f"_elapsed = 0 OR _elapsed >= {seconds}")
+        .drop("_opened")
+        .sortWithinPartitions(*keys, time)
+        .mapInArrow(jump, rows.schema)
+    )
 
 
 def in_stretches(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from nearcast.functions.times import DAY, epoch_day, seconds_between, strictly_between
 from nearcast.operators.dedup import first_per_key, last_per_key
+from nearcast.operators.tiled_join import tiled_join
 from nearcast.plans.campaigns import END, START, distinct_subscribers
 from nearcast.plans.notifications import DELIVERY_KEY, SENT_AT
 
@@ -53,19 +54,30 @@ def response_rates(feedback: DataFrame) -> DataFrame:
     return report.withColumn("response_rate", F.try_divide("answered", "deliveries"))
 
 
-def fatigue(feedback: DataFrame, days: int = 7) -> DataFrame:
-    """The response rate by how many `earlier_deliveries` the client had on the `days` UTC days before.
+def fatigue(feedback: DataFrame, seconds: int = 7 * DAY) -> DataFrame:
+    """The response rate by how many `earlier_deliveries` the client had from 1 to `seconds` seconds before.
 
-    A delivery is a campaign's first sending to a client, answered if any of its copies is. Clients
-    are first summed per day, so the window sees a row per day however many notifications they got.
+    A delivery is a campaign's first sending to a client, answered if any of its copies is. It begins
+    to count in its own period of `seconds` and ceases at the same point of the next. So a window sees
+    one client and period, with at most a row per second, and needs only running sums.
     """
-    days_before = Window.partitionBy("client_id").orderBy("day").rangeBetween(-days, -1)
-    return (
+    per_second = (
         feedback.groupBy(*DELIVERY_KEY)
-        .agg(F.floor(F.min(SENT_AT) / DAY).alias("day"), (F.count("feedback") > 0).alias("answered"))
-        .groupBy("client_id", "day")
-        .agg(F.count("*").alias("deliveries"), F.count_if("answered").alias("answered"))
-        .withColumn("earlier_deliveries", F.zeroifnull(F.sum("deliveries").over(days_before)))
+        .agg(F.min(SENT_AT).alias("second"), (F.count("feedback") > 0).cast("int").alias("has_answer"))
+        .selectExpr("client_id", "second", "stack(2, 0, 1, has_answer, 1, 0, 0) AS (ceased, deliveries, answered)")
+        .groupBy(
+            "client_id",
+            F.expr(f"floor(second / {seconds}) + ceased AS period"),
+            F.expr(f"pmod(second, {seconds}) AS point"),
+        )
+        .agg(*[F.sum(name).alias(name) for name in ("deliveries", "answered", "ceased")])
+    )
+    period = Window.partitionBy("client_id", "period").orderBy("point")
+    at_its_start = F.sum("ceased").over(period.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    since = F.sum(F.expr("deliveries - ceased")).over(period.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        per_second.withColumn("earlier_deliveries", at_its_start + F.zeroifnull(since))
+        .where("deliveries > 0")
         .groupBy("earlier_deliveries")
         .agg(F.sum("deliveries").alias("deliveries"), F.sum("answered").alias("answered"))
         .withColumn("response_rate", F.col("answered") / F.col("deliveries"))
@@ -90,32 +102,24 @@ def suspect_deliveries(feedback: DataFrame, messages: DataFrame, subscribers: Da
     )
 
 
-def replies_within_a_day(sent: DataFrame, replies: DataFrame, lateness: str | None, salts: int) -> DataFrame:
-    """Each stored notification with each of the distinct `replies` that follows it within a day.
+def replies_within_a_day(events: DataFrame) -> DataFrame:
+    """Each notification with each reply that follows it within a day, where at least one of the two `is_new`.
 
-    Either side may be a stream. Two streams keep all their rows, so that no match is ever lost,
-    unless `lateness` says how far behind its own newest row either may fall.
-
-    A join of streams gets no adaptive skew handling. The day of sending and one of `salts` are
-    therefore part of the key, and each reply is offered to all the keys that it could match.
+    `events` holds both, told apart by `is_reply`, each with its `id` and `time`. The day of sending
+    and whether the notification is new are part of the key, so old rows never meet again.
     """
-    sent = sent.select("id", *DELIVERY_KEY, F.timestamp_seconds(SENT_AT).alias("sent_at"))
-    replies = replies.dropna(subset=[*DELIVERY_KEY, "replied_at"])
-    if lateness:
-        sent, replies = sent.withWatermark("sent_at", lateness), replies.withWatermark("replied_at", lateness)
-    sent = sent.withColumns({"day": epoch_day("sent_at"), "salt": F.pmod(F.hash("id"), F.lit(salts))})
-    replies = replies.withColumn("day", F.explode(F.sequence(epoch_day("replied_at") - 1, epoch_day("replied_at"))))
-    replies = replies.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    in_time = [
-        F.col("replied_at") >= F.col("sent_at"),
-        F.col("replied_at") < F.col("sent_at") + F.expr(f"INTERVAL {DAY + 1} SECONDS"),
-    ]
-    same_key = [sent[name] == replies[name] for name in (*DELIVERY_KEY, "day", "salt")]
-    return sent.join(replies, same_key + in_time).select(
-        "id",
-        "reply_id",
-        sent["client_id"],
-        sent["adv_campaign_id"],
-        seconds_between("sent_at", "replied_at").alias("delay_seconds"),
-        "feedback",
+    key = F.struct(*DELIVERY_KEY, "sent_day", "sent_is_new").alias("key")
+    day, is_new = epoch_day("time"), F.col("is_new")
+    sent = events.where("NOT is_reply").withColumns({"sent_day": day, "sent_is_new": is_new})
+    replies = (
+        events.where("is_reply")
+        .withColumn("sent_day", F.explode(F.array(day - 1, day)))
+        .withColumn("sent_is_new", F.explode(F.when(is_new, F.lit([True, False])).otherwise(F.lit([True]))))
+        .select(key, F.col("id").alias("reply_id"), F.col("time").alias("replied_at"), "feedback")
+    )
+    return (
+        tiled_join(sent.select(key, "id", "time"), replies, "key")
+        .withColumn("delay_seconds", seconds_between("time", "replied_at"))
+        .where(F.col("delay_seconds").between(0, DAY))
+        .select("id", "reply_id", "key.client_id", "key.adv_campaign_id", "delay_seconds", "feedback")
     )

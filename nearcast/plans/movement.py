@@ -1,14 +1,12 @@
-"""What a client's fixes say when taken in order of time: travel, visits, stays and zone crossings."""
-
-import math
+"""What a client's fixes say when taken in order of time: travel, trips, visits, stays and zone crossings."""
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, chord_m, distance_m, is_within
-from nearcast.functions.times import seconds_between
+from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, cell_index, chord_m, distance_m, is_within
+from nearcast.functions.times import epoch_day, seconds_between
 from nearcast.operators.radius_join import within_radius
 from nearcast.operators.timelines import in_stretches, overnight_lane, spaced_out, with_previous
 from nearcast.plans.proximity import ZONE_RADIUS_M, near_sites, per_campaign, placements
@@ -42,6 +40,41 @@ def daily_travel(fixes: DataFrame, top_speed: int = FASTEST_PLAUSIBLE_M_PER_S) -
     )
 
 
+def trip_flows(fixes: DataFrame, max_gap: int = 600) -> DataFrame:
+    """Per ordered pair of different map cells, the trips between them, their clients and their median duration.
+
+    A trip is a run of a client's fixes with no silence over `max_gap` seconds. Trips are found day by
+    day, and only their parts around midnight are joined across days.
+    """
+
+    def joined(parts: DataFrame, lane: Column) -> DataFrame:
+        in_order = Window.partitionBy("client_id", "lane").orderBy("first.ping_time")
+        opens = seconds_between(F.lag("last.ping_time").over(in_order), "first.ping_time") > max_gap
+        return (
+            parts.withColumn("lane", lane)
+            .withColumn("opens", opens)
+            .withColumn("trip", F.count_if("opens").over(in_order))
+            .groupBy("client_id", "lane", "trip")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"))
+        )
+
+    end = F.struct("ping_time", cell_index("lat").alias("y"), cell_index("lon").alias("x"))
+    day = epoch_day("first.ping_time")
+    by_day = joined(fixes.select("client_id", end.alias("first"), end.alias("last")), day)
+    trips = joined(by_day, overnight_lane(day, "first.ping_time", "last.ping_time", max_gap))
+    flow = {"from_y": "first.y", "from_x": "first.x", "to_y": "last.y", "to_x": "last.x"}
+    return (
+        trips.where("first.y != last.y OR first.x != last.x")
+        .groupBy(*[F.col(source).alias(name) for name, source in flow.items()])
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_distinct("client_id").alias("clients"),
+            # Spark keeps a count per distinct duration, so the memory for a busy pair does not grow with its trips.
+            F.median(seconds_between("first.ping_time", "last.ping_time")).alias("median_seconds"),
+        )
+    )
+
+
 def visits(fixes: DataFrame, campaigns: DataFrame, max_gap: int = 600, metres: int = ZONE_RADIUS_M) -> DataFrame:
     """Unbroken runs of fixes inside one zone. A fix outside it, or a silence over `max_gap` seconds, ends the visit.
 
@@ -87,15 +120,26 @@ def stay_points(fixes: DataFrame, metres: int = 100, min_seconds: int = 600, max
     stray_chord = chord_m(metres + 1)
 
     def find_anchors(batches):
-        anchor = anchored_at = None
+        # The anchor in force stands before each Arrow batch, as the first row of a stretch.
+        carried_place, carried_second = np.zeros((3, 1)), np.zeros(1, np.int64)
         for batch in batches:
-            anchors = []
-            columns = [batch["second"], batch["restart"], *batch["xyz"].flatten()]
-            for second, restart, *position in zip(*[np.asarray(column).tolist() for column in columns]):
-                if restart or math.dist(anchor, position) >= stray_chord:
-                    anchor, anchored_at = position, second
-                anchors.append(anchored_at)
-            yield batch.drop_columns(["xyz", "restart"]).append_column("anchored_at", pa.array(anchors, pa.int64()))
+            places = np.hstack([carried_place, [axis.to_numpy() for axis in batch["xyz"].flatten()]])
+            seconds = np.concatenate([carried_second, batch["second"].to_numpy()])
+            is_anchor = np.concatenate([[True], batch["restart"].to_numpy(zero_copy_only=False)])
+            anchor = tested = np.flatnonzero(is_anchor)
+            last = np.append(anchor[1:], len(seconds)) - 1
+            # All stretches advance together, each by a slice of rows or to the first of them that strays.
+            while len(anchor):
+                ahead = np.minimum(tested[:, None] + np.arange(1, 9 + 256 // len(anchor)), last[:, None])
+                strays = np.linalg.norm(places[:, ahead] - places[:, anchor, None], axis=0) >= stray_chord
+                moved = strays.any(axis=1)
+                tested = ahead[np.arange(len(anchor)), np.where(moved, strays.argmax(axis=1), -1)]
+                anchor = np.where(moved, tested, anchor)
+                is_anchor[anchor] = True
+                anchor, tested, last = np.array([anchor, tested, last])[:, tested < last]
+            own_anchor = np.flatnonzero(is_anchor)[np.cumsum(is_anchor) - 1]
+            carried_place, carried_second = places[:, own_anchor[-1:]], seconds[own_anchor[-1:]]
+            yield batch.drop_columns(["xyz", "restart"]).append_column("anchored_at", pa.array(seconds[own_anchor[1:]]))
 
     leaps = ~is_within(_PREVIOUS, CLIENT, 2 * (metres + 1))
     anchored = (
@@ -127,14 +171,9 @@ def cooled_alerts(
     return spaced_out(timeline, PRESENCE_KEY, "alerted_at", cooldown)
 
 
-def track_ends(fixes: DataFrame) -> DataFrame:
-    """Each client's `first` and `last` fix."""
-
-    def end(extreme: str) -> str:
-        columns = [f"{extreme}_by({name}, ping_time) AS {name}" for name in ("ping_time", *CLIENT)]
-        return f"struct({', '.join(columns)})"
-
-    return fixes.groupBy("client_id").agg(F.expr(f"{end('min')} AS first"), F.expr(f"{end('max')} AS last"))
+def first_fixes(fixes: DataFrame) -> DataFrame:
+    """Each client's earliest fix."""
+    return fixes.groupBy("client_id").agg(*[F.min_by(name, "ping_time").alias(name) for name in ("ping_time", *CLIENT)])
 
 
 def border_crossings(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
@@ -160,13 +199,15 @@ def border_crossings(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_
 
 
 def opening_transitions(
-    ends: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M
+    firsts: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M
 ) -> DataFrame:
-    """An 'enter' or 'exit' wherever the zones of a client's first fix differ from those they were `inside` before."""
+    """An 'enter' or 'exit' wherever the zones of a client's first fix differ from those they were `inside` before.
+
+    `inside` holds changes: a client is in a zone if these add up to 1.
+    """
     event = [*PRESENCE_KEY, "ping_time"]
-    first_fixes = ends.select("client_id", "first.*")
-    now_inside = within_radius(first_fixes, placements(campaigns), metres).select(*event, F.lit(1).alias("change"))
-    was_inside = inside.join(first_fixes, "client_id").select(*event, F.lit(-1))
+    now_inside = within_radius(firsts, placements(campaigns), metres).select(*event, F.lit(1).alias("change"))
+    was_inside = inside.join(firsts, "client_id").select(*event, -F.col("change"))
     return (
         now_inside.union(was_inside)
         .groupBy(*event)
@@ -175,7 +216,6 @@ def opening_transitions(
     )
 
 
-def zones_after(ends: DataFrame, campaigns: DataFrame, inside: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """`inside` as the clients' last fixes leave it. Clients without a fix stay where they were."""
-    entered = within_radius(ends.select("client_id", "last.*"), placements(campaigns), metres).select(*PRESENCE_KEY)
-    return inside.join(ends, "client_id", "left_anti").unionByName(entered)
+def net_changes(changes: DataFrame) -> DataFrame:
+    """Add up the entries (1) and exits (-1) of each client and campaign, and leave out those that cancel."""
+    return changes.groupBy(*PRESENCE_KEY).agg(F.sum("change").alias("change")).where("change != 0")

@@ -80,6 +80,12 @@ def earliest_offers(offers: DataFrame) -> DataFrame:
     return first_per_key(offers, _OFFER_KEY, ARRIVAL_ORDER)
 
 
+def of_campaigns(sent: DataFrame, offers: DataFrame, most_named: int = 1000) -> DataFrame:
+    """`sent` filtered, in a way its source can apply, to the campaigns of `offers`; whole if they are too many."""
+    named = offers.select("adv_campaign_id").distinct().limit(most_named + 1).toArrow()[0].to_pylist()
+    return sent.where(F.col("adv_campaign_id").isin(named)) if len(named) <= most_named else sent
+
+
 def first_notifications(offers: DataFrame, subscribers: DataFrame, sent: DataFrame | None) -> DataFrame:
     """One notification per campaign and client not in `sent`, from the earliest of the `earliest_offers`."""
     return _unsent(offers, subscribers, sent, lambda rivals: first_per_key(rivals, DELIVERY_KEY, ARRIVAL_ORDER))

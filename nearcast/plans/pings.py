@@ -10,19 +10,24 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT, is_valid
-from nearcast.functions.messages import DECODE_ERROR, as_text
-from nearcast.functions.times import epoch_to_timestamp, seconds_between, utc_date
+from nearcast.functions.messages import DECODE_ERROR, as_text, lenient_numbers
+from nearcast.functions.times import LAST_EPOCH, epoch_to_timestamp, seconds_between, utc_date
 from nearcast.operators.decode import decode_json
 from nearcast.operators.dedup import first_per_key
 from nearcast.operators.ordered import max_before
 from nearcast.schemas import ANONYMOUS_CLIENT, ARRIVAL_ORDER, CLIENT_PING, RECORD_ID
 
 LATENESS_SECONDS = 600
+# A timely ping trails the newest timely ping before it by less than this.
+TIMELY_SPREAD_SECONDS = 2 * LATENESS_SECONDS + 1
 
 # The time leads because Spark's sort compares a prefix of the first key, and times rarely tie.
 PING_KEY = ("ping_time", "client_id")
 FIX_COLUMNS = ("client_id", "ping_time", *CLIENT)
 
+# The names under which producers are known to send each number, the right one first.
+_FIELD_NAMES = {"timestamp": ["timestamp"], "lat": ["lat", "Lat"], "lon": ["lon", "lng"]}
+
 
 def decode_pings(records: DataFrame, unit: str = "s", keep_fraction: bool = False) -> DataFrame:
     """One ping per record, readable or not: its fields, `ping_time` and the record's own columns."""
@@ -44,6 +49,11 @@ def delay_seconds() -> Column:
     return F.expr("(unix_micros(msg_timestamp) - unix_micros(ping_time)) / 1000000")
 
 
+def is_timely() -> Column:
+    """Usable, and dated within the lateness limit of its arrival, either way."""
+    return is_usable() & (F.abs(delay_seconds()) <= LATENESS_SECONDS)
+
+
 def to_fixes(pings: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per client and second with a usable ping."""
     usable = pings.where(is_usable()).select(*FIX_COLUMNS, *ARRIVAL_ORDER)
@@ -87,6 +97,35 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason", "raw_value")
 
 
+def repair_pings(pings: DataFrame) -> DataFrame:
+    """The unusable pings with their producers' known faults undone, and whether that has `recovered` them.
+
+    A missing client is taken from the record's key, a number may be quoted or bear another name, and
+    a time beyond the year 9999 is in milliseconds. Nothing else is guessed, and nothing at all for a
+    value that is not one JSON object. `timestamp` keeps its fraction.
+    """
+    numbers = F.col("numbers")
+    seconds = F.when(numbers["timestamp"] >= LAST_EPOCH + 1, numbers["timestamp"] / 1000).otherwise(numbers["timestamp"])
+    return (
+        pings.where(~is_usable().eqNullSafe(True))
+        .withColumn("numbers", lenient_numbers("msg_value", _FIELD_NAMES))
+        .select(
+            *RECORD_ID,
+            F.when(numbers.isNotNull(), F.coalesce("client_id", as_text("msg_key"))).alias("client_id"),
+            seconds.alias("timestamp"),
+            *[numbers[name].alias(name) for name in CLIENT],
+            as_text("msg_value").alias("raw_value"),
+        )
+        .withColumn("ping_time", epoch_to_timestamp("timestamp"))
+        .withColumn("recovered", is_usable().eqNullSafe(True))
+    )
+
+
+def to_ping_records(pings: DataFrame) -> DataFrame:
+    """Pings as well-formed messages to publish, keyed by client."""
+    return pings.select(F.col("client_id").alias("msg_key"), F.to_json(F.struct(*CLIENT_PING.names)).alias("msg_value"))
+
+
 def late_pings(pings: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """The pings that arrived `lateness` seconds or more behind the newest time seen before them."""
     arrivals = identified(pings).select("client_id", "ping_time", *ARRIVAL_ORDER)

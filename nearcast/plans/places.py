@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, SITE
+from nearcast.functions.geo import CLIENT, SITE, cell_index
 from nearcast.operators.components import connected_components
 from nearcast.operators.linkage import spanning_links
 from nearcast.operators.radius_join import within_radius_tiled
@@ -38,7 +38,7 @@ def coverage_gaps(
     """Fixes and clients per map cell, and those of them that were in no running campaign's zone."""
     missed = uncovered_fixes(fixes, campaigns, metres)
     presence = fixes.withColumn("missed", F.lit(False)).unionByName(missed.withColumn("missed", F.lit(True)))
-    cell_y, cell_x = (_cell_index(coordinate, cells_per_degree) for coordinate in CLIENT)
+    cell_y, cell_x = (cell_index(coordinate, cells_per_degree) for coordinate in CLIENT)
     return (
         presence.groupBy(cell_y.alias("cell_y"), cell_x.alias("cell_x"), "client_id")
         .agg(F.count_if(~F.col("missed")).alias("fixes"), F.count_if("missed").alias("missed"))
@@ -68,7 +68,7 @@ def hotspots(fixes: DataFrame, cells_per_degree: int = 500, min_clients: int = 5
         return [y.cast("int").alias(f"{prefix}_y"), x.cast("int").alias(f"{prefix}_x")]
 
     dense = materialize(
-        fixes.groupBy(number(*[_cell_index(coordinate, cells_per_degree) for coordinate in CLIENT]).alias("node"))
+        fixes.groupBy(number(*[cell_index(coordinate, cells_per_degree) for coordinate in CLIENT]).alias("node"))
         .agg(F.count_distinct("client_id").alias("clients"))
         .where(F.col("clients") >= min_clients)
         .select("node", *indices("node", "cell"), "clients")
@@ -80,7 +80,3 @@ def hotspots(fixes: DataFrame, cells_per_degree: int = 500, min_clients: int = 5
     return connected_components(dense, links).select(
         "cell_y", "cell_x", "clients", *indices("component", "hotspot"), F.col("component_size").alias("hotspot_cells")
     )
-
-
-def _cell_index(coordinate: str, cells_per_degree: int) -> Column:
-    return F.floor(F.col(coordinate) * cells_per_degree).cast("int")

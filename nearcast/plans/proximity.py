@@ -6,21 +6,22 @@ per site and handed to its campaigns afterwards, so that copies on one point cos
 periods matter, a fix tries each of a site's periods, unless the site is *crowded* with them.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import SITE, is_valid
-from nearcast.functions.times import clock, next_whole_second, strictly_between
+from nearcast.functions.times import clock, next_whole_second, seconds_between, strictly_between, utc_date
 from nearcast.operators.dedup import first_per_key
 from nearcast.operators.nearest import nearest_sites
 from nearcast.operators.periods import totals_at
 from nearcast.operators.radius_join import outside_radius, within_radius
 from nearcast.plans.pings import PING_KEY
-from nearcast.schemas import PLACED_CAMPAIGN
+from nearcast.schemas import ARRIVAL_ORDER, PLACED_CAMPAIGN
 from nearcast.scratch import materialize
 
 ZONE_RADIUS_M = 1000
 CLIENT_PREFIX_LENGTH = 6
+AD_KEY = ["client_id", "adv_campaign_id"]
 
 # Beyond this many periods on one site, looking a moment up is cheaper than trying them all.
 MOST_PERIODS_TRIED = 64
@@ -70,20 +71,57 @@ def client_prefix(length: int | None = CLIENT_PREFIX_LENGTH) -> Column:
     return F.col("client_id") if length is None else F.substring("client_id", 1, length)
 
 
-def advertisements(
-    pings: DataFrame,
-    campaigns: DataFrame,
-    metres: int = ZONE_RADIUS_M,
-    prefix_length: int | None = CLIENT_PREFIX_LENGTH,
+def closest_matches(pings: DataFrame, campaigns: DataFrame, metres: int, prefix_length: int | None) -> DataFrame:
+    """One row per shortened client id and campaign whose zone it was in, with its least `distance`."""
+    pairs = near_sites(pings, campaigns, metres).groupBy(client_prefix(prefix_length).alias("client_id"), "site_id")
+    return per_campaign(pairs.agg(F.min("distance").alias("distance")), campaigns)
+
+
+def earliest_matches(pings: DataFrame, campaigns: DataFrame, metres: int, prefix_length: int | None) -> DataFrame:
+    """Per shortened client id and campaign, the `distance` and the place in arrival order of its first match."""
+    columns = [client_prefix(prefix_length).alias("client_id"), "site_id", "distance", *ARRIVAL_ORDER]
+    matches = near_sites(pings, campaigns, metres).select(*columns)
+    return per_campaign(first_per_key(matches, ["client_id", "site_id"], ARRIVAL_ORDER), campaigns)
+
+
+def match_spans(
+    fixes: DataFrame, campaigns: DataFrame, seconds: int, metres: int, prefix_length: int | None
 ) -> DataFrame:
-    """One row per shortened client id and campaign whose zone it was in: how close, when last, and the campaign."""
-    details = [F.col(name).alias(f"adv_campaign_{name}") for name in PLACED_CAMPAIGN.names]
-    closest = (
-        near_sites(pings, campaigns, metres)
-        .groupBy(client_prefix(prefix_length).alias("client_id"), *SITE)
-        .agg(F.min("distance").alias("distance"), F.max("ping_time").alias("ping_time"))
+    """Per shortened client id, campaign and period of `seconds`: its first match, `matched_at`, and `last_at`."""
+    period = F.floor(F.unix_seconds("ping_time") / seconds)
+    per_site = (
+        near_sites(fixes, campaigns, metres)
+        .groupBy(client_prefix(prefix_length).alias("client_id"), "site_id", period)
+        .agg(F.min(F.struct("ping_time", "distance")).alias("first"), F.max("ping_time").alias("last_at"))
+        .select("client_id", "site_id", "first.distance", F.col("first.ping_time").alias("matched_at"), "last_at")
+    )
+    return per_campaign(per_site, campaigns)
+
+
+def returns_after(spans: DataFrame, seconds: int) -> DataFrame:
+    """The matches whose pair has had none for `seconds`. Of `match_spans` that long, only the first can be one."""
+    absence = seconds_between(F.lag("last_at").over(Window.partitionBy(*AD_KEY).orderBy("last_at")), "matched_at")
+    return (
+        spans.withColumn("absence", absence)
+        .where(f"matched_at IS NOT NULL AND (absence IS NULL OR absence >= {seconds})")
+        .select(*AD_KEY, "distance", "matched_at")
+    )
+
+
+def advertisements(matches: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each match with its campaign's columns. Further columns of the match come last."""
+    details = campaigns.select(*[F.col(name).alias(f"adv_campaign_{name}") for name in PLACED_CAMPAIGN.names])
+    columns = dict.fromkeys(["client_id", "distance", *details.columns, *matches.columns])
+    return matches.join(details, "adv_campaign_id").select(*columns)
+
+
+def daily_deliveries(log: DataFrame) -> DataFrame:
+    """Per campaign and UTC date, the advertisements served, their mean distance, and the campaign's total so far."""
+    return (
+        log.groupBy("adv_campaign_id", utc_date("served_at").alias("served_date"))
+        .agg(F.count("*").alias("ads"), F.avg("distance").alias("mean_distance"))
+        .withColumn("total_ads", F.sum("ads").over(Window.partitionBy("adv_campaign_id").orderBy("served_date")))
     )
-    return campaigns.join(closest, list(SITE)).select("client_id", "distance", *details, "ping_time")
 
 
 def first_matches(fixes: DataFrame, campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:

@@ -57,7 +57,7 @@ def fixes(only: str = "true") -> str:
     """`pings`, and `fixes` made of the usable ones for which `only` holds."""
     return f"""{PINGS},
 fixes AS MATERIALIZED (
-    SELECT client_id, ping_time, lat, lon, msg_timestamp FROM pings WHERE {USABLE} AND {only}
+    SELECT client_id, ping_time, lat, lon, {ARRIVAL} FROM pings WHERE {USABLE} AND {only}
     QUALIFY row_number() OVER (PARTITION BY client_id, ping_time ORDER BY {ARRIVAL}) = 1)"""
 
 

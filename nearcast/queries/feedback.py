@@ -8,7 +8,7 @@ from nearcast.plans.notifications import DELIVERY_KEY, SENT_AT
 from nearcast.queries import definitions as sql
 from nearcast.queries.export import Export, Outputs, play
 from nearcast.sources.replay import Replay
-from nearcast.streaming.notifications import match_replies
+from nearcast.streaming.replies import match_replies
 
 
 def feedback_reply_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,11 +65,12 @@ def notification_fatigue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 NOTIFICATION_FATIGUE_SQL = """
 WITH sent AS (
-    SELECT client_id, floor(min(trigger_datetime_created) / 86400) AS day, count(feedback) AS answers
+    SELECT client_id, min(trigger_datetime_created)::BIGINT AS at_second, count(feedback) AS answers
     FROM subscribers_feedback GROUP BY client_id, adv_campaign_id),
 pressed AS (
     SELECT answers, (SELECT count(*) FROM sent other
-                     WHERE other.client_id = sent.client_id AND sent.day - other.day BETWEEN 1 AND 7) AS earlier
+                     WHERE other.client_id = sent.client_id
+                       AND sent.at_second - other.at_second BETWEEN 1 AND 604800) AS earlier
     FROM sent)
 SELECT earlier AS earlier_deliveries, count(*) AS deliveries, count(*) FILTER (answers > 0) AS answered,
        answered / deliveries AS response_rate

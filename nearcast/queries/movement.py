@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from nearcast.plans import movement
+from nearcast.plans.pings import without_anonymous
 from nearcast.queries import definitions as sql
 from nearcast.queries.export import Export, Outputs, play
 from nearcast.sources.replay import Replay
@@ -30,6 +31,27 @@ FROM (SELECT *, {sql.distance("from_lat", "from_lon", "lat", "lon")} AS leg FROM
 """
 
 
+def trip_flow_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trips from each map cell to each other, which show where a district's visitors set out."""
+    return movement.trip_flows(without_anonymous(Export(spark, data_dir).fixes()))
+
+
+TRIP_FLOW_MATRIX_SQL = f"""
+WITH {sql.fixes(sql.NAMED)}, {_TRACKS},
+numbered AS (
+    SELECT *, floor(lat * 100)::INTEGER AS y, floor(lon * 100)::INTEGER AS x,
+           count(*) FILTER (silence > 600) OVER (PARTITION BY client_id ORDER BY step) AS trip
+    FROM tracks),
+journeys AS (
+    SELECT arg_min(y, step) AS from_y, arg_min(x, step) AS from_x, arg_max(y, step) AS to_y, arg_max(x, step) AS to_x,
+           client_id, epoch(max(ping_time)) - epoch(min(ping_time)) AS duration
+    FROM numbered GROUP BY client_id, trip)
+SELECT from_y, from_x, to_y, to_x, count(*) AS trips, count(DISTINCT client_id) AS clients,
+       median(duration) AS median_seconds
+FROM journeys WHERE (from_y, from_x) <> (to_y, to_x) GROUP BY ALL
+"""
+
+
 def campaign_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clients' visits to campaign zones, with the time spent and the closest approach."""
     data = Export(spark, data_dir)

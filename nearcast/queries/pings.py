@@ -48,6 +48,37 @@ FROM pings WHERE reason IS NOT NULL
 """
 
 
+def rejected_ping_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish again the unusable pings that can be repaired, quarantine the rest, and return what became of each."""
+    source, out = Export(spark, data_dir).ping_topic, Outputs(spark, "recovered-pings")
+    report = out.table("report")
+    ping_jobs.recover(spark, source, out.topic("pings"), out.table("quarantine"), out.checkpoint, report).drain()
+    return report.read(spark)
+
+
+def _repaired_number(name: str, other_name: str) -> str:
+    value = f"if(list_contains(field_names, '{name}'), {sql.last_value(name)}, {sql.last_value(other_name)})"
+    is_number = f"json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"
+    is_decimal = f"regexp_full_match({value} ->> '$', '-?[0-9]+([.][0-9]+)?')"
+    return f"CASE WHEN {is_number} OR {is_decimal} THEN try_cast({value} ->> '$' AS DOUBLE) END"
+
+
+REJECTED_PING_RECOVERY_SQL = f"""
+WITH {sql.PINGS},
+mended AS (
+    SELECT msg_partition, msg_offset, if(doc IS NULL, NULL, coalesce(client_id, decode(msg_key))) AS client_id,
+           {_repaired_number("timestamp", "timestamp")} AS reading,
+           trunc(if(reading >= 253402300800, reading / 1000, reading)) AS whole,
+           {_repaired_number("lat", "Lat")} AS lat, {_repaired_number("lon", "lng")} AS lon
+    FROM pings WHERE ({sql.USABLE}) IS NOT TRUE)
+SELECT msg_partition, msg_offset, client_id,
+       CASE WHEN whole BETWEEN -62135596800 AND 253402300799
+            THEN make_timestamptz(whole::BIGINT * 1000000) END AS ping_time,
+       lat, lon, ({sql.USABLE}) IS TRUE AS recovered
+FROM mended
+"""
+
+
 def ping_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ping history reduced to the first arrival per client and second."""
     return pings.dedup_pings(Export(spark, data_dir).pings())

@@ -9,9 +9,11 @@ from nearcast.plans import proximity
 from nearcast.plans.pings import latest_positions
 from nearcast.queries import definitions as sql
 from nearcast.queries.export import EXPORTED_AT, Export, Outputs, play
-from nearcast.schemas import RECORD_ID
+from nearcast.schemas import PLACED_CAMPAIGN, RECORD_ID
 from nearcast.sources.replay import Replay
-from nearcast.streaming.advertising import advertise
+from nearcast.streaming.advertising import advertise, advertise_on_return, log_advertisements
+
+_CAMPAIGN_COLUMNS = ", ".join(f"{name} AS adv_campaign_{name}" for name in PLACED_CAMPAIGN.names)
 
 
 def geo_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,9 +43,7 @@ kept AS (
     SELECT client_id, lat, lon FROM pings
     QUALIFY row_number() OVER (PARTITION BY client_id, ping_time ORDER BY {sql.ARRIVAL}) = 1),
 {sql.near("kept")}
-SELECT left(client_id, 6) AS client_id, min(distance) AS distance, adv_campaign_id, name AS adv_campaign_name,
-       description AS adv_campaign_description, start_time AS adv_campaign_start_time,
-       end_time AS adv_campaign_end_time, point_lat AS adv_campaign_point_lat, point_lon AS adv_campaign_point_lon,
+SELECT left(client_id, 6) AS client_id, min(distance) AS distance, {_CAMPAIGN_COLUMNS},
        to_timestamp({EXPORTED_AT}) AS created_at
 FROM near GROUP BY ALL
 """
@@ -52,14 +52,40 @@ FROM near GROUP BY ALL
 def proximity_ads_expiring_stream(
     spark: SparkSession, data_dir: str, now: int | None = EXPORTED_AT, instalments: int = 2
 ) -> DataFrame:
-    """Advertise to full client ids with bounded state: a client and campaign are forgotten after a day."""
+    """Advertise to full client ids with bounded state: a pair is served again after a day without a match."""
     data, out = Export(spark, data_dir), Outputs(spark, "expiring-ads")
     topic, ads = Replay(data.ping_topic.read(spark), instalments), out.table("ads")
-    job = advertise(spark, topic, data.campaign_table, ads, out.checkpoint, prefix_length=None, horizon=DAY, now=now)
+    job = advertise_on_return(spark, topic, data.campaign_table, ads, out.checkpoint, DAY, prefix_length=None, now=now)
     play(job, topic)
     return ads.read(spark)
 
 
+PROXIMITY_ADS_EXPIRING_STREAM_SQL = f"""
+WITH {sql.fixes(sql.TIMELY)}, {sql.PLACED}, {sql.near("fixes")}
+SELECT client_id, distance, {_CAMPAIGN_COLUMNS}, ping_time AS matched_at, to_timestamp({EXPORTED_AT}) AS created_at
+FROM near WINDOW pair AS (PARTITION BY client_id, adv_campaign_id ORDER BY ping_time)
+QUALIFY coalesce(epoch(ping_time) - epoch(lag(ping_time) OVER pair) >= 86400, true)
+"""
+
+
+def ad_delivery_log_stream(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
+    """Send advertisements to a log and to the console, and report each campaign's daily deliveries from the log."""
+    data, out = Export(spark, data_dir), Outputs(spark, "delivery-log")
+    topic, log = Replay(data.ping_topic.read(spark), instalments), out.table("log")
+    play(log_advertisements(spark, topic, data.campaign_table, log, out.checkpoint), topic)
+    return proximity.daily_deliveries(log.read(spark))
+
+
+AD_DELIVERY_LOG_STREAM_SQL = f"""
+WITH {sql.fixes(sql.TIMELY)}, {sql.PLACED}, {sql.near("fixes")},
+served AS (
+    FROM near QUALIFY row_number() OVER (PARTITION BY left(client_id, 6), adv_campaign_id ORDER BY {sql.ARRIVAL}) = 1)
+SELECT adv_campaign_id, {sql.utc_date("msg_timestamp")} AS served_date, count(*) AS ads, avg(distance) AS mean_distance,
+       (sum(ads) OVER (PARTITION BY adv_campaign_id ORDER BY served_date))::BIGINT AS total_ads
+FROM served GROUP BY 1, 2
+"""
+
+
 def proximity_ads_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute each client's first match with each campaign over all history, with full ids and late pings."""
     data, matches = Export(spark, data_dir), Outputs(spark, "backfill").versioned_table("matches")

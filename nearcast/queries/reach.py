@@ -48,7 +48,7 @@ FROM placed LEFT JOIN seen USING (adv_campaign_id) WHERE start_time IS NOT NULL
 
 
 def campaign_walk_ins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of the clients who entered a campaign's zone came within 100 metres of its point the same day."""
+    """On how many of the client-days that began farther out in a campaign's zone the client came within 100 metres."""
     data = Export(spark, data_dir)
     return footfall.walk_ins(without_anonymous(data.fixes()), data.campaigns())
 

@@ -1,19 +1,22 @@
 """Tables in a relational database."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from nearcast.scratch import cached
 from nearcast.sources.base import Batch
 
 
 class JdbcTable:
-    """An existing database table. `options` go to Spark's JDBC connector: user, password and so on.
+    """An existing database table. `options` go to Spark's JDBC connector: driver, user, password and so on.
 
     With `split_column`, a whole-number column, the table is read over `connections` parallel
-    connections; writes never open more than that either.
+    connections; writes never open more than that either. A table without such a column is split by
+    `predicates` in the database's own SQL, such as buckets of a hash. A row is read with the first
+    that holds for it, and one more connection reads those for which none does.
 
     A plain append repeats rows when a batch is replayed. For exactly-once appends name a `ledger`,
     an existing table with the single column `batch_name varchar(64) primary key`.
@@ -27,14 +30,24 @@ class JdbcTable:
         split_column: str | None = None,
         connections: int = 8,
         ledger: str | None = None,
+        predicates: Sequence[str] = (),
     ):
+        if split_column and predicates:
+            raise ValueError("split a table by a column or by predicates, not both")
         self._url = url
         self._table = table
         self._options = {"fetchsize": "10000", "numPartitions": str(connections), **(options or {})}
         self._split_column = split_column
         self._ledger = ledger
+        self._predicates = list(predicates)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        if self._predicates:
+            tests = list(enumerate([*self._predicates, "1 = 1"]))
+            first = f"CASE {' '.join(f'WHEN {test} THEN {number}' for number, test in tests)} END"
+            parts = [f"({test}) AND {first} = {number}" for number, test in tests]
+            properties = {name: str(value) for name, value in self._options.items()}
+            return spark.read.jdbc(self._url, self._table, predicates=parts, properties=properties)
         split = {}
         if column := self._split_column:
             bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {self._table}"
@@ -64,8 +77,10 @@ class JdbcTable:
         staging = f"nearcast_staging_{uuid4().hex}"
         _execute(connection, f"CREATE TABLE {staging} AS SELECT {columns} FROM {self._table} WITH NO DATA")
         try:
-            expected = rows.count()
-            self._append(rows, staging)
+            # An observed metric stays at 0 in a JDBC write, so the rows are kept to be counted.
+            with cached(rows):
+                expected = rows.count()
+                self._append(rows, staging)
             with _transaction(connection):
                 _execute(connection, f"INSERT INTO {self._ledger} (batch_name) VALUES (?)", str(batch))
                 moved = _execute(connection, f"INSERT INTO {self._table} ({columns}) SELECT {columns} FROM {staging}")

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,28 +12,22 @@ from nearcast.sources.tables import ParquetTable
 
 _INSTALMENT = "instalment"
 _LEAST_FILE_ROWS = 10_000
+# The span of the archive is counted in this many equal steps, and cut between them.
+_STEPS = 16_384
 
 
 class Replay:
     """A stream source that is fed `rows`, unchanged, in `instalments` of about equal size.
 
-    A large archive gets more instalments, so that a batch, and the state it builds up, stays at
-    about `rows_per_core` for each core of the cluster.
-
     `position` is the SQL for a never-null whole number that rises with arrival; by default the
-    broker's clock. Rows of equal position arrive together. The archive is copied in one pass, without a shuffle.
+    broker's clock. Rows of equal position arrive together. Where the cuts fall depends on the rows
+    alone, not on the cluster. The archive is copied in one pass, without a shuffle.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        instalments: int,
-        position: str = "unix_micros(msg_timestamp)",
-        rows_per_core: int = 500_000,
-    ):
-        spark, size = rows.sparkSession, rows.count()
+    def __init__(self, rows: DataFrame, instalments: int, position: str = "unix_micros(msg_timestamp)"):
+        spark = rows.sparkSession
+        size, first, last = rows.selectExpr("count(*)", f"min({position})", f"max({position})").first()
         cores = spark.sparkContext.defaultParallelism
-        instalments = max(instalments, math.ceil(size / cores / rows_per_core))
 
         self._folder = new_folder(spark, "replay")
         self._folder.remove_at_exit()
@@ -40,7 +35,8 @@ class Replay:
         # Every core gets a file of each instalment to decode.
         options = {"maxRecordsPerFile": max(math.ceil(size / instalments / cores), _LEAST_FILE_ROWS)}
         if size and instalments > 1:
-            _numbered(rows, position, instalments).write.options(**options).partitionBy(_INSTALMENT).parquet(waiting)
+            step = f"floor((double({position}) - {first}D) / {(last - first) // _STEPS + 1})"
+            _numbered(rows, step, instalments).write.options(**options).partitionBy(_INSTALMENT).parquet(waiting)
         else:
             rows.write.options(**options).parquet(f"{waiting}/{_INSTALMENT}=0")
         self._waiting = sorted(files.list_names(spark, waiting), key=lambda name: int(name.partition("=")[2]))
@@ -62,8 +58,9 @@ class Replay:
         return True
 
 
-def _numbered(rows: DataFrame, position: str, instalments: int) -> DataFrame:
-    shares = [step / instalments for step in range(1, instalments)]
-    cuts = rows.agg(F.percentile_approx(F.expr(position), shares, 50 * instalments)).first()[0]
-    steps = " ".join(f"WHEN {position} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
-    return rows.withColumn(_INSTALMENT, F.expr(f"CASE {steps} ELSE {len(cuts)} END"))
+def _numbered(rows: DataFrame, step: str, instalments: int) -> DataFrame:
+    counted = rows.groupBy(F.expr(step).alias("step")).count().toArrow().sort_by("step")
+    arrived = np.cumsum(counted["count"].to_numpy())
+    cuts = counted["step"].to_numpy()[np.searchsorted(arrived, arrived[-1] * np.arange(1, instalments) / instalments)]
+    cases = " ".join(f"WHEN {step} <= {cut} THEN {number}" for number, cut in enumerate(cuts))
+    return rows.withColumn(_INSTALMENT, F.expr(f"CASE {cases} ELSE {len(cuts)} END"))

@@ -6,16 +6,21 @@ file system that renames folders atomically. Nothing that an earlier run wrote i
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from itertools import batched, chain, pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from nearcast import files
+from nearcast.functions.times import DAY, second_of_day
+from nearcast.operators.ordered import serial_numbers
 from nearcast.scratch import cached
 from nearcast.sources.base import Batch, Table
 
 _BATCH_PREFIX = "batch="
+_SLOTS_PER_DAY = 60
+_MOST_RANGES = 32
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -145,6 +150,15 @@ class UpsertTable:
         current, pending = self._versions.read(spark), self._pending(spark)
         return self._merge(current.unionByName(self._changes.read_batches(spark, pending))) if pending else current
 
+    def unmerged_before(self, spark: SparkSession, batch: Batch) -> DataFrame | None:
+        """The rows and changes that `batch` found, if any, for a reader who merges only a few keys."""
+        for version in reversed(self._versions.batches(spark)):
+            if version.number < batch.number:
+                rows = self._versions.read_batches(spark, [version])
+                since = [each for each in self._changes.batches(spark) if version.number < each.number < batch.number]
+                return rows.unionByName(self._changes.read_batches(spark, since)) if since else rows
+        return None
+
     def write(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         newest = self._versions.batches(spark)[-1:]
@@ -181,32 +195,54 @@ class NumberedTable:
     def write(self, rows: DataFrame, batch: Batch) -> None:
         spark = rows.sparkSession
         greatest = self.read(spark).agg(F.max("id")).first()[0] if self.exists(spark) else None
-        # Every task numbers its rows in a range of its own, which needs no shuffle and leaves gaps.
-        new_id = F.monotonically_increasing_id() + (greatest or 0) + 1
-        self._table.write(rows.select(new_id.alias("id"), "*"), batch)
+        with serial_numbers(rows, first=(greatest or 0) + 1) as new_id:
+            self._table.write(rows.select(new_id.alias("id"), "*"), batch)
 
 
 class DailyTable:
     """A table partitioned by the date column `day`, which takes each key of a day only once.
 
     Rows whose key is there are passed over, so a replayed or half-written batch needs no other care.
+    If the key settles a `time` of that day, files are sorted by it, and a batch reads only the
+    stretches of time that it touches.
     """
 
-    def __init__(self, path: str, schema: StructType | str, day: str, keys: Sequence[str]):
+    def __init__(self, path: str, schema: StructType | str, day: str, keys: Sequence[str], time: str | None = None):
         self.path = path
         self._schema = schema
         self._day = day
         self._keys = list(keys)
+        self._time = time
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.read.schema(self._schema).parquet(self.path)
 
-    def insert_missing(self, rows: DataFrame) -> None:
-        """Add those of `rows`, unique among themselves, that the table lacks. Only their days are read."""
+    def insert_missing(self, rows: DataFrame) -> list[int]:
+        """Add those of `rows`, unique among themselves, that the table lacks. Returns the rows' days since 1970."""
         spark = rows.sparkSession
         files.make_folder(spark, self.path)
         with cached(rows):
             day_number = F.unix_date(self._day)
-            days = rows.agg(F.collect_set(day_number)).first()[0]
-            missing = rows.join(self.read(spark).where(day_number.isin(days)), self._keys, "left_anti")
-            missing.hint("rebalance", self._day).write.mode("append").partitionBy(self._day).parquet(self.path)
+            slot = second_of_day(self._time) * _SLOTS_PER_DAY / DAY if self._time else F.lit(0)
+            slots = dict(rows.groupBy(day_number).agg(F.bit_or(F.pow(2, F.floor(slot)).cast("long"))).collect())
+            stored, order = self.read(spark).where(day_number.isin(list(slots))), [self._day]
+            if self._time:
+                stored, order = stored.where(_is_in_slots(self._time, slots)), [self._day, self._time]
+            missing = rows.join(stored, self._keys, "left_anti").hint("rebalance", self._day)
+            missing.sortWithinPartitions(*order).write.mode("append").partitionBy(self._day).parquet(self.path)
+        return list(slots)
+
+
+def _is_in_slots(time: str, slots: Mapping[int, int]) -> Column:
+    """A few ranges that cover the slots, given as bits per day. Parquet's statistics can act on these."""
+    used = sorted(
+        day * _SLOTS_PER_DAY + slot for day, bits in slots.items() for slot in range(_SLOTS_PER_DAY) if bits >> slot & 1
+    )
+    widest_gaps = sorted(pairwise(used), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    borders = sorted([*used[:1], *chain.from_iterable(widest_gaps), *used[-1:]])
+    seconds = DAY // _SLOTS_PER_DAY
+    ranges = [
+        f"{time} >= timestamp_seconds({first * seconds}) AND {time} < timestamp_seconds({(last + 1) * seconds})"
+        for first, last in batched(borders, 2)
+    ]
+    return F.expr(" OR ".join(["false", *ranges]))

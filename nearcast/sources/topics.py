@@ -9,6 +9,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from nearcast.operators.ordered import serial_numbers
 from nearcast.schemas import SEQUENCE, TOPIC_RECORD
 from nearcast.sources.base import Batch
 from nearcast.sources.tables import ParquetTable
@@ -93,7 +94,9 @@ class FolderTopic(ParquetTable):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         """Publish without a shuffle: a record's offset is its sequence number, counted from the topic's end."""
         if SEQUENCE not in rows.columns:
-            rows = rows.withColumn(SEQUENCE, F.monotonically_increasing_id())
+            with serial_numbers(rows) as number:
+                self.write(rows.withColumn(SEQUENCE, number), batch)
+            return
         key = F.col("msg_key").cast("binary")
         placement = F.when(key.isNull(), F.xxhash64(SEQUENCE)).otherwise(F.xxhash64(key))
         records = rows.select(

@@ -1,18 +1,33 @@
-"""The proximity advertising job: live positions in, one advertisement per client and campaign out."""
+"""The proximity advertising jobs: live positions in, one advertisement per client and campaign out."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from nearcast.functions.times import clock
-from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, PING_KEY, decode_pings
-from nearcast.plans.proximity import CLIENT_PREFIX_LENGTH, ZONE_RADIUS_M, advertisements
+from nearcast.functions.times import clock, seconds_between
+from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, TIMELY_SPREAD_SECONDS, decode_pings, is_timely
+from nearcast.plans.proximity import (
+    AD_KEY,
+    CLIENT_PREFIX_LENGTH,
+    ZONE_RADIUS_M,
+    advertisements,
+    closest_matches,
+    earliest_matches,
+    match_spans,
+    returns_after,
+)
 from nearcast.schemas import ARRIVAL_ORDER
+from nearcast.scratch import materialized
 from nearcast.sources.base import Batch, Sink, Source, StreamSource
-from nearcast.sources.tables import empty_frame
+from nearcast.sources.console import Console
+from nearcast.sources.tables import VersionedTable, empty_frame
+from nearcast.sources.tee import Tee
 from nearcast.streaming.handover import HandOver
 from nearcast.streaming.job import Stage, StreamJob
-from nearcast.streaming.state import EVENT_TIME, first_seen, with_event_time
-
-_AD_KEY = ["client_id", "adv_campaign_id"]
+from nearcast.streaming.memory import RecentPings
+from nearcast.streaming.presence import settled_fixes
+from nearcast.streaming.state import first_seen
 
 
 def advertise(
@@ -30,33 +45,93 @@ def advertise(
     """Advertise each campaign once to each client who comes within `metres` of it.
 
     Two queries hand over through a table beside the checkpoint. The first keeps one ping per client
-    and second, joins each batch with the campaign table as it is then, and reduces it to one row per
-    client and campaign. The second remembers which pairs were served; thanks to the first, a client
-    who floods the topic reaches it with one row per batch.
+    and second, joins each batch with the campaign table as it is then, and reduces it to one narrow
+    row per client and campaign. The second remembers which pairs were served, and adds the campaign's
+    text to the new ones.
 
-    By default a pair is remembered for ever. With a `horizon` in seconds it is forgotten, and may be
-    served again, once that much ping time has passed, which bounds the state.
+    By default a pair is remembered for ever. A `horizon` in seconds bounds that: see `advertise_on_return`.
     """
-    positions = decode_pings(pings.stream(spark)).select(*FIX_COLUMNS, *ARRIVAL_ORDER)
-    timed = with_event_time(positions, "ping_time", lateness)
-    distinct = first_seen(timed, [EVENT_TIME, *PING_KEY], ARRIVAL_ORDER).select(*FIX_COLUMNS)
-
-    def match(rows: DataFrame) -> DataFrame:
-        return advertisements(rows, campaigns.read(spark), metres, prefix_length)
-
-    def hand_over(rows: DataFrame, batch: Batch) -> None:
-        matches.write(match(rows), batch)
-
-    matches = HandOver(spark, f"{checkpoint}/matches", match(empty_frame(spark, distinct.schema)).schema)
-    if horizon is None:
-        served = matches.stream(spark).dropDuplicates(_AD_KEY)
-    else:
-        dated = with_event_time(matches.stream(spark), "ping_time", max(horizon, lateness))
-        served = dated.dropDuplicatesWithinWatermark(_AD_KEY)
-    ads = served.drop("ping_time", EVENT_TIME).withColumn("created_at", clock(now))
-
-    return StreamJob(
-        checkpoint,
-        Stage("match", distinct, hand_over, stateful=True, output_mode="update"),
-        Stage("serve", ads, matches.deliver_to(sink), stateful=True),
-    )
+    if horizon is not None:
+        return advertise_on_return(spark, pings, campaigns, sink, checkpoint, horizon, metres, prefix_length, now)
+
+    def match(positions: DataFrame) -> DataFrame:
+        return closest_matches(positions, campaigns.read(spark), metres, prefix_length)
+
+    def serve(pairs: DataFrame, batch: Batch) -> None:
+        sink.write(advertisements(pairs, campaigns.read(spark)), batch)
+
+    matching, matches = _matching(decode_pings(pings.stream(spark)), match, checkpoint, lateness)
+    new_pairs = matches.stream(spark).dropDuplicates(AD_KEY).withColumn("created_at", clock(now))
+    return StreamJob(checkpoint, matching, Stage("serve", new_pairs, matches.deliver_to(serve), stateful=True))
+
+
+def advertise_on_return(
+    spark: SparkSession,
+    pings: StreamSource,
+    campaigns: Source,
+    sink: Sink,
+    checkpoint: str,
+    horizon: int,
+    metres: int = ZONE_RADIUS_M,
+    prefix_length: int | None = CLIENT_PREFIX_LENGTH,
+    now: int | None = None,
+) -> StreamJob:
+    """Advertise at a client's first fix in a campaign's zone, and again after `horizon` seconds without one.
+
+    Each advertisement has that fix's time as `matched_at`. Fixes are those of `settled_fixes`, so the
+    result does not depend on batch boundaries, at the price of waiting twenty minutes for stragglers.
+    Only the pairs that matched within the horizon are remembered.
+    """
+    seen = VersionedTable(f"{checkpoint}/seen", "client_id string, adv_campaign_id bigint, last_at timestamp")
+
+    def serve(fixes: DataFrame, batch: Batch) -> None:
+        current = campaigns.read(spark)
+        with materialized(match_spans(fixes, current, horizon, metres, prefix_length)) as new_spans:
+            spans = new_spans.unionByName(seen.read_before(spark, batch), allowMissingColumns=True)
+            ads = advertisements(returns_after(spans, horizon), current)
+            sink.write(ads.withColumn("created_at", clock(now)), batch)
+            fresh = spans.where(seconds_between("last_at", fixes.agg(F.max("ping_time")).scalar()) < horizon)
+            seen.write(fresh.groupBy(*AD_KEY).agg(F.max("last_at").alias("last_at")), batch)
+
+    return StreamJob(checkpoint, settled_fixes(spark, pings, serve))
+
+
+def log_advertisements(
+    spark: SparkSession,
+    pings: StreamSource,
+    campaigns: Source,
+    log: Sink,
+    checkpoint: str,
+    metres: int = ZONE_RADIUS_M,
+    prefix_length: int | None = CLIENT_PREFIX_LENGTH,
+) -> StreamJob:
+    """Append each client's first match with each campaign to `log`, and show it on the console.
+
+    Only timely pings count, and the first to arrive decides; its arrival is `served_at`. So batch
+    boundaries, restarts and the wall clock change nothing.
+    """
+
+    def match(fixes: DataFrame) -> DataFrame:
+        return earliest_matches(fixes, campaigns.read(spark), metres, prefix_length)
+
+    timely = decode_pings(pings.stream(spark)).where(is_timely())
+    matching, matches = _matching(timely, match, checkpoint, TIMELY_SPREAD_SECONDS)
+    served = first_seen(matches.stream(spark), AD_KEY, ARRIVAL_ORDER)
+    entries = served.select(*AD_KEY, "distance", F.col("msg_timestamp").alias("served_at"))
+    deliver = matches.deliver_to(Tee(log, Console()).write)
+    return StreamJob(checkpoint, matching, Stage("serve", entries, deliver, stateful=True, output_mode="update"))
+
+
+def _matching(
+    pings: DataFrame, match: Callable[[DataFrame], DataFrame], checkpoint: str, lateness: int
+) -> tuple[Stage, HandOver]:
+    """The stage that applies `match` to each batch's new pings, and the table to which it hands the result."""
+    spark, positions = pings.sparkSession, pings.select(*FIX_COLUMNS, *ARRIVAL_ORDER)
+    recent = RecentPings(checkpoint, lateness)
+    matches = HandOver(spark, f"{checkpoint}/matches", match(empty_frame(spark, positions.schema)).schema)
+
+    def hand_over(arrivals: DataFrame, batch: Batch) -> None:
+        with recent.first_arrivals(arrivals, batch) as new_pings:
+            matches.write(match(new_pings), batch)
+
+    return Stage("match", positions, hand_over), matches

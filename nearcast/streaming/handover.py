@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from nearcast import files
-from nearcast.sources.base import Batch, Sink
+from nearcast.sources.base import Batch
 from nearcast.sources.tables import ParquetTable
 
 
@@ -20,8 +20,8 @@ class HandOver(ParquetTable):
         self._fresh: deque[files.OwnFolder] = deque()
         self._read_by: deque[tuple[int, files.OwnFolder]] = deque()
 
-    def deliver_to(self, sink: Sink) -> Callable[[DataFrame, Batch], None]:
-        """What the reading query does with each batch: write it to `sink`, after tidying up."""
+    def deliver_to(self, handle: Callable[[DataFrame, Batch], None]) -> Callable[[DataFrame, Batch], None]:
+        """What the reading query does with each batch: `handle` it, after tidying up."""
 
         def deliver(rows: DataFrame, batch: Batch) -> None:
             # What is there now is read by the next batch at the latest, which is committed before any later one starts.
@@ -29,7 +29,7 @@ class HandOver(ParquetTable):
                 self._read_by.append((batch.number + 1, self._fresh.popleft()))
             while self._read_by and self._read_by[0][0] < batch.number:
                 self._read_by.popleft()[1].remove()
-            sink.write(rows, batch)
+            handle(rows, batch)
 
         return deliver
 

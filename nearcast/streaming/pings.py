@@ -6,21 +6,24 @@ from pyspark.sql import functions as F
 from nearcast.functions.geo import CLIENT
 from nearcast.functions.times import utc_date
 from nearcast.plans.pings import (
+    FIX_COLUMNS,
     LATENESS_SECONDS,
     PING_KEY,
     accepted,
     decode_pings,
     identified,
     rejected,
+    repair_pings,
     screen_pings,
     to_fixes,
+    to_ping_records,
 )
-from nearcast.schemas import ARRIVAL_ORDER
+from nearcast.schemas import ARRIVAL_ORDER, RECORD_ID
 from nearcast.scratch import cached
 from nearcast.sources.base import Batch, Sink, StreamSource
 from nearcast.sources.tables import DailyTable
 from nearcast.streaming.job import Stage, StreamJob
-from nearcast.streaming.state import EVENT_TIME, first_seen, with_event_time
+from nearcast.streaming.memory import RecentPings
 
 
 def decode(
@@ -37,17 +40,39 @@ def deduplicate(
     spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint: str, lateness: int = LATENESS_SECONDS
 ) -> StreamJob:
     """Append each client and second once. A pair is forgotten, and no longer accepted, `lateness` seconds on."""
-    pairs = identified(decode_pings(pings.stream(spark))).select("client_id", "ping_time")
-    timed = with_event_time(pairs, "ping_time", lateness)
-    rows = first_seen(timed, timed.columns).drop(EVENT_TIME)
-    return StreamJob(checkpoint, Stage("deduplicate", rows, sink.write, stateful=True, output_mode="update"))
+    recent = RecentPings(checkpoint, lateness)
+
+    def store(arrivals: DataFrame, batch: Batch) -> None:
+        with recent.first_arrivals(arrivals, batch) as new_pings:
+            sink.write(new_pings.select("client_id", "ping_time"), batch)
+
+    pairs = identified(decode_pings(pings.stream(spark))).select(*PING_KEY, *ARRIVAL_ORDER)
+    return StreamJob(checkpoint, Stage("deduplicate", pairs, store))
+
+
+def recover(
+    spark: SparkSession, pings: StreamSource, topic: Sink, quarantine: Sink, checkpoint: str, report: Sink | None = None
+) -> StreamJob:
+    """Publish the unusable pings that can be repaired to `topic`, and set the others aside with their raw value.
+
+    `report` gets a row for each of either kind. The checkpoint makes a second run pass over what the first has seen.
+    """
+
+    def sort_out(repaired: DataFrame, batch: Batch) -> None:
+        with cached(repaired):
+            topic.write(to_ping_records(repaired.where("recovered")), batch)
+            quarantine.write(repaired.where("NOT recovered").select(*RECORD_ID, "raw_value"), batch)
+            if report:
+                report.write(repaired.select(*RECORD_ID, *FIX_COLUMNS, "recovered"), batch)
+
+    return StreamJob(checkpoint, Stage("recover", repair_pings(decode_pings(pings.stream(spark))), sort_out))
 
 
 def archive(spark: SparkSession, pings: StreamSource, path: str, quarantine: Sink, checkpoint: str) -> StreamJob:
     """Keep every fix exactly once in a table at `path`, partitioned by day, and set unusable records aside.
 
     No watermark could wait for pings that come days late. The archive itself is the memory: a batch
-    is checked against the days that it touches.
+    is checked against the stretches of time that it touches.
     """
 
     def store(screened: DataFrame, batch: Batch) -> None:
@@ -64,4 +89,4 @@ def archive_table(path: str) -> DailyTable:
         "client_id string, ping_time timestamp, lat double, lon double, "
         "msg_timestamp timestamp, msg_partition int, msg_offset bigint, ping_date date"
     )
-    return DailyTable(path, schema, "ping_date", PING_KEY)
+    return DailyTable(path, schema, "ping_date", PING_KEY, "ping_time")

@@ -14,16 +14,25 @@ from pyspark.sql import functions as F
 from nearcast.functions.geo import CLIENT, SITE
 from nearcast.functions.times import seconds_between
 from nearcast.plans.footfall import window_traffic
-from nearcast.plans.movement import border_crossings, cooled_alerts, opening_transitions, track_ends, zones_after
-from nearcast.plans.pings import FIX_COLUMNS, LATENESS_SECONDS, PING_KEY, decode_pings, delay_seconds, is_usable
+from nearcast.plans.movement import (
+    PRESENCE_KEY,
+    border_crossings,
+    cooled_alerts,
+    first_fixes,
+    net_changes,
+    opening_transitions,
+)
+from nearcast.plans.pings import FIX_COLUMNS, PING_KEY, TIMELY_SPREAD_SECONDS, decode_pings, is_timely
 from nearcast.plans.proximity import ZONE_RADIUS_M
 from nearcast.schemas import ARRIVAL_ORDER
 from nearcast.scratch import cached, materialized
 from nearcast.sources.base import Batch, Sink, Source, StreamSource
-from nearcast.sources.tables import VersionedTable
+from nearcast.sources.tables import UpsertTable, VersionedTable, empty_frame
 from nearcast.streaming.job import Stage, StreamJob
 from nearcast.streaming.state import EVENT_TIME, read_state, with_event_time
 
+_ZONE_CHANGE = "client_id string, adv_campaign_id bigint, change bigint"
+
 
 def count_traffic(
     spark: SparkSession,
@@ -39,7 +48,7 @@ def count_traffic(
     def count(fixes: DataFrame, batch: Batch) -> None:
         sink.write(window_traffic(fixes, campaigns.read(spark), window, metres), batch)
 
-    return StreamJob(checkpoint, _settled_fixes(spark, pings, count, F.window(EVENT_TIME, f"{window} seconds")))
+    return StreamJob(checkpoint, settled_fixes(spark, pings, count, F.window(EVENT_TIME, f"{window} seconds")))
 
 
 def alert_with_cooldown(
@@ -61,7 +70,7 @@ def alert_with_cooldown(
             age = seconds_between("alerted_at", fixes.agg(F.max("ping_time")).scalar())
             cooling.write(alerts.where(age < cooldown).drop("distance"), batch)
 
-    return StreamJob(checkpoint, _settled_fixes(spark, pings, alert))
+    return StreamJob(checkpoint, settled_fixes(spark, pings, alert))
 
 
 def watch_geofences(
@@ -75,18 +84,21 @@ def watch_geofences(
     """Append an 'enter' or 'exit' whenever a client crosses the border of a campaign's zone.
 
     The zones that each client is in are carried from batch to batch, so the two alternate even
-    when campaigns are added, moved or withdrawn while the job runs.
+    when campaigns are added, moved or withdrawn while the job runs. A batch writes only what it changes.
     """
-    zones = VersionedTable(f"{checkpoint}/zones", "client_id string, adv_campaign_id bigint")
+    zones = UpsertTable(f"{checkpoint}/zones", net_changes)
 
     def watch(fixes: DataFrame, batch: Batch) -> None:
-        inside = zones.read_before(spark, batch)
-        with materialized(campaigns.read(spark).select("id", *SITE)) as points, cached(track_ends(fixes)) as ends:
-            openings = opening_transitions(ends, points, inside, metres)
-            sink.write(openings.union(border_crossings(fixes, points, metres)), batch)
-            zones.write(zones_after(ends, points, inside, metres), batch)
+        inside = zones.unmerged_before(spark, batch) or empty_frame(spark, _ZONE_CHANGE)
+        with materialized(campaigns.read(spark).select("id", *SITE)) as points, cached(first_fixes(fixes)) as firsts:
+            found = opening_transitions(firsts, points, inside, metres).union(border_crossings(fixes, points, metres))
+            with materialized(found) as transitions:
+                sink.write(transitions, batch)
+                changes = transitions.selectExpr(*PRESENCE_KEY, "if(transition = 'enter', 1, -1) AS change")
+                # The closing batch has a writer of its own, but continues the same table.
+                zones.write(changes, Batch("zones", batch.number))
 
-    return StreamJob(checkpoint, _settled_fixes(spark, pings, watch))
+    return StreamJob(checkpoint, settled_fixes(spark, pings, watch))
 
 
 def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint: str, gap: int = 600) -> StreamJob:
@@ -116,12 +128,11 @@ def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint:
 
 
 def _timely_pings(spark: SparkSession, pings: StreamSource) -> DataFrame:
-    timely = decode_pings(pings.stream(spark)).where(is_usable() & (F.abs(delay_seconds()) <= LATENESS_SECONDS))
-    narrow = timely.select(*FIX_COLUMNS, *ARRIVAL_ORDER)
-    return with_event_time(narrow, "ping_time", 2 * LATENESS_SECONDS + 1)
+    timely = decode_pings(pings.stream(spark)).where(is_timely()).select(*FIX_COLUMNS, *ARRIVAL_ORDER)
+    return with_event_time(timely, "ping_time", TIMELY_SPREAD_SECONDS)
 
 
-def _settled_fixes(
+def settled_fixes(
     spark: SparkSession,
     pings: StreamSource,
     handle: Callable[[DataFrame, Batch], None],

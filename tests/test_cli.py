@@ -20,11 +20,11 @@ checkpoint = "${HOME_OF_JOB}/checkpoint"
 now = 100
 messages = { kind = "folder_topic", path = "${HOME_OF_JOB}/messages" }
 subscribers = { kind = "parquet", path = "${HOME_OF_JOB}/subscribers" }
-feedback = { kind = "numbered_parquet", path = "${HOME_OF_JOB}/feedback" }
+feedback = [{ kind = "numbered_parquet", path = "${HOME_OF_JOB}/feedback" }, { kind = "console" }]
 """
 
 
-def test_a_job_file_runs_and_resumes(spark, tmp_path, monkeypatch):
+def test_a_job_file_runs_and_resumes(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setenv("HOME_OF_JOB", str(tmp_path))
     (tmp_path / "job.toml").write_text(NOTIFY)
     Feed(tmp_path / "subscribers", schemas.SUBSCRIBER, ("ann", "diner"))
@@ -33,7 +33,8 @@ def test_a_job_file_runs_and_resumes(spark, tmp_path, monkeypatch):
         messages.send(90, offer(campaign, "diner", 0, 200))
         main(["run", str(tmp_path / "job.toml")])
     stored = rows_of(ParquetTable(str(tmp_path / "feedback")).read(spark), "id", "adv_campaign_id", "client_id")
-    assert [row[1:] for row in stored] == [("lunch", "ann"), ("supper", "ann")]
+    assert stored == [(1, "lunch", "ann"), (2, "supper", "ann")]
+    assert re.findall("lunch|supper", capsys.readouterr().out) == ["lunch", "supper"]
 
 
 @pytest.mark.parametrize(

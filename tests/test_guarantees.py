@@ -43,18 +43,10 @@ def test_stream_deduplication_loses_only_late_pings(spark, data_dir):
     assert_once_unless_late(found, exact(data_dir, f"WITH {identified} {pairs}"))
 
 
-def test_expiring_advertisements_reach_every_client_who_was_in_time(spark, data_dir):
-    matches = exact(
-        data_dir,
-        f"""WITH {ARRIVALS}, {sql.PLACED},
-        kept AS (
-            FROM arrivals QUALIFY row_number() OVER (PARTITION BY client_id, ping_time ORDER BY {sql.ARRIVAL}) = 1),
-        {sql.near("kept")}
-        SELECT client_id, adv_campaign_id, bool_and(late OR ping_time IS NULL) FROM near GROUP BY ALL""",
-    )
-    served = rows_of(proximity.proximity_ads_expiring_stream(spark, data_dir), "client_id", "adv_campaign_id")
-    assert_once_unless_late(set(served), matches)
-    assert max(Counter(served).values()) <= 2
+@pytest.mark.parametrize("instalments", [1, 7])
+def test_expiring_advertisements_do_not_depend_on_the_batches(spark, sample_dir, instalments):
+    served = proximity.proximity_ads_expiring_stream(spark, sample_dir, instalments=instalments)
+    assert rows_of(served) == exact(sample_dir, proximity.PROXIMITY_ADS_EXPIRING_STREAM_SQL)
 
 
 def test_weekly_reach_is_close_to_the_exact_count(spark, data_dir):

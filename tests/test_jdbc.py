@@ -55,6 +55,16 @@ def test_a_table_is_read_over_several_connections(spark, database):
     assert len(set(rows_of(table.read(spark), "spark_partition_id()"))) == 4
 
 
+def test_a_table_of_text_is_read_in_parts_with_each_row_once(spark, database):
+    rows = [(None, "diner"), ("", None), ("a", "diner"), ("ab", "cafe"), ("ab", "cafe"), ("abc", "diner")]
+    values = ", ".join(str(row).replace("None", "NULL") for row in rows)
+    database.run("CREATE TABLE fans (client_id varchar(9), restaurant_id varchar(9))", f"INSERT INTO fans VALUES {values}")
+    overlapping = ["MOD(LENGTH(client_id), 3) = 0", "MOD(LENGTH(client_id), 3) <= 1"]
+    driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    fans = JdbcTable(database.url, "fans", driver, predicates=overlapping).read(spark)
+    assert rows_of(fans, "*", "spark_partition_id()") == [(*row, part) for row, part in zip(rows, [2, 0, 1, 2, 2, 0])]
+
+
 def test_a_missing_table_is_not_created(spark, database):
     with pytest.raises(Exception, match="(?i)absent"):
         JdbcTable(database.url, "absent").write(spark.range(1), Batch.fresh())

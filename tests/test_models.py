@@ -2,7 +2,6 @@
 
 import hashlib
 import math
-import os
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from statistics import fmean
@@ -26,8 +25,8 @@ LAST_WEEK = EXPORTED_AT - 7 * DAY
 
 
 @pytest.fixture(params=["sf0.01", "sf0.1"])
-def data_dir(request):
-    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
+def data_dir(request, samples):
+    return f"{samples}/{request.param}"
 
 
 def test_response_chances_beat_the_overall_rate(spark, data_dir):

@@ -59,15 +59,22 @@ def test_upserts_count_each_batch_once_whether_pending_or_merged(spark, tmp_path
         open_table().write(change, Batch("stranger", 9))
 
 
-def test_new_ids_are_unique_and_above_the_old_ones(spark, tmp_path):
+def test_new_ids_go_on_from_the_old_ones_without_gaps(spark, tmp_path):
     table = NumberedTable(ParquetTable(str(tmp_path)))
     for run in range(2):
         table.write(spark.range(20).select(F.lit(run).alias("run")), Batch.fresh())
     ids, runs = zip(*rows_of(table.read(spark)))
-    assert len(set(ids)) == 40
+    assert ids == tuple(range(1, 41))
     assert runs == (0,) * 20 + (1,) * 20
 
 
+def test_offsets_grow_by_the_records_published(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path))
+    for size in (30, 0, 3):
+        topic.write(spark.range(size).selectExpr("'key' AS msg_key", "string(id) AS msg_value"), Batch.fresh())
+    assert rows_of(topic.read(spark), "msg_offset") == [(offset,) for offset in range(33)]
+
+
 def test_a_daily_table_keeps_the_row_it_took_first(spark, tmp_path):
     layout = "key int, note string, day date"
     table = DailyTable(str(tmp_path), layout, "day", ["key"])
@@ -106,15 +113,16 @@ def test_a_snapshot_never_replaces_an_earlier_one(spark, awkward_dir, tmp_path):
     assert rows_of(FolderTopic(path).read(spark)) == rows_of(topic.read(spark))
 
 
-def test_a_large_archive_is_replayed_in_more_instalments_in_order(spark):
-    archive = spark.range(1200).selectExpr("id", "id * 7 % 600 AS arrival")
-    replay = Replay(archive, 2, "arrival", rows_per_core=max(100 // spark.sparkContext.defaultParallelism, 1))
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_an_archive_is_replayed_in_order_and_cut_alike_however_it_is_partitioned(spark, partitions):
+    archive = spark.range(0, 1200, 1, partitions).selectExpr("id", "id * 7 % 600 AS arrival")
+    replay = Replay(archive, 4, "arrival")
     sizes = []
     while replay.advance():
         arrivals = [arrival for (arrival,) in rows_of(replay.read(spark), "arrival")]
         assert arrivals == [i // 2 for i in range(len(arrivals))]
         sizes.append(len(arrivals))
-    assert len(sizes) > 2
+    assert sizes == [300, 600, 900, 1200]
     assert rows_of(replay.read(spark)) == rows_of(archive)
 
 
@@ -183,3 +191,14 @@ def test_scratch_tables_lie_in_the_shared_folder_for_the_length_of_their_block(s
         file = Path(table.inputFiles()[0].removeprefix("file://"))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_only_the_steps_towards_a_result_are_removed_with_it_done(spark):
+    given, steps = scratch.materialize(spark.range(3)), []
+
+    def compute():
+        steps.append(scratch.materialize(given.selectExpr("id + 1 AS id")))
+        return steps[0]
+
+    assert rows_of(scratch.materialize_result(compute).union(given), "sum(id)") == [(9,)]
+    assert not Path(steps[0].inputFiles()[0].removeprefix("file://")).exists()

@@ -1,5 +1,6 @@
 """What the streaming jobs do across batches, restarts, failures and late input."""
 
+import json
 import time
 
 import pytest
@@ -11,14 +12,18 @@ from nearcast.operators.radius_join import within_radius
 from nearcast.plans.notifications import from_payloads
 from nearcast.plans.pings import decode_pings
 from nearcast.queries.export import EXPORTED_AT as NOW
+from nearcast.queries.notifications import live_notifications_stream
 from nearcast.sources.console import Console
 from nearcast.sources.tables import ParquetTable
 from nearcast.sources.topics import FolderTopic
 from nearcast.streaming import pings, presence, upserts
-from nearcast.streaming.advertising import advertise
+from nearcast.streaming.advertising import advertise, log_advertisements
 from nearcast.streaming.drills import Outage
 from nearcast.streaming.job import Stage, StreamJob
-from nearcast.streaming.notifications import match_replies, notify, release_when_due, waiting_room
+from nearcast.streaming.memory import RecentPings
+from nearcast.streaming.notifications import notify, release_when_due, waiting_room
+from nearcast.streaming.replies import match_replies, reply_history
+from tests import awkward
 from tests.helpers import Feed, TopicFeed, offer, ping, placed, rows_of
 
 HERE, THERE, NOWHERE = (48.1, 11.5), (52.5, 13.4), (0.0, 0.0)
@@ -65,6 +70,15 @@ def state_rows(query):
     return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
+def remembered_after(job, spark):
+    job.drain()
+    return RecentPings(job.checkpoint).keys.read(spark).count()
+
+
+def sending(number, moment):
+    return number, *offer("lunch", "diner", 0, 1).values(), "ann", moment, None
+
+
 def since_now(column):
     return f"unix_seconds({column}) - {NOW}"
 
@@ -85,10 +99,10 @@ def test_a_failed_run_stops_and_the_next_one_resumes(spark, topic, sink, checkpo
 def test_deduplication_forgets_old_pairs_and_does_not_take_them_again(spark, topic, sink, checkpoint):
     job = pings.deduplicate(spark, topic, sink, checkpoint)
     topic.send(NOW, *[ping("ann", NOW + step / 2, HERE) for step in range(6)])
-    assert state_rows(job.drain()[0]) == 3
-    topic.send(NOW + 1, ping("ann", NOW, HERE), ping("ann", NOW - 500, HERE), ping("ann", NOW + HOUR, HERE))
-    assert state_rows(job.drain()[0]) == 1
-    topic.send(NOW + 2, ping("ann", NOW, HERE), ping("ann", NOW + 5, HERE))
+    assert remembered_after(job, spark) == 3
+    topic.send(NOW + HOUR, ping("ann", NOW, HERE), ping("ann", NOW - 500, HERE), ping("ann", NOW + HOUR, HERE))
+    assert remembered_after(job, spark) == 1
+    topic.send(NOW + HOUR + 1, ping("ann", NOW, HERE), ping("ann", NOW + 5, HERE))
     job.drain()
     assert rows_of(sink.read(spark), since_now("ping_time")) == [(-500,), (0,), (1,), (2,), (HOUR,)]
 
@@ -100,6 +114,52 @@ def test_a_clock_far_in_the_future_makes_nobody_late(spark, topic, sink, checkpo
     assert rows_of(sink.read(spark), "client_id") == [("ann",), ("bob",), ("faulty",)]
 
 
+def test_a_retry_is_known_again_when_its_time_has_come_within_a_day(spark, topic, sink, checkpoint):
+    ahead = int(time.time()) + DAY + 3
+    for arrival in (ahead - DAY - 3, ahead - DAY + 3, ahead, ahead + HOUR, ahead + DAY):
+        topic.send(arrival, ping("early", ahead, HERE), ping("punctual", arrival, HERE))
+        pings.deduplicate(spark, topic, sink, checkpoint).drain()
+    assert rows_of(sink.read(spark), "client_id") == [("early",)] + [("punctual",)] * 5
+
+
+def test_a_clock_three_hours_ahead_stops_no_advertising(spark, topic, campaigns, sink, checkpoint):
+    for client, moment in [("fast", NOW + 3 * HOUR), ("ann", NOW), ("bob", NOW)]:
+        topic.send(NOW, ping(client, moment, HERE))
+        advertise(spark, topic, campaigns, sink, checkpoint).drain()
+    assert rows_of(sink.read(spark), "client_id") == [("ann",), ("bob",), ("fast",)]
+
+
+def test_deduplication_loses_nothing_when_a_batch_is_replayed(spark, topic, sink, checkpoint):
+    for client in ("ann", "bob"):
+        topic.send(NOW, ping("ann", NOW, HERE), ping(client, NOW + 1, HERE))
+        outage = Outage(sink)
+        outage.drain_through(pings.deduplicate(spark, topic, outage, checkpoint))
+    assert rows_of(sink.read(spark), "client_id", since_now("ping_time")) == [("ann", 0), ("ann", 1), ("bob", 1)]
+
+
+def test_the_log_gets_every_advertisement_and_the_console_twenty(spark, topic, campaigns, sink, checkpoint, capsys):
+    topic.send(NOW, ping("away", NOW, THERE), *[ping(f"no-{i:02d}", NOW, HERE) for i in range(30)])
+    log_advertisements(spark, topic, campaigns, sink, checkpoint).drain()
+    assert capsys.readouterr().out.count("|no-") == 20
+    topic.send(NOW + 600, ping("away", NOW, HERE), ping("no-00", NOW + 1, HERE), ping("new", NOW, HERE))
+    log_advertisements(spark, topic, campaigns, sink, checkpoint).drain()
+    logged = rows_of(sink.read(spark), "client_id", since_now("served_at"))
+    assert logged == [("new", 600), *[(f"no-{i:02d}", 0) for i in range(30)]]
+
+
+def test_repaired_pings_are_published_well_formed_and_only_once(spark, topic, sink, checkpoint):
+    # The faulty messages are made up for the test.
+    repairable = {"client_id": "ann", "timestamp": f"{NOW}500", "Lat": 48.1, "lng": "11.5"}
+    hopeless = [repairable | {"lat": None}, repairable | {"lng": "1e1"}, repairable | {"lng": "11.5\n"}, "plain"]
+    topic.send(NOW, ping("bob", NOW, HERE), repairable, *hopeless)
+    repaired = FolderTopic(f"{checkpoint}-repaired")
+    for _ in range(2):
+        pings.recover(spark, topic, repaired, sink, checkpoint).drain()
+    ((key, value),) = rows_of(repaired.read(spark), "msg_key", "msg_value")
+    assert (key, json.loads(value)) == (b"ann", ping("ann", NOW + 0.5, HERE))
+    assert [json.loads(raw) for _, raw in rows_of(sink.read(spark), "msg_offset", "raw_value")] == hopeless
+
+
 def test_a_client_is_advertised_each_campaign_once(spark, either_store, topic, campaigns, sink, checkpoint):
     backlog = [ping("client-1", NOW, HERE), ping("client-2", NOW, HERE), ping("early", -5, HERE)]
     topic.send(NOW, *backlog, ping("second", NOW, NOWHERE), ping("second", NOW + 0.5, HERE))
@@ -128,7 +188,20 @@ def test_with_a_horizon_a_client_is_advertised_again_later(spark, topic, campaig
     for client, moment in [("client-1", 0), ("client-1", 900), ("client-2", DAY), ("client-1", DAY)]:
         topic.send(NOW + moment, ping(client, NOW + moment, HERE))
         job.drain()
-    assert rows_of(sink.read(spark), "client_id") == [("client-1",), ("client-1",), ("client-2",)]
+    job.finish()
+    served = rows_of(sink.read(spark), "client_id", since_now("matched_at"))
+    assert served == [("client-1", 0), ("client-1", DAY), ("client-2", DAY)]
+
+
+def test_four_visits_three_days_apart_in_one_batch_give_four_advertisements(spark, topic, campaigns, sink, checkpoint):
+    visits = [day * DAY for day in (0, 3, 6, 9)]
+    for moment in sorted([*visits, 60, 10 * DAY - 1, 11 * DAY - 2, 12 * DAY - 2]):
+        topic.send(NOW + moment, ping("ann", NOW + moment, HERE))
+    job = advertise(spark, topic, campaigns, sink, checkpoint, horizon=DAY)
+    job.drain()
+    assert rows_of(sink.read(spark), since_now("matched_at")) == [(moment,) for moment in visits]
+    job.finish()
+    assert rows_of(sink.read(spark), since_now("matched_at"))[4:] == [(12 * DAY - 2,)]
 
 
 def test_an_endless_job_tidies_up_between_its_queries_and_loses_nothing(spark, topic, campaigns, sink, checkpoint):
@@ -144,10 +217,10 @@ def test_an_endless_job_tidies_up_between_its_queries_and_loses_nothing(spark, t
     assert rows_of(sink.read(spark), "client_id") == [(client,) for client in "abcdef"]
 
 
-def test_a_sink_that_reads_only_a_few_rows_leaves_the_state_whole(spark, topic, checkpoint, capsys):
-    job = pings.deduplicate(spark, topic, Console(rows_shown=1), checkpoint)
+def test_a_sink_that_reads_only_a_few_rows_leaves_the_state_whole(spark, topic, campaigns, checkpoint, capsys):
+    job = advertise(spark, topic, campaigns, Console(rows_shown=1), checkpoint, prefix_length=None)
     topic.send(NOW, *[ping(f"client-{i}", NOW, HERE) for i in range(20)])
-    assert state_rows(job.drain()[0]) == 20
+    assert state_rows(job.drain()[1]) == remembered_after(job, spark) == 20
     assert capsys.readouterr().out.count("client-") == 1
 
 
@@ -178,6 +251,17 @@ def test_a_running_service_reads_the_clock_and_the_subscribers_anew(spark, topic
     assert notified == [("lunch", "ann"), ("supper", "ann"), ("supper", "bob")]
 
 
+def test_the_live_query_notifies_of_what_is_active_by_the_wall_clock(spark, tmp_path):
+    now = int(time.time())
+    periods = {"over": (0, now), "lunch": (0, now + DAY), "early": (now + DAY, now + 2 * DAY), "supper": (now - 1, 2**40)}
+    messages = [json.dumps(offer(name, "diner", *period)).encode() for name, period in periods.items()]
+    records = [(None, message, "made.up", 0, i, i * 10**6, 1) for i, message in enumerate(messages)]
+    tables = {"campaign_topic": records, "subscribers_restaurants": [("ann", "diner"), ("bob", "cafe")]}
+    stored = live_notifications_stream(spark, awkward.write_export(tmp_path, tables))
+    stamped = f"trigger_datetime_created BETWEEN {now} AND {time.time()}"
+    assert rows_of(stored, "adv_campaign_id", "client_id", stamped) == [("lunch", "ann", True), ("supper", "ann", True)]
+
+
 def test_when_one_query_of_an_endless_job_fails_all_are_stopped(spark, topic, campaigns, sink, checkpoint):
     topic.send(NOW, ping("ann", NOW, HERE))
     with pytest.raises(StreamingQueryException, match="rehearsed outage"):
@@ -197,6 +281,13 @@ def test_an_early_message_waits_for_the_clock(spark, topic, sink, checkpoint):
     assert waiting_room(checkpoint).read(spark).isEmpty()
 
 
+def test_a_message_from_a_lagging_partition_is_released_at_once(spark, topic, sink, checkpoint):
+    for arrival, message in [(500, {}), (10, offer("lunch", "diner", 100, 900))]:
+        topic.send(arrival, message)
+        release_when_due(spark, topic, sink, ParquetTable(f"{checkpoint}-expired"), checkpoint).drain()
+    assert rows_of(sink.read(spark), "adv_campaign_id", "status", "due") == [("lunch", "deferred", 101)]
+
+
 def test_a_late_ping_or_a_runaway_clock_does_not_move_the_last_position(spark, topic, sink, checkpoint):
     for moment, position in [(NOW, HERE), (NOW - DAY, THERE)]:
         topic.send(NOW, ping("ann", moment, position), ping("ann", NOW + 601, NOWHERE))
@@ -244,9 +335,6 @@ def test_a_campaign_that_opens_around_a_client_is_entered_before_it_is_left(spar
 
 @pytest.mark.parametrize("lateness", [None, "1 hour"])
 def test_a_reply_may_come_before_its_notification_and_again_after_it(spark, sink, checkpoint, tmp_path, lateness):
-    def sending(number, moment):
-        return number, *offer("lunch", "diner", 0, 1).values(), "ann", moment, None
-
     reply = (7, "ann", "lunch", (NOW + DAY) * 10**6, "tasty")
     sent = Feed(tmp_path / "sent", schemas.FEEDBACK_TABLE, sending(1, NOW - 1))
     replies = Feed(tmp_path / "replies", schemas.FEEDBACK_REPLY, reply)
@@ -255,3 +343,17 @@ def test_a_reply_may_come_before_its_notification_and_again_after_it(spark, sink
     replies.add(reply)
     match_replies(spark, sent, replies, sink, checkpoint, lateness).drain()
     assert rows_of(sink.read(spark), "id", "reply_id", "delay_seconds") == [(2, 7, DAY)]
+    assert rows_of(reply_history(checkpoint).read(spark), "id", "feedback") == [(1, None), (2, None), (7, "tasty")]
+
+
+def test_lateness_bounds_the_notifications_and_the_replies_that_are_kept(spark, sink, checkpoint, tmp_path):
+    sent, replies = Feed(tmp_path / "sent", schemas.FEEDBACK_TABLE), Feed(tmp_path / "replies", schemas.FEEDBACK_REPLY)
+    outage, kept = Outage(sink), []
+    job = match_replies(spark, sent, replies, outage, checkpoint, "1 hour")
+    for number in range(4):
+        sent.add(sending(number, NOW + 10 * DAY * number))
+        replies.add(*[(i, "ann", "lunch", (NOW + 10 * DAY * i) * 10**6, "tasty") for i in (0, number)])
+        outage.drain_through(job)
+        kept += rows_of(reply_history(checkpoint).read(spark), "count_if(is_reply)", "count_if(NOT is_reply)")
+    assert kept == [(1, 1), (2, 2), (2, 2), (2, 2)]
+    assert rows_of(sink.read(spark), "id", "reply_id") == [(number, number) for number in range(4)]
