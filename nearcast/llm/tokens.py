@@ -1,17 +1,18 @@
 """Documents as token ids, cut into pieces that fit a training sequence."""
 
 import os
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain
+from itertools import batched, chain
 from pathlib import Path
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from nearcast.llm.batches import Ragged, bounds_of, small_batches, split_words
 from nearcast.llm.corpus import ids_and_texts
@@ -31,7 +32,8 @@ def tokenize_into_pieces(
     the `tokenizers` library, which only the machine that starts the job needs to have.
 
     `by_word` encodes each distinct word once per task, which is several times faster. Use it only
-    with a tokenizer that drops white space and lets no token span it.
+    with a tokenizer that ignores case, cuts at white space and where letters meet punctuation, and
+    marks the ends of words.
 
     A null or empty text is one piece, `end_id` alone. Every input row is a document, also with a
     null or repeated id. Other columns are ignored, and no rows give none.
@@ -75,7 +77,7 @@ class _TextEncoder:
     def encode(self, texts: pa.Array) -> Ragged:
         return self._encode_all(texts.to_pylist())
 
-    def _encode_all(self, texts: list[str]) -> Ragged:
+    def _encode_all(self, texts: Sequence[str]) -> Ragged:
         ids = [self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts]
         return Ragged(np.fromiter(chain.from_iterable(ids), ID_TYPE), bounds_of(np.fromiter(map(len, ids), np.int64)))
 
@@ -85,27 +87,49 @@ class _WordEncoder(_TextEncoder):
 
     def __init__(self, definition: str):
         super().__init__(definition)
-        # No word holds a line break, so as a token of its own it marks where each word's ids end.
-        self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-        self._word_end = self._tokenizer.token_to_id("\n")
-        self._known: dict[str, bytes] = {}
+        suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        if not suffix:
+            raise ValueError("by_word needs a tokenizer that marks the ends of words")
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
-        words, vocabulary = split_words(texts)
-        spellings = vocabulary.to_numpy(zero_copy_only=False)
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in spellings if word not in self._known])
-        encoded = pa.array(list(map(self._known.get, spellings)), pa.large_binary()).take(words.values)
+        words, spellings = split_words(texts.cast(pa.string()))
+        # "Word," is "word" and then ",", which leaves a third fewer words to encode. Beyond Latin-1 that
+        # may not hold: a letter can normalise to end in a mark, which would go with the punctuation.
+        letters = pc.ascii_rtrim(spellings, punctuation)
+        is_latin = pc.match_substring_regex(letters, "^[A-Za-zÀ-ÖØ-öø-ÿ]+$")
+        head = pc.if_else(is_latin, pc.ascii_lower(letters), spellings)
+        has_tail = pc.and_(is_latin, pc.not_equal(letters, spellings))
+        tail = pc.replace_substring_regex(pc.if_else(has_tail, spellings, None), "^[^[:punct:]]+", "").fill_null("")
+        encoded = pc.binary_join_element_wise(self._look_up(head), self._look_up(tail), b"").take(words.values)
         ends = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // ID_TYPE.itemsize
         return Ragged(np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1]), ends)
 
-    def _learn(self, words: list[str]) -> None:
-        calls = ["\n".join(words[at : at + _WORDS_PER_CALL]) + "\n" for at in range(0, len(words), _WORDS_PER_CALL)]
-        ids = self._encode_all(calls).values
-        is_end = ids == self._word_end
-        of_word = Ragged(ids, np.concatenate(([0], np.flatnonzero(is_end) + 1))).where(~is_end)
-        self._known.update(zip(words, _to_binary(of_word).to_numpy(zero_copy_only=False), strict=True))
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words, self._ids = self._words[:0], self._ids[:0]
+        wanted = words.dictionary_encode()
+        # The memory is the larger of the two, so it is the one that is only probed.
+        found = pc.index_in(self._words, wanted.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(wanted.dictionary), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        is_plain = pc.utf8_is_alpha(wanted.dictionary).to_numpy(zero_copy_only=False)
+        for is_of_kind, encode in ((is_plain, self._encode_plain), (~is_plain, self._encode_all)):
+            is_new = is_of_kind & (places < 0)
+            if len(new := wanted.dictionary.filter(is_new)):
+                places[is_new] = len(self._words) + np.arange(len(new))
+                self._words = pa.concat_arrays([self._words, new])
+                self._ids = pa.concat_arrays([self._ids, _to_binary(encode(new.to_numpy(zero_copy_only=False)))])
+        return self._ids.take(places[wanted.indices.to_numpy()])
+
+    def _encode_plain(self, words: Sequence[str]) -> Ragged:
+        """Words of letters end in one marked token each, so many can be encoded as one text and cut apart again."""
+        ids = self._encode_all([" ".join(call) for call in batched(words, _WORDS_PER_CALL)]).values
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        return Ragged(ids, np.concatenate(([0], ends))) if len(ends) == len(words) else self._encode_all(words)
 
 
 def _to_binary(ids: Ragged) -> pa.Array:
