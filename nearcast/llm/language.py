@@ -28,6 +28,7 @@ MAX_FILTER_BYTES = 128 << 20
 
 _SPACE = ord(" ")
 _SLICE_BYTES = 128 << 10
+_PART_LETTERS = 512 << 10
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(float)
 
 
@@ -174,11 +175,17 @@ def _letters(texts: pa.Array, is_letter: _LetterTable) -> Ragged:
 
 
 def _grams(letters: Ragged, orders: Sequence[int]) -> Iterator[Ragged]:
-    """The hashes of each text's n-grams, one order after another. A space alone is no n-gram."""
-    points, positions = letters.values.astype(np.uint64), letters.positions()
-    rolling = np.ones(len(points), np.uint64)
-    for order in range(1, max(orders) + 1):
-        rolling = np.roll(rolling, 1) * np.uint64(0x9E3779B97F4A7C15) + points
-        if order in orders:
-            grams = Ragged(rolling, letters.bounds).where(positions >= order - 1 if order > 1 else points != _SPACE)
-            yield Ragged(scramble(grams.values).view(np.int64), grams.bounds)
+    """The hashes of each text's n-grams, in parts of one order and bounded size. A space alone is no n-gram."""
+    for start in range(0, len(letters.values), _PART_LETTERS):
+        first = max(start - max(orders) + 1, 0)
+        points = letters.values[first : start + _PART_LETTERS].astype(np.uint64)
+        bounds = np.clip(letters.bounds - first, 0, len(points))
+        positions = Ragged(points, bounds).positions()
+        # The n-grams that end in the overlap belong to the part before.
+        positions[: start - first] = -1
+        rolling = np.ones(len(points), np.uint64)
+        for order in range(1, max(orders) + 1):
+            rolling = np.roll(rolling, 1) * np.uint64(0x9E3779B97F4A7C15) + points
+            if order in orders:
+                grams = Ragged(rolling, bounds).where((positions >= order - 1) & ((order > 1) | (points != _SPACE)))
+                yield Ragged(scramble(grams.values).view(np.int64), grams.bounds)

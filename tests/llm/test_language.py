@@ -37,9 +37,19 @@ def test_a_crowded_filter_does_not_win_by_its_false_positives(spark):
     assert set(rows_of(identify_languages(unseen, filters), "lang_pred")) == {("poor",)}
 
 
+def test_cutting_long_texts_into_parts_changes_no_score(spark, monkeypatch):
+    random = Random(3)
+    docs = documents(spark, [(i, speech(random, f"l{i % 3}", i * i), f"l{i % 3}") for i in range(12)])
+    filters = fit_language_filters(docs.where("doc_id < 7"))
+    whole = rows_of(identify_languages(docs, filters))
+    monkeypatch.setattr("nearcast.llm.language._PART_LETTERS", 13)
+    assert rows_of(identify_languages(docs, filters)) == whole
+
+
 def test_odd_rows_and_no_rows(spark):
     greek, latin = "αβγ δεζ ηθι ", "abc def ghi "
-    training = [(1, greek, "el"), (1, greek, "el"), (2, latin, "la"), (3, None, "xx"), (4, greek, None), (None, "q", "q")]
+    training = [(1, greek, "el"), (1, greek, "el"), (2, latin, "la"), (3, None, "xx")]
+    training += [(4, greek, None), (None, "q", "q")]
     filters = fit_language_filters(with_clashing_columns(documents(spark, training)))
     assert filters.languages == ["el", "la"]
 
