@@ -94,13 +94,13 @@ def _resolve(detections: Column, priorities: set[int]) -> Column:
             return F.transform(found, lambda d: F.when((d["priority"] == priority) & ~d["suppressed"], d[field]))
 
         def mark(sweeps: Column) -> Column:
-            def judge(own: Column, i: Column) -> Column:
+            def decide(own: Column, i: Column) -> Column:
                 last_end, next_start = F.get(sweeps[0], i - 1), F.get(sweeps[1], i + 1)
                 contained = (own["priority"] == priority) & (last_end >= own["end"])
                 outranked = (own["priority"] < priority) & ((last_end > own["start"]) | (next_start < own["end"]))
                 return own.withField("suppressed", own["suppressed"] | (contained | outranked).eqNullSafe(True))
 
-            return F.transform(found, judge)
+            return F.transform(found, decide)
 
         last_ends = running(standing("end"), F.greatest)
         next_starts = F.reverse(running(F.reverse(standing("start")), F.least))

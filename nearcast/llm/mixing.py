@@ -4,7 +4,7 @@ A source's target gives all its documents the same, usually fractional, number o
 part is taken as it is. The fractions are rounded in pairs (Deville and Tillé, "Unequal probability
 sampling without replacement through a splitting method", 1998): words move at random from one
 document to the other until one of them is all in or all out, which changes neither's chance nor
-their sum. Each node of a tree rounds a few hundred documents and passes its one open document up.
+their sum. Each node of a tree settles a few hundred documents and passes its one open document up.
 A source thus misses its target only by the rounding of the last open document, at the root.
 """
 

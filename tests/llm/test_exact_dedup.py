@@ -14,7 +14,7 @@ from tests.llm.samples import documents, physical_plan, with_clashing_columns
 
 LONG = "long " * 200_000
 # The accented letter is spelled in both of Unicode's ways, which are different texts.
-TEXTS = [None, "", " ", "a", "A", "a ", "é", "é", "\0", *["hot"] * 12, *map(str, range(20))]
+TEXTS = [None, "", " ", "a", "A", "a ", "é", "e\u0301", "\0", *["hot"] * 12, *map(str, range(20))]
 
 
 def corpus():

@@ -33,7 +33,8 @@ def corpus(seed):
     passage, counting = prose(random, 60), [spelled(i) for i in range(7000, 7044)]
     texts += [f"{passage} {prose(random, random.randrange(5, 30))}" for _ in range(45)]
     texts += [" ".join(counting[:length]) for length in (44, 34, 26)]
-    texts += [None, "", " \t", "One", "one\x0b", "one\x1c", "É", "é", "a b c d", "A\nB  c d", "a b c d e", "x " * 5, "x " * 99]
+    texts += [None, "", " \t", "One", "one\x0b", "one\x1c", "É", "é"]
+    texts += ["a b c d", "A\nB  c d", "a b c d e", "x " * 5, "x " * 99]
     book = prose(random, 60_000)
     texts += [book, reworded(random, book, 50), f"{book[:200_000]} {prose(random, 30_000)}"]
     random.shuffle(texts)
@@ -65,7 +66,12 @@ def test_no_link_between_different_sets_is_lost(spark, similarity):
 def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
     random, verify, compared = Random(4), jaccard._Index.verify, []
     original = prose(random, 200)
-    monkeypatch.setattr(jaccard._Index, "verify", lambda self, pairs: compared.append(pairs.count()) or verify(self, pairs))
+
+    def count_and_verify(index, pairs):
+        compared.append(pairs.count())
+        return verify(index, pairs)
+
+    monkeypatch.setattr(jaccard._Index, "verify", count_and_verify)
     crowd = documents(spark, enumerate([original] + [reworded(random, original, 4) for _ in range(1500)]))
     assert set(rows_of(near_duplicate_groups(crowd), "component_id")) == {(0,)}
     assert sum(compared) < 10 * 1500

@@ -68,7 +68,7 @@ def test_the_closer_reading_wins(spark):
         "// SPDX-License-Identifier: GPL-2.0-or-later": (["gpl-2.0-or-later"], 0.75),
         "MIT License, or else the Apache License, Version 2.0": (["apache-2.0", "mit"], 0.5),
         "The Software shall be used for Good, not Evil.": (["json"], 1.0),
-        "permit license; MİT license; mit licenſe; mit license; Kaffee mit Milch": ([], 0.0),
+        "permit license; MİT license; mit licenſe; mit\u00a0license; Kaffee mit Milch": ([], 0.0),
     }
     assert [(row.labels, row.score) for row in scanned(spark, cases)] == list(cases.values())
 
@@ -94,7 +94,7 @@ def test_the_query_on_the_sample(spark, sample_dir):
     assert len(rows) == len(texts) and any(row.n_base for row in rows)
     for row in rows:
         words, names = words_of(texts[row.doc_id]), [(rule.label, rule.pattern.split()) for rule in PLAIN_NAMES]
-        places = [(at, label) for at in range(len(words)) for label, name in names if words[at : at + len(name)] == name]
+        places = [(i, label) for i in range(len(words)) for label, name in names if words[i : i + len(name)] == name]
         starts, labels = [at for at, _ in places], sorted({label for _, label in places})
         ends = min(starts, default=None), max(starts, default=None)
         assert row[1:6] == (len(words), len(places), *ends, ",".join(labels))

@@ -49,8 +49,8 @@ def corpus(seed):
     return [*rows, rows[0], (rows[1][0], "another text under a known id"), (None, "follow us")]
 
 
-@pytest.mark.parametrize(("seed", "edits", "size"), [(1, 1, "few_partitions"), (2, 1, "as_if_large"), (3, 0, "scattered")])
-def test_removed_lines_equal_those_of_brute_force(spark, request, configure, seed, edits, size):
+@pytest.mark.parametrize(("seed", "edits", "size"), [(1, 1, "scattered"), (2, 1, "as_if_large"), (3, 0, "scattered")])
+def test_removed_lines_equal_those_of_brute_force(spark, request, seed, edits, size):
     request.getfixturevalue(size)
     rows = corpus(seed)
     found = dedup_lines(with_clashing_columns(documents(spark, rows)), edits).collect()

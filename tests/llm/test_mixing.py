@@ -42,13 +42,14 @@ def assert_near_targets(plan, source_of):
         source = source_of[row.doc_id]
         assert (row.source_size, row.target) == (sizes[source], pytest.approx(float(targets[source])))
         assert row.taken == row.copies * row.size
-        assert not row.size or floor(targets[source] / sizes[source]) <= row.copies <= ceil(targets[source] / sizes[source])
+        rate = targets[source] / sizes[source] if row.size else 0
+        assert floor(rate) <= row.copies <= ceil(rate)
 
 
 def test_a_deep_tree_meets_the_targets_however_the_rows_are_partitioned(spark, as_if_large):
     random, names = Random(1), ["hot"] * 30 + ["b", "B", "", "～", None] * 4 + ["😀", "rare"]
     rows = [(i, "w " * int(random.lognormvariate(3, 1)), None, random.choice(names)) for i in range(500)]
-    rows += [(500, None, None, "silent"), (501, "a\x1cb\x0bc d", None, "tiny"), (502, "w " * 9_000, None, "hot")]
+    rows += [(500, None, None, "silent"), (501, "a\x1cb\x0bc\u00a0d", None, "tiny"), (502, "w " * 9_000, None, "hot")]
     plan = plan_mix(documents(spark, rows), cyclic_weight, fan_in=8).collect()
     assert_near_targets(plan, {row[0]: row[3] for row in rows})
     assert [row.size for row in sorted(plan)[500:]] == [0, 2, 9_000]
@@ -66,7 +67,7 @@ def test_rounding_keeps_the_sum_and_every_document_s_chance():
 
 
 def test_the_mix_repeats_whole_rows_and_passes_over_odd_ones(spark):
-    rows = [(1, "a b", None, "wanted"), (1, "a b", None, "wanted"), (None, "a", None, "wanted"), (2, None, "x", "wanted")]
+    rows = [(1, "a b", None, "wanted")] * 2 + [(None, "a", None, "wanted"), (2, None, "x", "wanted")]
     rows += [(3, "w " * 300_000, None, "unweighted"), (4, "c", None, None)]
     docs = with_clashing_columns(documents(spark, rows))
     mixed = mix(docs, lambda source, position: F.when(~source.eqNullSafe("unweighted"), 1), max_copies=2)

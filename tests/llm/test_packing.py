@@ -46,7 +46,7 @@ def count_sequences(packed, capacity):
 @pytest.mark.parametrize(("name", "by_word"), [(queries.TOKENIZER_FILE, True), ("byte_bpe_50k.json", False)])
 def test_pieces_equal_those_of_encoding_each_text_whole(spark, scattered, name, by_word):
     random = Random(1)
-    parts = [*" \n\t\x0b\x1c\x85 ́​\0eΣİ漢😀.'1", "'s", "Word", "<|endoftext|>", "\r\n"]
+    parts = [*" \n\t\x0b\x1c\x85\u00a0\u0301\u200b\0eΣİ漢😀.'1", "'s", "Word", "<|endoftext|>", "\r\n"]
     texts = ["".join(random.choices(parts, k=random.randrange(25))) for _ in range(400)]
     texts += [None, "", " ", "a " * 15, "a " * 16, "z" * 20_000, prose(random, 40_000)]
     rows = [(None, "no id"), (-1, "twice"), (-1, "twice"), *enumerate(texts)]
@@ -66,7 +66,8 @@ def test_underfull_bins_are_merged_up_the_tree_whatever_the_partitioning(spark,
     packed = pack(frame(spark, rows, PIECES), 100, node_items=8, fan_in=4)
     assert rows_of(packed, "doc_id", "piece", "length") == rows
     assert count_sequences(packed, 100) <= 4
-    assert rows_of(pack(frame(spark, rows[::-1], PIECES).repartition(5), 100, node_items=8, fan_in=4)) == rows_of(packed)
+    shuffled = frame(spark, rows[::-1], PIECES).repartition(5)
+    assert rows_of(pack(shuffled, 100, node_items=8, fan_in=4)) == rows_of(packed)
 
 
 def test_bins_that_cannot_go_up_are_still_sequences(spark):

@@ -88,7 +88,8 @@ def test_nearby_words_move_the_score_and_decide_the_weak_kinds(spark):
 
 def test_very_long_runs_and_very_many_spans(spark):
     runs = ["a" * 300_000, "1" * 300_000, "1 " * 150_000, "a." * 150_000, "+1" + " " * 299_998]
-    *found, dotted, crowded = spans_of(spark, [*[f"{run} x@y.z" for run in runs], "x@y" + ".z" * 10**5, "x@y.z " * 20_000])
+    texts = [*[f"{run} x@y.z" for run in runs], "x@y" + ".z" * 100_000, "x@y.z " * 20_000]
+    *found, dotted, crowded = spans_of(spark, texts)
     assert [[span[:3] for span in spans] for spans in found] == [[("email", 300_001, 300_006)]] * len(runs)
     assert [span[:3] for span in dotted] == [("email", 0, 200_003)]
     assert [span.start for span in crowded] == list(range(0, 120_000, 6))

@@ -38,7 +38,7 @@ def model(spark, spam):
 
 
 def flagged(spark, model, texts):
-    return [flag for _, flag in rows_of(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score >= 0.5")]
+    return [score >= 0.5 for _, score in rows_of(score_toxicity(documents(spark, enumerate(texts)), model))]
 
 
 def test_unseen_texts_are_told_apart(spark, scattered, model):
@@ -57,7 +57,8 @@ def test_a_very_long_text_is_read_to_its_end(spark, model):
 
 
 def test_odd_rows_and_no_rows(spark, model):
-    rows = [(None, "fine"), (None, "you nitwit"), (1, None), (2, ""), (3, "1 ?"), (4, "fine"), (4, "fine"), (4, "buffoon")]
+    rows = [(None, "fine"), (None, "you nitwit"), (1, None), (2, ""), (3, "1 ?")]
+    rows += [(4, "fine"), (4, "fine"), (4, "buffoon")]
     docs = with_clashing_columns(documents(spark, rows))
     scores = [score for (score,) in rows_of(score_toxicity(docs, model), "score")]
     assert len(scores) == len(rows) and 0 < scores[0] == scores[5] < 0.5 < scores[6] <= scores[7] <= 1
