@@ -105,7 +105,7 @@ def repair_pings(pings: DataFrame) -> DataFrame:
     value that is not one JSON object. `timestamp` keeps its fraction.
     """
     numbers = F.col("numbers")
-    seconds = F.when(numbers["timestamp"] >= LAST_EPOCH + 1, numbers["timestamp"] / 1000).otherwise(numbers["timestamp"])
+    seconds = numbers["timestamp"] / F.when(numbers["timestamp"] >= LAST_EPOCH + 1, 1000).otherwise(1)
     return (
         pings.where(~is_usable().eqNullSafe(True))
         .withColumn("numbers", lenient_numbers("msg_value", _FIELD_NAMES))

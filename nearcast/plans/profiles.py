@@ -43,9 +43,10 @@ def _subscriptions(subscribers: DataFrame) -> DataFrame:
 def _answers(feedback: DataFrame, replies: DataFrame) -> DataFrame:
     """The campaigns notified, and those of them with feedback in either table."""
     has_text = F.col("feedback").isNotNull().alias("has_text")
-    events = feedback.select(*DELIVERY_KEY, has_text, SENT_AT).union(replies.select(*DELIVERY_KEY, has_text, F.lit(None)))
     return (
-        events.groupBy(*DELIVERY_KEY)
+        feedback.select(*DELIVERY_KEY, has_text, SENT_AT)
+        .union(replies.select(*DELIVERY_KEY, has_text, F.lit(None)))
+        .groupBy(*DELIVERY_KEY)
         .agg(F.max(SENT_AT).alias(SENT_AT), F.max("has_text").alias("has_text"))
         .where(F.col(SENT_AT).isNotNull())
         .groupBy("client_id")

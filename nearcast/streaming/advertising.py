@@ -26,7 +26,7 @@ from nearcast.sources.tee import Tee
 from nearcast.streaming.handover import HandOver
 from nearcast.streaming.job import Stage, StreamJob
 from nearcast.streaming.memory import RecentPings
-from nearcast.streaming.presence import settled_fixes
+from nearcast.streaming.presence import on_settled_fixes
 from nearcast.streaming.state import first_seen
 
 
@@ -78,7 +78,7 @@ def advertise_on_return(
 ) -> StreamJob:
     """Advertise at a client's first fix in a campaign's zone, and again after `horizon` seconds without one.
 
-    Each advertisement has that fix's time as `matched_at`. Fixes are those of `settled_fixes`, so the
+    Each advertisement has that fix's time as `matched_at`. Fixes are those of `on_settled_fixes`, so the
     result does not depend on batch boundaries, at the price of waiting twenty minutes for stragglers.
     Only the pairs that matched within the horizon are remembered.
     """
@@ -93,7 +93,7 @@ def advertise_on_return(
             fresh = spans.where(seconds_between("last_at", fixes.agg(F.max("ping_time")).scalar()) < horizon)
             seen.write(fresh.groupBy(*AD_KEY).agg(F.max("last_at").alias("last_at")), batch)
 
-    return StreamJob(checkpoint, settled_fixes(spark, pings, serve))
+    return on_settled_fixes(spark, pings, checkpoint, serve)
 
 
 def log_advertisements(

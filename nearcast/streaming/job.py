@@ -28,8 +28,8 @@ class Stage:
 
     Spark runs a `stateful` query without adaptive execution and knows nothing of its batches' size.
     Such a batch is therefore written down first, and `handle` gets an ordinary table that it may
-    join, read twice or ignore. `still_held` is given the query's checkpoint and returns the rows
-    that its watermark has not released yet.
+    join, read twice or ignore. When the input has ended, `close` puts out what the stage
+    still holds back, as the batch that it is given.
     """
 
     name: str
@@ -37,7 +37,7 @@ class Stage:
     handle: Callable[[DataFrame, Batch], None]
     stateful: bool = False
     output_mode: str = "append"
-    still_held: Callable[[str], DataFrame] | None = None
+    close: Callable[[Batch], None] | None = None
     settings: Mapping[str, str] = field(default_factory=dict)
 
 
@@ -72,7 +72,7 @@ class StreamJob:
                 pass
 
     def finish(self) -> None:
-        """Declare the input ended, after a last `drain`, and put out what watermarks still hold back.
+        """Declare the input ended, after a last `drain`, and put out what is still held back.
 
         This may be repeated after a failure, but the job cannot take more input afterwards.
         """
@@ -80,9 +80,8 @@ class StreamJob:
             files.make_folder(self._spark, f"{self._finished}/{Batch.fresh(_CLOSING_BATCH)}")
         closing = Batch.parse(files.list_names(self._spark, self._finished)[0])
         for stage in self._stages:
-            if stage.still_held and files.list_names(self._spark, f"{self._folder(stage)}/commits"):
-                with materialized(stage.still_held(self._folder(stage))) as rows:
-                    stage.handle(rows, closing)
+            if stage.close and files.list_names(self._spark, f"{self._folder(stage)}/commits"):
+                stage.close(closing)
 
     def is_finished(self) -> bool:
         return bool(files.list_names(self._spark, self._finished))
@@ -112,7 +111,7 @@ class StreamJob:
             return
         with materialized(rows, reader=self._spark) as table:
             # Batches that only move the watermark are skipped; the first or the closing one creates the outputs.
-            if (number == 0 and not stage.still_held) or not table.isEmpty():
+            if (number == 0 and not stage.close) or not table.isEmpty():
                 stage.handle(table, batch)
 
 

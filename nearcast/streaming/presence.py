@@ -1,7 +1,7 @@
 """Live jobs that need each client's fixes in order of time, although pings arrive out of order.
 
 They use the *timely* pings, those dated within the lateness limit of their arrival, either way. A
-timely ping can trail the newest one by twice that limit and no more. A watermark just beyond that
+timely ping can trail the newest one by twice that limit and no more. Waiting just beyond that
 thus drops none, and releases each fix only when nothing earlier can still come. Results do not
 depend on batch boundaries. `StreamJob.finish` releases the last fixes when the input has ended.
 """
@@ -11,8 +11,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from nearcast.functions.geo import CLIENT, SITE
+from nearcast.functions.geo import SITE
 from nearcast.functions.times import seconds_between
+from nearcast.operators.dedup import first_per_key
 from nearcast.plans.footfall import window_traffic
 from nearcast.plans.movement import (
     PRESENCE_KEY,
@@ -29,6 +30,7 @@ from nearcast.scratch import cached, materialized
 from nearcast.sources.base import Batch, Sink, Source, StreamSource
 from nearcast.sources.tables import UpsertTable, VersionedTable, empty_frame
 from nearcast.streaming.job import Stage, StreamJob
+from nearcast.streaming.memory import Clock
 from nearcast.streaming.state import EVENT_TIME, read_state, with_event_time
 
 _ZONE_CHANGE = "client_id string, adv_campaign_id bigint, change bigint"
@@ -48,7 +50,7 @@ def count_traffic(
     def count(fixes: DataFrame, batch: Batch) -> None:
         sink.write(window_traffic(fixes, campaigns.read(spark), window, metres), batch)
 
-    return StreamJob(checkpoint, settled_fixes(spark, pings, count, F.window(EVENT_TIME, f"{window} seconds")))
+    return on_settled_fixes(spark, pings, checkpoint, count, window)
 
 
 def alert_with_cooldown(
@@ -70,7 +72,7 @@ def alert_with_cooldown(
             age = seconds_between("alerted_at", fixes.agg(F.max("ping_time")).scalar())
             cooling.write(alerts.where(age < cooldown).drop("distance"), batch)
 
-    return StreamJob(checkpoint, settled_fixes(spark, pings, alert))
+    return on_settled_fixes(spark, pings, checkpoint, alert)
 
 
 def watch_geofences(
@@ -98,7 +100,7 @@ def watch_geofences(
                 # The closing batch has a writer of its own, but continues the same table.
                 zones.write(changes, Batch("zones", batch.number))
 
-    return StreamJob(checkpoint, settled_fixes(spark, pings, watch))
+    return on_settled_fixes(spark, pings, checkpoint, watch)
 
 
 def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint: str, gap: int = 600) -> StreamJob:
@@ -111,44 +113,54 @@ def sessionize(spark: SparkSession, pings: StreamSource, sink: Sink, checkpoint:
     def lone(fixes: DataFrame) -> DataFrame:
         return fixes.withColumns({"started_at": F.col("ping_time"), "ended_at": F.col("ping_time"), "fixes": F.lit(1)})
 
-    def still_open(folder: str) -> DataFrame:
+    def close(batch: Batch) -> None:
+        folder = f"{checkpoint}/sessions"
         sessions = read_state(spark, folder, operator=0).select("value.*")
         sessions = sessions.select("client_id", "min", "max", "sum").toDF(*closed.columns)
         parts = sessions.union(lone(read_state(spark, folder, operator=1).select("key.*")).select(*closed.columns))
         lasts = F.make_interval(secs=seconds_between("started_at", "ended_at") + gap)
-        return merged(parts, F.session_window("started_at", lasts))
+        sink.write(merged(parts, F.session_window("started_at", lasts)), batch)
 
-    seconds = _timely_pings(spark, pings).select(EVENT_TIME, *PING_KEY).groupBy(EVENT_TIME, *PING_KEY).count()
+    timed = with_event_time(_timely_pings(spark, pings), "ping_time", TIMELY_SPREAD_SECONDS)
+    seconds = timed.select(EVENT_TIME, *PING_KEY).groupBy(EVENT_TIME, *PING_KEY).count()
     closed = merged(lone(seconds), F.session_window(EVENT_TIME, f"{gap} seconds"))
     # Each task joins up its own share of a busy client's fixes before they are shuffled.
     settings = {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
-    return StreamJob(
-        checkpoint, Stage("sessions", closed, sink.write, stateful=True, still_held=still_open, settings=settings)
-    )
+    return StreamJob(checkpoint, Stage("sessions", closed, sink.write, stateful=True, close=close, settings=settings))
 
 
-def _timely_pings(spark: SparkSession, pings: StreamSource) -> DataFrame:
-    timely = decode_pings(pings.stream(spark)).where(is_timely()).select(*FIX_COLUMNS, *ARRIVAL_ORDER)
-    return with_event_time(timely, "ping_time", TIMELY_SPREAD_SECONDS)
-
-
-def settled_fixes(
+def on_settled_fixes(
     spark: SparkSession,
     pings: StreamSource,
+    checkpoint: str,
     handle: Callable[[DataFrame, Batch], None],
-    released_by: Column | str = EVENT_TIME,
-) -> Stage:
-    """A stage that hands on each fix once, each batch later in time than all before it.
+    window: int = 1,
+) -> StreamJob:
+    """A job that hands on each fix once, each batch later in time than all before it.
 
-    If `released_by` is a time window, all fixes of a window come in the same batch.
+    All fixes of a `window` of so many seconds come in the same batch. Only the fixes that are not
+    settled yet are carried over, however large the backlog.
     """
-    first_to_arrive = F.min(F.struct(*ARRIVAL_ORDER, *CLIENT)).alias("min")
-    grouped = _timely_pings(spark, pings).groupBy(*PING_KEY, released_by).agg(first_to_arrive)
+    timely = _timely_pings(spark, pings)
+    held, clock = VersionedTable(f"{checkpoint}/held", timely.schema), Clock(checkpoint)
 
-    def fixes(rows: DataFrame) -> DataFrame:
-        return rows.select("client_id", "ping_time", "min.lat", "min.lon")
+    def is_settled(reading: int) -> Column:
+        return F.unix_seconds("ping_time") < (reading - TIMELY_SPREAD_SECONDS + 1) // window * window
 
-    def still_held(folder: str) -> DataFrame:
-        return fixes(read_state(spark, folder).select("key.*", "value.*"))
+    def settle(arrivals: DataFrame, batch: Batch) -> None:
+        known = first_per_key(arrivals.union(held.read_before(spark, batch)), PING_KEY, ARRIVAL_ORDER)
+        with materialized(known, reader=spark) as fixes:
+            before, after = clock.advance(fixes, "ping_time", batch)
+            held.write(fixes.where(~is_settled(after)).hint("rebalance"), batch)
+            released = fixes.where(is_settled(after) & ~is_settled(before)).select(*FIX_COLUMNS)
+            if not released.isEmpty():
+                handle(released, batch)
 
-    return Stage("settle", fixes(grouped), handle, stateful=True, still_held=still_held)
+    def close(batch: Batch) -> None:
+        handle(held.read(spark).select(*FIX_COLUMNS), batch)
+
+    return StreamJob(checkpoint, Stage("settle", timely, settle, close=close))
+
+
+def _timely_pings(spark: SparkSession, pings: StreamSource) -> DataFrame:
+    return decode_pings(pings.stream(spark)).where(is_timely()).select(*FIX_COLUMNS, *ARRIVAL_ORDER)

@@ -12,11 +12,9 @@ def with_event_time(rows: DataFrame, time: str, lateness: int) -> DataFrame:
     """Add `event_time`, a copy of `time` with a watermark `lateness` seconds behind the newest.
 
     A watermark starts at 1970 and would drop earlier rows even from the first batch, so these count
-    as happening just after. Null is never late. A time over a day ahead of the wall clock counts as
-    null, since one faulty device would otherwise make everyone else late for good.
+    as happening just after. `time` must be credible: one faulty clock would make everyone else late.
     """
-    credible = f"{time} <= current_timestamp() + INTERVAL 24 HOURS"
-    event_time = F.expr(f"CASE WHEN {credible} THEN greatest({time}, timestamp_seconds(1)) END")
+    event_time = F.expr(f"greatest({time}, timestamp_seconds(1))")
     return rows.withColumn(EVENT_TIME, event_time).withWatermark(EVENT_TIME, f"{lateness} seconds")
 
 

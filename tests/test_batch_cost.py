@@ -27,6 +27,11 @@ def history(request, configure):
     return request.param
 
 
+@pytest.fixture
+def campaigns(tmp_path):
+    return Feed(tmp_path / "campaigns", schemas.PLACED_CAMPAIGN, placed(1, HERE))
+
+
 @pytest.fixture
 def rows_read(monkeypatch):
     """By folder name, the rows that Parquet scans delivered for the writes made since the counter was cleared."""
@@ -46,8 +51,8 @@ def rows_read(monkeypatch):
     return counted
 
 
-def test_the_pings_remembered_do_not_grow_with_the_backlog(spark, tmp_path, history):
-    topic, campaigns = TopicFeed(tmp_path / "topic"), Feed(tmp_path / "places", schemas.PLACED_CAMPAIGN, placed(1, HERE))
+def test_the_pings_remembered_do_not_grow_with_the_backlog(spark, tmp_path, campaigns, history):
+    topic = TopicFeed(tmp_path / "topic")
     topic.send(NOW, {"client_id": "no time"}, *[ping("ann", NOW - 60 * age, HERE) for age in range(300 * history)])
     advertise(spark, topic, campaigns, ParquetTable(f"{tmp_path}/ads"), f"{tmp_path}/checkpoint").drain()
     assert RecentPings(f"{tmp_path}/checkpoint").keys.read(spark).count() == 11
@@ -79,16 +84,17 @@ def test_archiving_reads_only_the_times_of_the_batch(spark, tmp_path, history, r
     assert 360 <= rows_read["fixes"] <= 600
 
 
-def test_geofences_write_only_the_clients_that_moved(spark, tmp_path, history):
+def test_geofences_write_only_the_clients_that_moved(spark, tmp_path, campaigns, history):
     def rows_in_zone_files():
         return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("checkpoint/zones/**/*.parquet"))
 
-    topic, campaigns = TopicFeed(tmp_path / "topic"), Feed(tmp_path / "places", schemas.PLACED_CAMPAIGN, placed(1, HERE))
-    job = presence.watch_geofences(spark, topic, campaigns, ParquetTable(f"{tmp_path}/events"), f"{tmp_path}/checkpoint")
+    topic = TopicFeed(tmp_path / "topic")
+    job = presence.watch_geofences(spark, topic, campaigns, ParquetTable(f"{tmp_path}/out"), f"{tmp_path}/checkpoint")
     topic.send(NOW, *[ping(f"client-{i}", NOW, HERE) for i in range(3000 * history)])
     topic.send(NOW + HOUR, ping("client-1", NOW + HOUR, NOWHERE), ping("client-2", NOW + HOUR, HERE))
     job.drain()
     assert rows_in_zone_files() == 3000 * history
+    assert ParquetTable(f"{job.checkpoint}/held").read(spark).count() == 2
     job.finish()
     assert rows_in_zone_files() == 3000 * history + 1
 

@@ -58,7 +58,8 @@ def test_a_table_is_read_over_several_connections(spark, database):
 def test_a_table_of_text_is_read_in_parts_with_each_row_once(spark, database):
     rows = [(None, "diner"), ("", None), ("a", "diner"), ("ab", "cafe"), ("ab", "cafe"), ("abc", "diner")]
     values = ", ".join(str(row).replace("None", "NULL") for row in rows)
-    database.run("CREATE TABLE fans (client_id varchar(9), restaurant_id varchar(9))", f"INSERT INTO fans VALUES {values}")
+    database.run("CREATE TABLE fans (client_id varchar(9), restaurant_id varchar(9))")
+    database.run(f"INSERT INTO fans VALUES {values}")
     overlapping = ["MOD(LENGTH(client_id), 3) = 0", "MOD(LENGTH(client_id), 3) <= 1"]
     driver = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     fans = JdbcTable(database.url, "fans", driver, predicates=overlapping).read(spark)

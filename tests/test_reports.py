@@ -53,20 +53,23 @@ def test_walk_ins_count_client_days_that_begin_away_from_the_door(spark):
 
 
 def test_a_trip_goes_on_across_midnight_and_ends_with_a_longer_silence(spark):
-    night = [("ann", DAY - 600, DOOR), ("ann", DAY, STREET), ("ann", DAY + 600, NEXT_DISTRICT), ("ann", DAY + 1201, DOOR)]
+    night = [("ann", DAY - 600, DOOR), ("ann", DAY, STREET), ("ann", DAY + 600, NEXT_DISTRICT)]
+    night.append(("ann", DAY + 1201, DOOR))
     quick = [("bob", HOUR, DOOR), ("bob", HOUR + 101, NEXT_DISTRICT)]
     round_trip = [("cy", HOUR, DOOR), ("cy", HOUR + 300, NEXT_DISTRICT), ("cy", HOUR + 600, DOOR)]
     assert rows_of(trip_flows(fixes(spark, *night, *quick, *round_trip))) == [(4810, 1150, 4811, 1150, 2, 2, 650.5)]
 
 
 def test_the_forecast_learns_from_history_of_any_age(spark):
-    forecast = forecast_traffic(fixes(spark, ("ann", NOW - 400 * DAY, DOOR)), campaign_at_the_door(spark), date(2024, 5, 17))
+    long_ago = fixes(spark, ("ann", NOW - 400 * DAY, DOOR))
+    forecast = forecast_traffic(long_ago, campaign_at_the_door(spark), date(2024, 5, 17))
     assert rows_of(forecast, "round(predicted_clients, 9)") == [(1.0,)] * 3
 
 
 def test_building_the_profiles_again_replaces_them_by_the_same_rows(spark, awkward_dir, tmp_path):
     data, profiles, runs = Export(spark, awkward_dir), VersionedTable(str(tmp_path)), []
+    sources = data.ping_topic, data.subscriber_table, data.feedback_table, data.reply_table
     for _ in range(2):
-        batch.build_profiles(spark, data.ping_topic, data.subscriber_table, data.feedback_table, data.reply_table, profiles)
+        batch.build_profiles(spark, *sources, profiles)
         runs.append(rows_of(profiles.read(spark)))
     assert runs[0] == runs[1] != []

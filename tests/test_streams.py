@@ -253,7 +253,7 @@ def test_a_running_service_reads_the_clock_and_the_subscribers_anew(spark, topic
 
 def test_the_live_query_notifies_of_what_is_active_by_the_wall_clock(spark, tmp_path):
     now = int(time.time())
-    periods = {"over": (0, now), "lunch": (0, now + DAY), "early": (now + DAY, now + 2 * DAY), "supper": (now - 1, 2**40)}
+    periods = {"over": (0, now), "lunch": (0, now + DAY), "early": (now + DAY, 2**40), "supper": (now - 1, 2**40)}
     messages = [json.dumps(offer(name, "diner", *period)).encode() for name, period in periods.items()]
     records = [(None, message, "made.up", 0, i, i * 10**6, 1) for i, message in enumerate(messages)]
     tables = {"campaign_topic": records, "subscribers_restaurants": [("ann", "diner"), ("bob", "cafe")]}
@@ -311,7 +311,7 @@ def test_a_fix_out_of_order_joins_two_sessions(spark, either_store, topic, sink,
         job.drain()
 
 
-def test_a_cooldown_outlasts_a_failure(spark, either_store, topic, campaigns, sink, checkpoint):
+def test_a_cooldown_outlasts_a_failure(spark, topic, campaigns, sink, checkpoint):
     outage = Outage(sink)
     job = presence.alert_with_cooldown(spark, topic, campaigns, outage, checkpoint)
     topic.send(NOW + 300, *[ping("ann", NOW + moment, HERE) for moment in (600, 599, 0)])
