@@ -22,8 +22,8 @@ from nearcast.llm.batches import Ragged, ragged
 from nearcast.operators.dedup import top_per_key
 from nearcast.scratch import materialize
 
-# Bounds are loosened by this share of the largest squared distance, far above any rounding error.
-_ROUNDING = 1e-9
+# Bounds count in this many steps up to the largest squared distance. One spare step covers all float error.
+_BOUND_STEPS = 30_000
 _MATCHES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.int64()})
 
 
@@ -89,25 +89,32 @@ class PivotTable:
 
     def __init__(self, rows: pa.Table, width: int):
         self.ids = rows["vec_id"].to_numpy()
-        self.vectors = _matrix(rows["vector"].combine_chunks(), width)
-        self.distances = ragged(rows["distances"].combine_chunks()).values.reshape(len(rows), -1).T.copy()
-        self._farthest = self.distances.max()
+        distances = ragged(rows["distances"].combine_chunks()).values.reshape(len(rows), -1)
+        self.distances = np.ascontiguousarray(distances.T, np.float32)
+        self._farthest = distances.max()
+        vectors, square = _matrix(rows["vector"].combine_chunks(), width), distances[:, 0].max() ** 2
+        # Floats multiply much faster, and are exact for two vectors whose squares both fit their mantissa.
+        self.vectors = vectors.astype(np.float32 if square < 2**23 else np.float64 if square < 2**52 else np.int64)
 
     def best(self, vector: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the `k` best vectors, best first, and how many had to be scored."""
-        apart = np.zeros(len(self.ids))
-        for of_table, of_query in zip(self.distances, distances):
-            np.maximum(apart, np.abs(of_table - of_query), out=apart)
-        slack = _ROUNDING * max(self._farthest, distances.max()) ** 2
-        bounds = (distances[0] ** 2 + self.distances[0] ** 2 - apart**2) / 2 + slack
-        order = np.argsort(-bounds)
+        differences = self.distances - distances[:, None]
+        apart = np.abs(differences, out=differences).max(axis=0)
+        bounds = (distances[0] ** 2 + self.distances[0] ** 2 - apart**2) / 2
+        # As 16-bit numbers, rounded up, the bounds are sorted in linear time.
+        unit = max(self._farthest, float(distances.max()), 1) ** 2 / _BOUND_STEPS
+        steps = np.ceil(bounds / np.float32(unit) + 1).astype(np.int16)
+        order = np.argsort(-steps, kind="stable")
+
+        number_type = np.int64 if np.int64 in (vector.dtype, self.vectors.dtype) else None
         ids, scores, done = self.ids[:0], self.ids[:0], 0
-        while done < len(order) and (len(ids) < k or bounds[order[done]] >= scores[-1]):
-            tried = order[done : 2 * (done + k)]
+        while done < len(order) and (len(ids) < k or int(steps[order[done]]) * unit >= scores[-1]):
+            tried = order[done : 3 * (done + k)]
             done += len(tried)
-            exact = self.vectors.take(tried, axis=0) @ vector
+            exact = np.matmul(self.vectors.take(tried, axis=0), vector, dtype=number_type, casting="unsafe")
             enters = slice(None) if len(ids) < k else exact >= scores[-1]
-            ids, scores = np.concatenate([ids, self.ids[tried[enters]]]), np.concatenate([scores, exact[enters]])
+            ids = np.concatenate([ids, self.ids[tried[enters]]])
+            scores = np.concatenate([scores, exact[enters].astype(np.int64)])
             top = np.lexsort((ids, -scores))[:k]
             ids, scores = ids[top], scores[top]
         return ids, scores, done
