@@ -3,6 +3,7 @@
 import pytest
 
 from nearcast.llm import queries
+from nearcast.llm.__main__ import main
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -11,3 +12,8 @@ def test_sample_corpus(spark, sample_dir, name):
     expected = run_sql(sample_dir, getattr(queries, f"{name.upper()}_SQL"))
     assert expected.num_rows
     assert_same_rows(getattr(queries, name)(spark, sample_dir), expected)
+
+
+def test_the_command_line_writes_a_query_s_result(spark, sample_dir, tmp_path):
+    main(["exact_duplicates", sample_dir, f"{tmp_path}/result"])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/result"), run_sql(sample_dir, queries.EXACT_DUPLICATES_SQL))
