@@ -197,20 +197,33 @@ class _Index:
         """All candidates from different `group`s. The sets of a token's largest group never meet each other."""
         lists = materialize(
             postings.groupBy("token", "group")
-            .agg(F.count("*").alias("rows"), F.min("size").alias("size"))
+            .agg(F.count("*").alias("rows"), F.min("size").alias("least_size"), F.max("size").alias("most_size"))
             .groupBy("token")
             .agg(
                 F.sum("rows").alias("total"),
                 F.max(F.struct("rows", "group")).alias("largest"),
-                F.min("size").alias("least_size"),
+                F.min("least_size").alias("least_size"),
+                F.max("most_size").alias("most_size"),
             )
             .where("total > largest.rows")
         )
         mixed = HotKeys(lists.select("token", "total")).join(postings, lists, "token", spread_by="set_id")
-        hopeful = materialize(mixed.where(self._similarity.suffices(F.col("rest"), F.col("size"), F.col("least_size"))))
-        outsiders = hopeful.where("group != largest.group").select("token", "set_id", "size", "rest", "group")
-        others = hopeful.select("token", F.struct("set_id", "size", "rest", "group").alias("other"))
-        return self._candidates(tiled_join(outsiders, others, "token").where("group != other.group"))
+        # A posting seeks only the sizes of partner for which enough of it remains, in classes one percent wide.
+        percent = self._similarity.percent
+        least = F.greatest("least_size", self._similarity.least_overlap(F.col("size")))
+        most = F.least("most_size", F.floor(F.col("rest") * (100 + percent) / percent) - F.col("size"))
+        hopeful = materialize(mixed.where(least <= most))
+
+        def size_class(size: Column | str) -> Column:
+            return F.floor(100 * F.log(size))
+
+        key = F.struct("token", "size_class").alias("key")
+        sought = F.explode(F.sequence(size_class(least), size_class(most)))
+        outsiders = hopeful.where("group != largest.group").withColumn("size_class", sought)
+        others = hopeful.withColumn("size_class", size_class("size"))
+        posting = ["set_id", "size", "rest", "group"]
+        met = tiled_join(outsiders.select(key, *posting), others.select(key, F.struct(*posting).alias("other")), "key")
+        return self._candidates(met.where("group != other.group"))
 
     def _candidates(self, met: DataFrame) -> DataFrame:
         """Sets overlap only from their first common token on, so enough must remain of both behind it."""
