@@ -7,9 +7,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # Work arrays are some tens of times the size of their text, so this is what bounds a task's memory.
 SLICE_BYTES = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Ragged(NamedTuple):
@@ -50,6 +52,15 @@ def ragged(lists: pa.ListArray) -> Ragged:
     return Ragged(lists.flatten().to_numpy(), bounds_of(lists.value_lengths().to_numpy()))
 
 
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark send texts to Python a slice at a time, unless the session sets a size of its own.
+
+    Its default, 10,000 rows, is tens of megabytes of text, held several times over outside the heap.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, str(SLICE_BYTES))
+
+
 def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole texts of about `size` bytes."""
     starts = bounds_of(pc.binary_length(texts).to_numpy())[:-1]

@@ -24,7 +24,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.llm.batches import Ragged, bounds_of, hash_strings, scramble, small_batches, split_words
+from nearcast.llm.batches import (
+    Ragged,
+    bounds_of,
+    hash_strings,
+    limit_arrow_batches,
+    scramble,
+    small_batches,
+    split_words,
+)
 from nearcast.llm.corpus import identified, ids_and_texts
 from nearcast.llm.joins import HotKeys, broadcast_if_few
 from nearcast.operators.components import connected_components
@@ -119,6 +127,7 @@ class _Index:
 
     def __init__(self, documents: DataFrame, similarity: Similarity):
         self._similarity = similarity
+        limit_arrow_batches(documents.sparkSession)
         loners = materialize(self._screen(documents))
         rest = documents.join(broadcast_if_few(loners.select("doc_id")), "doc_id", "anti")
         schema = "doc_id long, size long, digest binary, tokens array<long>"
