@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from nearcast.llm.batches import Ragged, code_points, scramble, small_batches
+from nearcast.llm.batches import Ragged, code_points, limit_arrow_batches, scramble, small_batches
 from nearcast.llm.corpus import ids_and_texts, training_sample
 from nearcast.scratch import materialize
 
@@ -96,6 +96,7 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     is `und` with score 0, as is any text if no language was learned. Every input row gives one row,
     also with a null or repeated id, and no rows give none. Only the text counts, all of it.
     """
+    limit_arrow_batches(docs.sparkSession)
     return ids_and_texts(docs).mapInArrow(partial(_identify, filters), "doc_id long, lang_pred string, score double")
 
 

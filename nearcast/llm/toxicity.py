@@ -20,7 +20,16 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from nearcast.llm.batches import Ragged, bounds_of, hash_strings, ragged, scramble, split_words, text_slices
+from nearcast.llm.batches import (
+    Ragged,
+    bounds_of,
+    hash_strings,
+    limit_arrow_batches,
+    ragged,
+    scramble,
+    split_words,
+    text_slices,
+)
 from nearcast.llm.corpus import ids_and_texts, text_of, training_sample
 from nearcast.scratch import cached
 
@@ -102,11 +111,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text counts, every window of it. A null or empty text has no window and gets the lowest
     score there is. Every input row gives one row, also with a null or repeated id, and no rows give none.
     """
+    limit_arrow_batches(docs.sparkSession)
     return ids_and_texts(docs).select("doc_id", model.score(F.col("text")).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, limit: float = 0.5) -> DataFrame:
     """The rows that `score_toxicity` puts below `limit`, with all their columns; each row is judged by itself."""
+    limit_arrow_batches(docs.sparkSession)
     return docs.where(model.score(text_of(docs)) < limit)
 
 
