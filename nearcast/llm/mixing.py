@@ -6,6 +6,9 @@ sampling without replacement through a splitting method", 1998): words move at r
 document to the other until one of them is all in or all out, which changes neither's chance nor
 their sum. Each node of a tree settles a few hundred documents and passes its one open document up.
 A source thus misses its target only by the rounding of the last open document, at the root.
+
+Small partners could never settle a document that is a large part of its source. Such documents are
+therefore paired first, the last of them with all the others as one, whose common fraction it shifts.
 """
 
 from collections.abc import Callable
@@ -25,6 +28,8 @@ from nearcast.scratch import materialize
 # A source's weight, from its name and its position among all sources (from 0, by code point, null last).
 Weight = Callable[[Column, Column], Column]
 
+_LARGE_SHARE = 1 / 32
+
 
 def plan_mix(
     docs: DataFrame, weight: Weight, budget: float = 1.0, max_copies: int = 3, seed: int = 0, fan_in: int = 256
@@ -77,7 +82,7 @@ def _plan(documents: DataFrame, weight: Weight, budget: float, max_copies: int,
     rate = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rated = materialize(hot.join(sizes, targets, "key", spread_by="doc_id").withColumn("rate", rate))
 
-    rounded_up = _round(rated, sources.agg(F.max("documents")).first()[0] or 1, seed, fan_in)
+    rounded_up = _round(rated, hot, sources.agg(F.max("documents")).first()[0] or 1, seed, fan_in)
     copies = (F.floor("rate") + F.zeroifnull("extra")).cast("int")
     return rated.join(rounded_up, "doc_id", "left").select(
         *["doc_id", "source", "size", "source_size", "target"],
@@ -99,29 +104,40 @@ def _target(sources: DataFrame, budget: float, max_copies: int) -> Column:
         level, capped = (budget * words - capped_words) / open_weight, now_capped
 
 
-def _round(rated: DataFrame, most_documents: int, seed: int, fan_in: int) -> DataFrame:
+def _round(rated: DataFrame, hot: HotKeys, most_documents: int, seed: int, fan_in: int) -> DataFrame:
     """`doc_id` and `extra` = 1 for the documents whose fraction of a copy, `mass` words, is rounded up."""
-    is_open = (F.col("mass") > 0) & (F.col("mass") < F.col("size"))
-    items = rated.selectExpr("key", "documents AS nodes", "doc_id", "size", "(rate - floor(rate)) * size AS mass")
-    levels = []
-    while not levels or fan_in ** len(levels) < most_documents:
-        level = F.lit(len(levels))
-        node = F.pmod(F.xxhash64(F.lit(seed), level, F.lit("node"), "doc_id"), F.col("nodes"))
-        draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), level, F.lit("draw"), "doc_id"), 11) / 2**53
-        # With the largest documents first, the one left open tends to be small.
-        members = F.sort_array(F.collect_list(F.struct("size", "doc_id", "mass", draw.alias("draw"))), asc=False)
-        nodes = (
-            items.where(is_open)
-            .withColumn("nodes", F.ceil(F.col("nodes") / fan_in))
-            .groupBy("key", "nodes", node)
-            .agg(members.alias("of"))
-            .withColumn("mass", F.arrow_udf(_pivot, "array<double>")("of.size", "of.mass", "of.draw"))
-        )
-        items = nodes.select("key", "nodes", F.inline(F.arrays_zip("of.doc_id", "of.size", "mass")))
-        nearest = F.when(2 * F.col("mass") >= F.col("size"), F.col("size")).otherwise(0)
-        items = materialize(items.withColumn("mass", F.when(F.col("nodes") == 1, nearest).otherwise(F.col("mass"))))
-        levels.append(items)
-    return reduce(DataFrame.union, levels).where("mass >= size").select("doc_id", F.lit(1).alias("extra"))
+    is_large = F.col("size") > _LARGE_SHARE * F.col("source_size")
+    parties = rated.groupBy("key", "rate", F.when(is_large, F.col("doc_id")).alias("doc_id"))
+    parties = parties.agg(F.sum("size").alias("size"))
+    opening = _settle(parties.selectExpr("*", "1 AS nodes", "(rate - floor(rate)) * size AS mass"), seed, level=0)
+
+    fractions = opening.where("doc_id IS NULL").selectExpr("key", "mass / size AS fraction")
+    items = hot.join(rated.where(~is_large & (F.col("size") > 0)), fractions, "key", spread_by="doc_id")
+    levels = [items.selectExpr("key", "documents AS nodes", "doc_id", "size", "fraction * size AS mass")]
+    while fan_in ** (len(levels) - 1) < most_documents:
+        levels.append(_settle(levels[-1].withColumn("nodes", F.ceil(F.col("nodes") / fan_in)), seed, len(levels)))
+    return reduce(DataFrame.union, levels, opening).where("mass >= size").select("doc_id", F.lit(1).alias("extra"))
+
+
+def _settle(items: DataFrame, seed: int, level: int) -> DataFrame:
+    """Deal each source's open items to its `nodes` and leave one open in each; a root leaves no document open."""
+    mass, size, is_document = F.col("mass"), F.col("size"), F.isnotnull("doc_id")
+
+    def random(purpose: str) -> Column:
+        return F.xxhash64(F.lit(seed), F.lit(level), F.lit(purpose), "key", "doc_id")
+
+    draw = (F.shiftrightunsigned(random("draw"), 11) / 2**53).alias("draw")
+    # With the largest documents first, the one left open tends to be small.
+    members = F.sort_array(F.collect_list(F.struct(is_document, size, "doc_id", mass, draw)), asc=False)
+    settled = (
+        items.where((mass > 0) & (mass < size))
+        .groupBy("key", "nodes", F.pmod(random("node"), F.col("nodes")))
+        .agg(members.alias("of"))
+        .withColumn("mass", F.arrow_udf(_pivot, "array<double>")("of.size", "of.mass", "of.draw"))
+        .select("key", "nodes", F.inline(F.arrays_zip("of.doc_id", "of.size", "mass")))
+    )
+    nearest = F.when(2 * mass >= size, size).otherwise(0)
+    return materialize(settled.withColumn("mass", F.when(is_document & (F.col("nodes") == 1), nearest).otherwise(mass)))
 
 
 def _pivot(sizes: pa.Array, masses: pa.Array, draws: pa.Array) -> pa.Array:

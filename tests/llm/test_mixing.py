@@ -66,6 +66,14 @@ def test_rounding_keeps_the_sum_and_every_document_s_chance():
     assert (masses / sizes).mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
+def test_a_giant_document_has_its_fair_chance_and_the_others_make_up_for_it(spark):
+    sizes = [1000] + [40] * 50
+    rows = [(100 * source + i, "w " * size, None, str(source)) for source in range(200) for i, size in enumerate(sizes)]
+    plan = plan_mix(documents(spark, rows), lambda source, position: F.lit(1), budget=0.4)
+    assert set(rows_of(plan.groupBy("source").sum("taken").drop("source"))) == {(1200,)}
+    assert rows_of(plan.where("size = 1000"), "avg(copies)")[0][0] == pytest.approx(0.4, abs=0.1)
+
+
 def test_the_mix_repeats_whole_rows_and_passes_over_odd_ones(spark):
     rows = [(1, "a b", None, "wanted")] * 2 + [(None, "a", None, "wanted"), (2, None, "x", "wanted")]
     rows += [(3, "w " * 300_000, None, "unweighted"), (4, "c", None, None)]
