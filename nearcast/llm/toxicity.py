@@ -12,6 +12,7 @@ all, and the words that both kinds of text use alike are taken out of the traini
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from nearcast.llm.batches import (
     limit_arrow_batches,
     ragged,
     scramble,
+    small_batches,
     split_words,
     text_slices,
 )
@@ -36,6 +38,7 @@ from nearcast.scratch import cached
 _CODE_BYTES = 8
 _STEM_LETTERS = 5
 _FOLDS = 4
+_TEXTS_PER_CALL = 256
 _LEAST_SAMPLES = 8
 # A code is typical of one kind of text if it is this many times as common there, beyond chance.
 _TYPICAL_RATIO = 8
@@ -96,13 +99,10 @@ def fit_toxicity(
     """
     labels = labels.select("doc_id", labels["toxic"].cast("int").alias("label")).where("label IN (0, 1)").dropna()
     totals = dict(labels.distinct().groupBy("label").count().collect())
-    sample = _fetch(training_sample(docs, labels, sample_rows), sample_bytes)
-    texts = sample["text"].combine_chunks()
-    coded = [codes for rows in text_slices(texts) for codes in _encode(texts[rows]).split()]
-    originals = _originals(coded)
-    toxic = sample["label"].to_numpy()[originals] == 1
     prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 2)
-    return _calibrate([coded[i] for i in originals], toxic, prior, window)
+    model = _calibrate(*_originals(_fetch(training_sample(docs, labels, sample_rows), sample_bytes)), prior, window)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -147,19 +147,24 @@ def _encode(texts: pa.Array) -> Ragged:
     return Ragged(codes.values, codes.bounds[chunks.bounds])
 
 
-def _originals(texts: Sequence[np.ndarray], bands: int = 8) -> list[int]:
-    """The first of each family of near copies, by MinHash. A family's own words would pass for toxic ones."""
+def _originals(sample: pa.Table, bands: int = 8) -> tuple[list[np.ndarray], np.ndarray]:
+    """The codes and labels of the first of each family of near copies, whose own words would pass for toxic ones.
+
+    Families are told by MinHash, in `bands` of two hashes.
+    """
     factors = scramble(np.arange(1, 2 * bands + 1, dtype=np.uint64))[:, None] | np.uint64(1)
-    seen, originals = set(), []
-    for number, codes in enumerate(texts):
-        if len(codes):
-            phrases = sum(np.roll(codes, shift) * factors[shift] for shift in range(4))
-            least = [(phrases * factor).min() for factor in factors]
-            signatures = set(zip(least[:bands], least[bands:]))
-            if seen.isdisjoint(signatures):
-                originals.append(number)
-            seen |= signatures
-    return originals
+    seen, texts, labels = set(), [], []
+    for batch in small_batches(sample.to_batches()):
+        for codes, label in zip(_encode(batch["text"]).split(), batch["label"].to_pylist()):
+            if len(codes):
+                phrases = sum(np.roll(codes, shift) * factors[shift] for shift in range(4))
+                least = [int((phrases * factor).min()) for factor in factors]
+                signatures = {first ^ second for first, second in batched(least, 2)}
+                if seen.isdisjoint(signatures):
+                    texts.append(codes)
+                    labels.append(label)
+                seen |= signatures
+    return texts, np.array(labels, bool)
 
 
 def _calibrate(texts: Sequence[np.ndarray], toxic: np.ndarray, prior: float, window: int) -> ToxicityModel:
@@ -168,8 +173,9 @@ def _calibrate(texts: Sequence[np.ndarray], toxic: np.ndarray, prior: float, win
     folds = np.arange(len(texts)) * _FOLDS // max(len(texts), 1)
     unseen = []
     for fold in range(_FOLDS):
-        tried = _joined([texts[i] for i in np.flatnonzero(folds == fold)], np.uint64)
-        unseen += trainer.train(folds != fold).gains(tried).split()
+        dictionaries = trainer.train(folds != fold)
+        for tried in batched(compress(texts, folds == fold), _TEXTS_PER_CALL):
+            unseen += dictionaries.gains(_joined(tried, np.uint64)).split()
     gains = _joined(unseen, np.int64)
 
     # Both kinds are sampled up to the same size; these weights restore their true shares.
@@ -186,9 +192,9 @@ class _Trainer:
     """Trains a pair of dictionaries on any part of the sample."""
 
     def __init__(self, texts: Sequence[np.ndarray], toxic: np.ndarray, window: int):
-        used = _joined([pc.unique(codes).to_numpy() for codes in texts], np.uint64)
-        coded = pa.array(used.values).dictionary_encode()
-        self._vocabulary, self._used = coded.dictionary.to_numpy(), Ragged(coded.indices.to_numpy(), used.bounds)
+        coded = pa.chunked_array(texts, pa.uint64()).dictionary_encode().chunks
+        self._vocabulary = coded[-1].dictionary.to_numpy() if coded else np.zeros(0, np.uint64)
+        self._used = _joined([np.unique(text.indices.to_numpy()) for text in coded], np.int32)
         self._toxic, self._window = toxic, window
 
     def train(self, chosen: np.ndarray) -> Dictionaries:
@@ -226,8 +232,8 @@ def _is_typical(here: np.ndarray, there: np.ndarray, examples: int) -> np.ndarra
 def _compressed_lengths(frames: Sequence[bytes], dictionary: bytes) -> np.ndarray:
     # Read as plain content, both dictionaries price a match alike; only what they contain differs.
     content = zstandard.ZstdCompressionDict(dictionary + b"\xff" * 16, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-    compress = zstandard.ZstdCompressor(level=5, dict_data=content).compress
-    return np.fromiter(map(len, map(compress, frames)), np.int64, len(frames))
+    compressor = zstandard.ZstdCompressor(level=5, dict_data=content)
+    return np.fromiter(map(len, map(compressor.compress, frames)), np.int64, len(frames))
 
 
 def _features(gains: Ragged, threshold: int) -> np.ndarray:
