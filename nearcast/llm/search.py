@@ -49,7 +49,7 @@ def top_inner_products(
     pivots: int = 16,
     pivot_sample: int = 2_048,
     candidate_block: int = 8_192,
-    query_block: int = 1_024,
+    query_block: int = 16_384,
 ) -> DataFrame:
     """`query_id`, `rank` (from 1), `vec_id` and `score` for each query's `k` best other vectors, or all if fewer.
 
