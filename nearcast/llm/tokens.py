@@ -20,6 +20,7 @@ from nearcast.llm.corpus import ids_and_texts
 ID_TYPE = np.dtype("<u4")
 _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
+_SLICE_BYTES = 1 << 20
 
 
 def tokenize_into_pieces(
@@ -49,7 +50,9 @@ def _pieces(
     # Spark already runs a task on every core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     encoder = None
-    for batch in small_batches(batches):
+    for batch in small_batches(batches, _SLICE_BYTES):
+        # The tokenizer allocates outside Arrow's pool, so what that pool keeps in reserve is lost to it.
+        pa.default_memory_pool().release_unused()
         encoder = encoder or (_WordEncoder if by_word else _TextEncoder)(definition.value)
         tokens = encoder.encode(batch["text"])
         ids, totals = np.insert(tokens.values, tokens.bounds[1:], end_id), tokens.lengths + 1
@@ -90,9 +93,8 @@ class _WordEncoder(_TextEncoder):
         suffix = getattr(self._tokenizer.model, "end_of_word_suffix", None)
         if not suffix:
             raise ValueError("by_word needs a tokenizer that marks the ends of words")
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        vocabulary = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size(with_added_tokens=False)))
+        self._ends_word = np.array([token.endswith(suffix) for token in vocabulary] + [False])
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> Ragged:
@@ -104,7 +106,8 @@ class _WordEncoder(_TextEncoder):
         head = pc.if_else(is_latin, pc.ascii_lower(letters), spellings)
         has_tail = pc.and_(is_latin, pc.not_equal(letters, spellings))
         tail = pc.replace_substring_regex(pc.if_else(has_tail, spellings, None), "^[^[:punct:]]+", "").fill_null("")
-        encoded = pc.binary_join_element_wise(self._look_up(head), self._look_up(tail), b"").take(words.values)
+        parts = self._look_up(pa.concat_arrays([head, tail]))
+        encoded = pc.binary_join_element_wise(parts[: len(head)], parts[len(head) :], b"").take(words.values)
         ends = bounds_of(pc.binary_length(encoded).to_numpy())[words.bounds] // ID_TYPE.itemsize
         return Ragged(np.frombuffer(encoded.buffers()[2] or b"", ID_TYPE, ends[-1]), ends)
 
@@ -128,7 +131,7 @@ class _WordEncoder(_TextEncoder):
     def _encode_plain(self, words: Sequence[str]) -> Ragged:
         """Words of letters end in one marked token each, so many can be encoded as one text and cut apart again."""
         ids = self._encode_all([" ".join(call) for call in batched(words, _WORDS_PER_CALL)]).values
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        ends = np.flatnonzero(self._ends_word.take(ids, mode="clip")) + 1
         return Ragged(ids, np.concatenate(([0], ends))) if len(ends) == len(words) else self._encode_all(words)
 
 
