@@ -8,7 +8,7 @@ stored. A batch reads the version that the one before it left, so it can be repl
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from nearcast.functions.times import FIRST_EPOCH
@@ -17,7 +17,7 @@ from nearcast.plans.pings import LATENESS_SECONDS, PING_KEY
 from nearcast.schemas import ARRIVAL_ORDER
 from nearcast.scratch import cached
 from nearcast.sources.base import Batch
-from nearcast.sources.tables import VersionedTable
+from nearcast.sources.tables import UpsertTable, VersionedTable
 
 
 class Clock:
@@ -26,15 +26,53 @@ class Clock:
     def __init__(self, checkpoint: str):
         self._readings = VersionedTable(f"{checkpoint}/clock", "id bigint")
 
+    def read(self, spark: SparkSession) -> int:
+        return _reading(self._readings.read(spark))
+
     def advance(self, rows: DataFrame, moment: Column | str, batch: Batch) -> tuple[int, int]:
         """The reading before this batch, and after the greatest `moment` of its rows."""
         spark = rows.sparkSession
-        before = max((row.id for row in self._readings.read_before(spark, batch).collect()), default=FIRST_EPOCH - 1)
+        before = _reading(self._readings.read_before(spark, batch))
         after = rows.agg(F.greatest(F.max(F.unix_seconds(moment)), F.lit(before))).first()[0]
         self._readings.write(spark.range(after, after + 1, numPartitions=1), batch)
         return before, after
 
 
+def _reading(version: DataFrame) -> int:
+    return max((row.id for row in version.collect()), default=FIRST_EPOCH - 1)
+
+
+class WaitingRoom:
+    """Holds rows until its `clock` reaches their epoch second `due`.
+
+    A batch writes only its own early rows, sorted by `due`, and reads only the stretch that the clock
+    has just passed. Rows that have left are cleared out when the table next merges its changes.
+    """
+
+    def __init__(self, checkpoint: str):
+        self.clock = Clock(checkpoint)
+        self._path = f"{checkpoint}/waiting"
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The rows that are still waiting."""
+        now = self.clock.read(spark)
+        return self._table(now).read(spark).where(F.col("due") > now)
+
+    def exchange(self, newcomers: DataFrame, before: int, after: int, batch: Batch) -> DataFrame:
+        """Take in the `newcomers`, and return all rows that leave as the clock moves from `before` to `after`."""
+        table = self._table(after)
+        table.write(newcomers, batch)
+        held = table.unmerged_before(newcomers.sparkSession, batch)
+        present = newcomers if held is None else newcomers.unionByName(held.where(F.col("due") > before))
+        return present.where(F.col("due") <= after)
+
+    def _table(self, now: int) -> UpsertTable:
+        def still_waiting(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("due") > now).hint("rebalance").sortWithinPartitions("due")
+
+        return UpsertTable(self._path, still_waiting)
+
+
 class RecentPings:
     """Lets one ping per client and second through, and none that is `lateness` seconds behind an earlier batch.
 

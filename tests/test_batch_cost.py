@@ -15,7 +15,7 @@ from nearcast.sources.tables import ParquetTable
 from nearcast.streaming import pings, presence
 from nearcast.streaming.advertising import advertise
 from nearcast.streaming.memory import RecentPings
-from nearcast.streaming.notifications import notify_on_arrival
+from nearcast.streaming.notifications import notify_on_arrival, release_when_due, waiting_room
 from tests.helpers import Feed, TopicFeed, offer, ping, placed, rows_of
 
 HERE, NOWHERE = (48.1, 11.5), (0.0, 0.0)
@@ -99,6 +99,24 @@ def test_geofences_write_only_the_clients_that_moved(spark, tmp_path, campaigns,
     assert rows_in_zone_files() == 3000 * history + 1
 
 
+def test_releasing_touches_only_the_messages_that_come_or_fall_due(spark, tmp_path, history, rows_read):
+    def rows_in_waiting_files():
+        return sum(pq.read_metadata(file).num_rows for file in tmp_path.glob("checkpoint/waiting/**/*.parquet"))
+
+    topic, released = TopicFeed(tmp_path / "topic"), ParquetTable(f"{tmp_path}/released")
+    job = release_when_due(spark, topic, released, ParquetTable(f"{tmp_path}/expired"), f"{tmp_path}/checkpoint")
+    topic.send(10, *[offer(f"campaign-{i}", "diner", 100 + i, DAY) for i in range(3000 * history)])
+    job.drain()
+
+    rows_read.clear()
+    topic.send(105, offer("tomorrow", "diner", DAY, 2 * DAY))
+    job.drain()
+    assert 5 <= sum(rows_read.values()) <= 300
+    assert rows_in_waiting_files() == 3000 * history + 1
+    assert rows_of(released.read(spark), "due") == [(due,) for due in range(101, 106)]
+    assert waiting_room(job.checkpoint).read(spark).count() == 3000 * history - 4
+
+
 def test_a_client_and_campaign_with_a_third_of_the_replies_spread_over_all_tasks(spark):
     events = spark.range(9_000).selectExpr(
         "id % 2 = 0 AS is_reply",

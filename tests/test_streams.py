@@ -281,6 +281,19 @@ def test_an_early_message_waits_for_the_clock(spark, topic, sink, checkpoint):
     assert waiting_room(checkpoint).read(spark).isEmpty()
 
 
+def test_waiting_messages_survive_a_failure_of_the_batch_that_releases_them(spark, topic, sink, checkpoint):
+    expired = ParquetTable(f"{checkpoint}-expired")
+    topic.send(10, offer("lunch", "diner", 100, 200))
+    release_when_due(spark, topic, sink, expired, checkpoint).drain()
+    topic.send(150, offer("dinner", "diner", 500, 600))
+    with pytest.raises(StreamingQueryException, match="rehearsed outage"):
+        release_when_due(spark, topic, Outage(sink), expired, checkpoint).drain()
+
+    release_when_due(spark, topic, sink, expired, checkpoint).drain()
+    assert rows_of(sink.read(spark), "adv_campaign_id", "status") == [("lunch", "deferred")]
+    assert rows_of(waiting_room(checkpoint).read(spark), "adv_campaign_id") == [("dinner",)]
+
+
 def test_a_message_from_a_lagging_partition_is_released_at_once(spark, topic, sink, checkpoint):
     for arrival, message in [(500, {}), (10, offer("lunch", "diner", 100, 900))]:
         topic.send(arrival, message)
