@@ -1,4 +1,4 @@
-"""Totals over the periods that hold a moment, for keys with too many periods to try one by one.
+"""Finding the periods that hold a moment, for keys with too many periods to try one by one.
 
 Time is cut into aligned blocks of 1, 16, 256 and so on seconds, as in a segment tree. A period is
 the union of a few dozen blocks, and a moment lies in one block of each size. Periods are summed up
@@ -39,3 +39,21 @@ def totals_at(
     )
     lookups = moments.selectExpr("*", _LEVELS).withColumn("_block", F.call_function("shiftright", second, "_shift"))
     return lookups.join(blocks, block_key).drop("_shift", "_block")
+
+
+def starts_and_spans(periods: DataFrame, start: str, end: str) -> tuple[DataFrame, DataFrame]:
+    """The two sides of a search for overlaps, each with a `time_block` to join on. No period may end before it starts.
+
+    Of two periods that overlap, one starts within the other, and that start meets that span in exactly
+    one block. A span takes at most two blocks, of one to four times its own length, so periods far
+    apart in time never meet. A start takes one block of each size in use, of which there are at most 24.
+    """
+    first, last = f"unix_seconds({start})", f"unix_seconds({end})"
+    sized = periods.selectExpr("*", f"int(2 * ceil(log(4, {last} - {first} + 1))) AS _shift")
+    shifts = F.lit([shift for (shift,) in sized.select("_shift").distinct().collect()]).cast("array<int>")
+
+    def in_blocks(rows: DataFrame, until: str) -> DataFrame:
+        numbers = F.explode(F.expr(f"sequence(shiftright({first}, _shift), shiftright({until}, _shift))"))
+        return rows.withColumn("_block", numbers).select(*periods.columns, F.expr("_block * 64 + _shift AS time_block"))
+
+    return in_blocks(periods.withColumn("_shift", F.explode(shifts)), first), in_blocks(sized, last)

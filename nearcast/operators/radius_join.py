@@ -10,6 +10,7 @@ shuffles by cell, where adaptive execution splits a crowded cell over several ta
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,10 +31,17 @@ def within_radius(points: DataFrame, sites: DataFrame, metres: int, how: str = "
     return _Grid(metres).join(points, sites, how).withColumn("distance", distance_m(CLIENT, SITE))
 
 
-def within_radius_tiled(points: DataFrame, sites: DataFrame, metres: int) -> DataFrame:
-    """Like `within_radius`, where one place may be crowded on both sides. Both are read more than once."""
+def within_radius_tiled(points: DataFrame, sites: DataFrame, metres: int, same: Sequence[str] = ()) -> DataFrame:
+    """Like `within_radius`, where one place may be crowded on both sides. Both are read more than once.
+
+    Only rows that agree in the columns `same` meet; the result does not have these.
+    """
     grid = _Grid(metres)
-    candidates = tiled_join(grid.locate(points), grid.cover(sites), "_cell").drop("_cell")
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("_cell", F.struct("_cell", *same)).drop(*same)
+
+    candidates = tiled_join(keyed(grid.locate(points)), keyed(grid.cover(sites)), "_cell").drop("_cell")
     return candidates.where(grid.is_close()).withColumn("distance", distance_m(CLIENT, SITE))
 
 

@@ -6,20 +6,31 @@ from pyspark.sql import functions as F
 from nearcast.functions.geo import CLIENT, SITE, cell_index
 from nearcast.operators.components import connected_components
 from nearcast.operators.linkage import spanning_links
+from nearcast.operators.periods import starts_and_spans
 from nearcast.operators.radius_join import within_radius_tiled
 from nearcast.plans.proximity import ZONE_RADIUS_M, placements, site_campaigns, sites, uncovered_fixes
 from nearcast.scratch import materialize
 
 
 def zone_overlaps(campaigns: DataFrame, metres: int = ZONE_RADIUS_M) -> DataFrame:
-    """The pairs of campaigns whose zones meet while both are running."""
+    """The pairs of campaigns whose zones meet while both are running.
+
+    Campaigns meet by place and time at once, so years of them on one point are not all paired.
+    """
     timed = placements(campaigns, "start_time", "end_time").where(F.col("start_time") < F.col("end_time"))
-    a, b = timed.toDF("campaign_a", *CLIENT, "start_a", "end_a"), timed.toDF("campaign_b", *SITE, "start_b", "end_b")
-    start, end = F.greatest("start_a", "start_b"), F.least("end_a", "end_b")
+    starts, spans = starts_and_spans(timed, "start_time", "end_time")
+    late = starts.toDF("late", *CLIENT, "late_start", "late_end", "time_block")
+    early = spans.toDF("early", *SITE, "early_start", "early_end", "time_block")
     return (
-        within_radius_tiled(a, b, 2 * metres)
-        .where((F.col("campaign_a") < F.col("campaign_b")) & (start < end))
-        .select("campaign_a", "campaign_b", "distance", start.alias("overlap_start"), end.alias("overlap_end"))
+        within_radius_tiled(late, early, 2 * metres, same=["time_block"])
+        .where("(early_start < late_start OR early_start = late_start AND early < late) AND late_start < early_end")
+        .select(
+            F.least("early", "late").alias("campaign_a"),
+            F.greatest("early", "late").alias("campaign_b"),
+            "distance",
+            F.col("late_start").alias("overlap_start"),
+            F.least("early_end", "late_end").alias("overlap_end"),
+        )
     )
 
 
