@@ -3,18 +3,22 @@
 Clients and restaurants fall into communities, mostly neighbourhoods, which label propagation finds:
 each side in turn takes the label most common among its partners. A client is offered what their
 community subscribes to most. Clients are never paired with each other or scored against all
-restaurants, so the work grows only with the number of subscriptions.
+restaurants, so the work grows only with the number of subscriptions. Chains, clients who follow
+everything and the top of the overall chart, which every client looks up, are dealt out over many tasks.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from nearcast.operators.dedup import first_per_key, top_per_key
+from nearcast.operators.hot_keys import HotKeys
 from nearcast.operators.ordered import rows_before
 from nearcast.plans.campaigns import distinct_subscribers
 from nearcast.scratch import materialize
 
 _SUBSCRIPTION = ["client_id", "restaurant_id"]
+_CHART_ENTRY = ["community", "restaurant_id"]
+_CHART_PLACE = ["community", "place"]
 _EVERYONE = -1
 
 # A restaurant this many times the mean size spans communities, so its vote begins to count less.
@@ -28,17 +32,19 @@ def recommend(subscriptions: DataFrame, count: int = 5, passes: int = 3) -> Data
     """
     members = materialize(client_communities(subscriptions, passes))
     readers = members.withColumn("community", F.explode(F.array("community", F.lit(_EVERYONE))))
-    followed = subscriptions.join(readers, "client_id")
-    followers = followed.groupBy("community", "restaurant_id").count()
+    busy = HotKeys(members.select("client_id", "subscriptions"))
+    followed = busy.join(subscriptions, readers, "client_id", spread_by="restaurant_id")
+    followers = followed.groupBy(*_CHART_ENTRY).count()
     charts = materialize(rows_before(followers, ["community"], [F.desc("count"), "restaurant_id"], "place"))
 
     # The places open to a client lie right after the top of a chart or after one of their own restaurants.
-    taken = followed.join(charts, ["community", "restaurant_id"]).where(F.col("place") < F.col("subscriptions") + count)
+    own = HotKeys(charts.select(*_CHART_ENTRY, "count")).join(followed, charts, _CHART_ENTRY, spread_by="client_id")
+    taken = own.where(F.col("place") < F.col("subscriptions") + count).drop("restaurant_id", "count")
+    starts = materialize(readers.withColumn("place", F.lit(-1)).unionByName(taken))
+    sought = starts.selectExpr("client_id", "community", f"explode(sequence(place + 1, place + {count})) AS place")
     candidates = (
-        readers.withColumn("place", F.lit(-1))
-        .unionByName(taken.drop("restaurant_id", "count"))
-        .selectExpr("client_id", "community", f"explode(sequence(place + 1, place + {count})) AS place")
-        .join(charts, ["community", "place"])
+        HotKeys(sought.groupBy(*_CHART_PLACE).count())
+        .join(sought, charts, _CHART_PLACE, spread_by="client_id")
         .join(subscriptions, _SUBSCRIPTION, "left_anti")
         .select(*_SUBSCRIPTION, (F.col("community") == _EVERYONE).alias("fallback"), "place")
     )
@@ -50,9 +56,11 @@ def recommend(subscriptions: DataFrame, count: int = 5, passes: int = 3) -> Data
 def client_communities(subscriptions: DataFrame, passes: int) -> DataFrame:
     """Each client's `community`, a non-negative label, and their number of `subscriptions`."""
     sizes = subscriptions.groupBy("restaurant_id").count()
+    chains, busy = HotKeys(sizes), HotKeys(subscriptions.groupBy("client_id").count())
     weight = F.least(_CHAIN_SIZE * sizes.agg(F.avg("count")).scalar() / F.col("count"), F.lit(1.0))
     # Whole numbers add up the same in any order, which keeps ties, and so the result, repeatable.
-    ties = materialize(subscriptions.join(sizes, "restaurant_id").withColumn("count", F.ceil(1000 * weight)))
+    votes = sizes.withColumn("count", F.ceil(1000 * weight))
+    ties = materialize(chains.join(subscriptions, votes, "restaurant_id", spread_by="client_id"))
 
     def elect(voters: DataFrame, by: str, vote: Column) -> DataFrame:
         tally = voters.groupBy(by, "community").agg(F.sum(vote).alias("votes"), F.count("*").alias("subscriptions"))
@@ -62,8 +70,8 @@ def client_communities(subscriptions: DataFrame, passes: int) -> DataFrame:
     own_label = F.shiftrightunsigned(F.xxhash64("restaurant_id"), 1)
     clients = elect(ties.withColumn("community", own_label), "client_id", F.col("count"))
     for _ in range(passes - 1):
-        restaurants = elect(ties.join(clients, "client_id"), "restaurant_id", F.lit(1))
-        clients = elect(ties.join(restaurants, "restaurant_id"), "client_id", F.col("count"))
+        restaurants = elect(busy.join(ties, clients, "client_id", "restaurant_id"), "restaurant_id", F.lit(1))
+        clients = elect(chains.join(ties, restaurants, "restaurant_id", "client_id"), "client_id", F.col("count"))
     return clients
 
 
