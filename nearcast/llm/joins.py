@@ -1,12 +1,9 @@
-"""Lookups that stay even when one key holds much of the table."""
+"""Broadcasts that stand behind a count."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 # A million rows of a few numbers make a hash table of some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
-_HOT_KEYS_PER_TASK = 4
-_NEVER_HOT = 200
 
 
 def is_few(rows: int) -> bool:
@@ -16,31 +13,3 @@ def is_few(rows: int) -> bool:
 def broadcast_if_few(table: DataFrame, rows: int | None = None) -> DataFrame:
     """Mark a written table of narrow rows for broadcast if its count allows; else its join shuffles."""
     return F.broadcast(table) if is_few(table.count() if rows is None else rows) else table
-
-
-class HotKeys:
-    """The most frequent keys of a table, and into how many parts a join cuts each.
-
-    `counts` has two columns: a key and its number of rows. Only four keys per shuffle partition are
-    fetched. Any other key therefore has less than a quarter of one task's share of the rows.
-    """
-
-    def __init__(self, counts: DataFrame):
-        spark = counts.sparkSession
-        most = _HOT_KEYS_PER_TASK * int(spark.conf.get("spark.sql.shuffle.partitions"))
-        frequent = counts.toDF("key", "rows").where(F.col("rows") > _NEVER_HOT)
-        hot = frequent.orderBy(F.desc("rows")).limit(most).toArrow()
-        self._parts = None
-        if hot.num_rows:
-            part_rows = max(sum(hot["rows"].to_pylist()) / most, _NEVER_HOT)
-            self._parts = spark.createDataFrame(hot).select("key", F.ceil(F.col("rows") / part_rows).cast("int"))
-
-    def join(self, rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner") -> DataFrame:
-        """`rows.join(table, key, how)`, with the rows of a hot key dealt out by their column `spread_by`."""
-        if self._parts is None:
-            return rows.join(table, key, how)
-        parts = F.broadcast(self._parts.toDF(key, "_parts"))
-        count = F.coalesce("_parts", F.lit(1))
-        rows = rows.join(parts, key, "left").withColumn("_part", F.pmod(F.xxhash64(spread_by), count).cast("int"))
-        table = table.join(parts, key, "left").withColumn("_part", F.explode(F.sequence(F.lit(0), count - 1)))
-        return rows.drop("_parts").join(table.drop("_parts"), [key, "_part"], how).drop("_part")
