@@ -14,7 +14,7 @@ from nearcast.llm.jaccard import drop_near_duplicates
 from nearcast.llm.mixing import mix
 from nearcast.llm.packing import pack
 from nearcast.llm.toxicity import drop_toxic
-from nearcast.scratch import materialize
+from nearcast.scratch import materialize_result
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,8 +65,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again."""
-    docs = queries.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    """Apply the stages to the folder's `documents`. Each result is written as Parquet and read again.
+
+    Once a stage's result is written, its working tables and the result before it are removed. So the
+    shared folder holds two results at a time, not one copy of the corpus per stage.
+    """
+
+    def after(count: int) -> DataFrame:
+        if count == 0:
+            return queries.read_table(spark, sf_dir, "documents")
+        _, stage = STAGES[count - 1]
+        return materialize_result(lambda: stage(spark, after(count - 1), sf_dir))
+
+    return after(len(STAGES))
