@@ -6,8 +6,9 @@ from random import Random
 import pytest
 
 import corpus_pipeline
+from nearcast.files import list_names
 from nearcast.llm import queries
-from nearcast.scratch import materialize
+from nearcast.scratch import materialize, shared_root
 from tests.compare import plain_rows, run_sql
 from tests.helpers import rows_of
 from tests.llm.samples import documents, prose, reworded, with_clashing_columns
@@ -48,7 +49,9 @@ def test_odd_rows_and_no_rows_in_every_stage(spark, sample_dir, name, stage):
 
 
 def test_the_whole_run_leaves_one_document_of_a_group_and_fills_its_sequences(spark, sample_dir):
+    tables_before = len(list_names(spark, shared_root(spark)))
     packed = corpus_pipeline.run(spark, sample_dir)
+    assert len(list_names(spark, shared_root(spark))) == tables_before + 1
     group_of = {doc_id: group for doc_id, _, group in plain_rows(run_sql(sample_dir, queries.NEAR_DUPLICATES_SQL))}
     copies = Counter(i for (i,) in rows_of(packed.where("piece = 0"), "doc_id"))
     assert len({group_of[i] for i in copies}) == len(copies) > len(group_of) / 2
