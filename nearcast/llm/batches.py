@@ -73,6 +73,12 @@ def small_batches(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) ->
     for batch in batches:
         for rows in text_slices(batch["text"], size):
             yield batch[rows]
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give back what Arrow keeps in reserve. A Python worker outlives its task and would hold it while idle."""
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[Ragged, pa.Array]:

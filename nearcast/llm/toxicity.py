@@ -27,6 +27,7 @@ from nearcast.llm.batches import (
     hash_strings,
     limit_arrow_batches,
     ragged,
+    release_memory,
     scramble,
     small_batches,
     split_words,
@@ -76,6 +77,7 @@ class ToxicityModel:
         for rows in text_slices(texts):
             gains = self.dictionaries.gains(_encode(texts[rows]))
             scores[rows] = _sigmoid(_features(gains, self.threshold) @ self.weights)
+        release_memory()
         return pa.array(scores)
 
     def score(self, text: Column) -> Column:
@@ -101,7 +103,7 @@ def fit_toxicity(
     totals = dict(labels.distinct().groupBy("label").count().collect())
     prior = (totals.get(1, 0) + 0.5) / (sum(totals.values()) + 2)
     model = _calibrate(*_originals(_fetch(training_sample(docs, labels, sample_rows), sample_bytes)), prior, window)
-    pa.default_memory_pool().release_unused()
+    release_memory()
     return model
 
 
