@@ -6,16 +6,19 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from nearcast.functions.geo import CLIENT, SITE, Position, cartesian, cell_index, chord_m, distance_m, is_within
-from nearcast.functions.times import epoch_day, seconds_between
+from nearcast.functions.times import DAY, epoch_day, second_of_day, seconds_between
 from nearcast.operators.radius_join import within_radius
 from nearcast.operators.timelines import in_stretches, overnight_lane, spaced_out, with_previous
 from nearcast.plans.proximity import ZONE_RADIUS_M, near_sites, per_campaign, placements
+from nearcast.scratch import materialize
 
 # 70 m/s is about 250 km/h.
 FASTEST_PLAUSIBLE_M_PER_S = 70
 
 PRESENCE_KEY = ["client_id", "adv_campaign_id"]
 _PREVIOUS = Position("previous.lat", "previous.lon")
+_NEXT = Position("next.lat", "next.lon")
+_PARTS_PER_TASK = 500_000
 
 
 def _legs(fixes: DataFrame) -> DataFrame:
@@ -78,36 +81,92 @@ def trip_flows(fixes: DataFrame, max_gap: int = 600) -> DataFrame:
 def visits(fixes: DataFrame, campaigns: DataFrame, max_gap: int = 600, metres: int = ZONE_RADIUS_M) -> DataFrame:
     """Unbroken runs of fixes inside one zone. A fix outside it, or a silence over `max_gap` seconds, ends the visit.
 
-    Each fix knows from its predecessor whether it opens a visit. Visits are summed up day by day,
-    and only their parts around midnight are joined across days.
+    A fix lies in many zones, so these matches are never sorted or shuffled: they are summed up into
+    parts of visits as they leave the join. A part that is a whole visit is finished. The others are
+    joined day by day, and only those around midnight across days, in as many tasks as their number needs.
     """
     pair = ["client_id", "site_id"]
-    continues = (F.col("seconds") <= max_gap) & is_within(_PREVIOUS, SITE, metres)
-    opening = F.when(continues, None).otherwise(F.col("ping_time"))
-    parts = (
-        near_sites(_legs(fixes), campaigns, metres)
-        .select(*pair, "day", "ping_time", "distance", opening.alias("entered_at"))
-        .withColumn("entered_at", F.max("entered_at").over(Window.partitionBy(*pair, "day").orderBy("ping_time")))
-        .groupBy(*pair, "day", "entered_at")
-        .agg(
-            F.min("ping_time").alias("first"),
-            F.max("ping_time").alias("last"),
-            F.count("*").alias("fixes"),
-            F.min("distance").alias("distance"),
+
+    def joined(parts: DataFrame, group: str) -> DataFrame:
+        in_order = Window.partitionBy(*pair, group).orderBy("first")
+        return (
+            parts.withColumn("entered_at", F.max("entered_at").over(in_order))
+            .groupBy(*pair, group, "entered_at")
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                F.sum("fixes").alias("fixes"),
+                F.min("distance").alias("distance"),
+            )
         )
-        .withColumn("lane", overnight_lane(F.col("day"), "first", "last", max_gap))
-    )
-    per_site = (
-        parts.withColumn("entered_at", F.max("entered_at").over(Window.partitionBy(*pair, "lane").orderBy("first")))
-        .groupBy(*pair, "lane", "entered_at")
-        .agg(
-            F.max("last").alias("last_seen_at"),
-            seconds_between("entered_at", F.max("last")).alias("dwell_seconds"),
-            F.sum("fixes").alias("fixes"),
-            F.min("distance").alias("min_distance"),
+
+    def reported(whole: DataFrame) -> DataFrame:
+        return whole.select(
+            *pair,
+            "entered_at",
+            F.col("last").alias("last_seen_at"),
+            seconds_between("entered_at", "last").alias("dwell_seconds"),
+            "fixes",
+            F.col("distance").alias("min_distance"),
         )
+
+    parts = materialize(_visit_parts(fixes, campaigns, max_gap, metres))
+    is_whole = F.col("entered_at").isNotNull() & F.col("closes")
+    loose = parts.where(~is_whole)
+    tasks = max(int(fixes.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1 + loose.count() // _PARTS_PER_TASK)
+    by_day = joined(loose.repartition(tasks, "client_id", "day"), "day")
+    in_lanes = by_day.withColumn("lane", overnight_lane(F.col("day"), "first", "last", max_gap))
+    pieced = joined(in_lanes.repartition(tasks, *pair, "lane"), "lane")
+    return per_campaign(reported(parts.where(is_whole)).union(reported(pieced)), campaigns)
+
+
+def _visit_parts(fixes: DataFrame, campaigns: DataFrame, max_gap: int, metres: int) -> DataFrame:
+    """Runs of consecutive fixes of one client and day in one site's zone, as far as they share an Arrow batch.
+
+    A part that opens its visit has `entered_at`, and one that is known to end it `closes`.
+    """
+    keys = ["client_id", "site_id", "day"]
+
+    def sum_up(batches):
+        for batch in filter(len, batches):
+            clients = batch["client_id"].dictionary_encode().indices
+            columns = [batch["second"], batch["day"], batch["site_id"], clients, batch["follows"], batch["distance"]]
+            columns = [column.to_numpy() for column in columns]
+            order = np.lexsort(columns[:4])
+            second, day, site, client, follows, distance = (column[order] for column in columns)
+            breaks = np.diff([day, site, client]).any(axis=0) | (follows[1:] != second[:-1])
+            first = np.flatnonzero(np.append(True, breaks))
+            last = np.append(first[1:], len(order)) - 1
+            yield pa.record_batch(
+                {
+                    **{key: batch[key].take(order[first]) for key in keys},
+                    "first": second[first],
+                    "last": second[last],
+                    "fixes": last - first + 1,
+                    "distance": np.minimum.reduceat(distance, first),
+                    "opens": follows[first] == second[first],
+                    "closes": batch["closes"].take(order[last]),
+                }
+            )
+
+    following = F.lead(F.struct("seconds", *CLIENT)).over(Window.partitionBy("client_id", "day").orderBy("ping_time"))
+    continues = (F.col("seconds") <= max_gap) & is_within(_PREVIOUS, SITE, metres)
+    goes_on = (F.col("next.seconds") <= max_gap) & is_within(_NEXT, SITE, metres)
+    matches = near_sites(_legs(fixes).withColumn("next", following), campaigns, metres).select(
+        *keys,
+        "distance",
+        F.unix_seconds("ping_time").alias("second"),
+        # A fix that opens a visit follows itself. The last fix of a day may have its next one after midnight.
+        F.unix_seconds(F.when(continues, F.col("previous.ping_time")).otherwise(F.col("ping_time"))).alias("follows"),
+        F.coalesce(~goes_on, second_of_day("ping_time") < DAY - max_gap).alias("closes"),
+    )
+    totals = "first bigint, last bigint, fixes bigint, distance int, opens boolean, closes boolean"
+    return (
+        matches.mapInArrow(sum_up, f"{matches.select(*keys).schema.toDDL()}, {totals}")
+        .withColumns({end: F.timestamp_seconds(end) for end in ("first", "last")})
+        .withColumn("entered_at", F.when(F.col("opens"), F.col("first")))
+        .drop("opens")
     )
-    return per_campaign(per_site.drop("lane"), campaigns)
 
 
 def stay_points(fixes: DataFrame, metres: int = 100, min_seconds: int = 600, max_gap: int = 1800) -> DataFrame:
