@@ -3,7 +3,8 @@
 A set that must share n members with a partner can set aside its n - 1 most popular members: one of
 the others has to be shared too (Chaudhuri, Ganti and Kaushik, 2006). Candidates thus come only from
 each set's rarer members, and a member of every set pairs up nothing. The members set aside are
-looked up afterwards, for the surviving candidates only. No set is ever collected into an array.
+looked up afterwards, for the surviving candidates only. For that a set is cut into pages of limited
+size, and a candidate travels once to each page of its partner that it has to ask: for most, just one.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from nearcast.scratch import materialize
 
 # Keeps floating-point error in a threshold from discarding a pair that lies exactly on it.
 _TOLERANCE = 1 - 1e-12
+_PAGE_MEMBERS = 128
 
 
 def overlapping_sets(
@@ -25,51 +27,65 @@ def overlapping_sets(
     `memberships` has two columns, a set and one of its members, without repeats or nulls, and is
     read several times. Sets of fewer than `min_size` members are ignored.
     """
-    memberships = memberships.toDF("set", "member")
-    members = materialize(_split_members(memberships, min_shared, min_jaccard, max(min_size, min_shared)))
-    sets = members.groupBy("set").agg(
-        F.count_if("aside").alias("aside"),
-        F.min(F.when(F.col("aside"), F.struct("popularity", "member"))).alias("first_aside"),
-    )
+    size, partner_size, shared_rare = F.col("size"), F.col("partner_size"), F.col("shared_rare")
+    most_aside = F.greatest(F.lit(min_shared), F.ceil(size * (min_jaccard * _TOLERANCE)), F.lit(1)) - 1
+    is_aside = F.col("more_popular") < most_aside
 
     def enough(shared: Column) -> Column:
-        union = F.col("size_a") + F.col("size_b") - shared
-        return (shared >= min_shared) & (shared >= min_jaccard * _TOLERANCE * union)
+        return (shared >= min_shared) & (shared >= min_jaccard * _TOLERANCE * (size + partner_size - shared))
 
-    rare = members.where(~F.col("aside")).select("member", "set", "size")
+    members = materialize(_ranked_members(memberships.toDF("set", "member"), max(min_size, min_shared)))
+    # Of two sets, the one whose rare members end first has set aside every shared member that is not rare in both.
+    ends = members.where(F.col("more_popular") == most_aside).selectExpr("set", "struct(popularity, member) AS end")
+    rare = members.where(~is_aside).join(ends, "set").select("member", "set", "size", "end")
+    pair = ["set", "partner", "size", "partner_size"]
     candidates = (
-        tiled_join(rare.toDF("member", "set_a", "size_a"), rare.toDF("member", "set_b", "size_b"), "member")
-        .where((F.col("set_a") < F.col("set_b")) & enough(F.least("size_a", "size_b")))
-        .groupBy("set_a", "set_b", "size_a", "size_b")
+        tiled_join(rare, rare.toDF("member", "partner", "partner_size", "partner_end"), "member")
+        .where("end < partner_end OR (end = partner_end AND set < partner)")
+        .where(enough(F.least(size, partner_size)))
+        .groupBy(*pair)
         .agg(F.count("*").alias("shared_rare"))
-        .join(sets.toDF("set_a", "aside_a", "first_aside_a"), "set_a")
-        .join(sets.toDF("set_b", "aside_b", "first_aside_b"), "set_b")
+        .where(enough(shared_rare + most_aside))
     )
 
-    # A shared member not counted so far was set aside by whichever of the two sets began to do so first.
-    a_began = F.coalesce(F.col("first_aside_a") <= F.col("first_aside_b"), F.col("first_aside_b").isNull())
-
-    def pick(if_a: str, if_b: str) -> Column:
-        return F.when(a_began, F.col(if_a)).otherwise(F.col(if_b))
-
-    pair = ["set_a", "set_b", "size_a", "size_b", "shared_rare"]
-    counted = (
-        candidates.where(enough(F.col("shared_rare") + pick("aside_a", "aside_b")))
-        .select(*pair, pick("set_a", "set_b").alias("set"), pick("set_b", "set_a").alias("partner"))
-        .join(members.where("aside").select("set", "member"), "set", "left")
-        .join(members.select("set", "member", F.lit(1)).toDF("partner", "member", "hit"), ["partner", "member"], "left")
-        .groupBy(*pair)
-        .agg((F.col("shared_rare") + F.count("hit")).alias("shared"))
+    asides = _in_pages(members.where(is_aside), F.floor(F.col("more_popular") / _PAGE_MEMBERS)).drop("page")
+    pages = _in_pages(members, _page(F.col("member"), size)).toDF("partner", "page", "held")
+    asked_pages = F.array_distinct(F.transform("members", lambda member: _page(member, partner_size)))
+    shared = F.col("shared")
+    # The pages hold every membership, but come from a file so compact that Spark might broadcast them.
+    return (
+        candidates.join(asides, "set", "left")
+        .withColumn("page", F.explode_outer(asked_pages))
+        .withColumn("members", F.filter("members", lambda member: _page(member, partner_size) == F.col("page")))
+        .join(pages.hint("merge"), ["partner", "page"], "left")
+        .groupBy(*pair, shared_rare)
+        .agg((shared_rare + F.zeroifnull(F.sum(F.array_size(F.array_intersect("members", "held"))))).alias("shared"))
+        .where(enough(shared))
+        .select(
+            F.least("set", "partner").alias("set_a"),
+            F.greatest("set", "partner").alias("set_b"),
+            shared,
+            (shared / (size + partner_size - shared)).alias("jaccard"),
+        )
     )
-    jaccard = F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))
-    return counted.where(enough(F.col("shared"))).select("set_a", "set_b", "shared", jaccard.alias("jaccard"))
 
 
-def _split_members(memberships: DataFrame, min_shared: int, min_jaccard: float, min_size: int) -> DataFrame:
-    """The memberships that can be shared at all, with the most popular of each set marked `aside`."""
+def _ranked_members(memberships: DataFrame, min_size: int) -> DataFrame:
+    """The memberships that can be shared at all, each with the count of `more_popular` ones in its set.
+
+    Members are replaced by numbers, which are written down so that every reader sees the same ones.
+    """
     sizes = memberships.groupBy("set").agg(F.count("*").alias("size")).where(F.col("size") >= min_size)
     popularity = memberships.groupBy("member").agg(F.count("*").alias("popularity")).where(F.col("popularity") > 1)
-    shareable = memberships.join(popularity, "member").join(sizes, "set")
-    ranked = rows_before(shareable, ["set"], [F.desc("popularity"), F.desc("member")], "more_popular")
-    needed = F.greatest(F.lit(min_shared), F.ceil(F.col("size") * (min_jaccard * _TOLERANCE)))
-    return ranked.select("set", "member", "size", "popularity", (F.col("more_popular") < needed - 1).alias("aside"))
+    numbered = materialize(popularity.withColumn("number", F.monotonically_increasing_id()))
+    shareable = memberships.join(numbered, "member").selectExpr("set", "number AS member", "popularity")
+    return rows_before(shareable.join(sizes, "set"), ["set"], [F.desc("popularity"), F.desc("member")], "more_popular")
+
+
+def _page(member: Column, size: Column) -> Column:
+    """The page on which a set of this size holds the member, if at all."""
+    return F.pmod(F.xxhash64(member), F.ceil(size / _PAGE_MEMBERS))
+
+
+def _in_pages(members: DataFrame, page: Column) -> DataFrame:
+    return members.groupBy("set", page.alias("page")).agg(F.collect_list("member").alias("members"))

@@ -47,7 +47,9 @@ def audience_overlap(
     fixes: DataFrame, campaigns: DataFrame, min_shared: int = 5, metres: int = ZONE_RADIUS_M
 ) -> DataFrame:
     """The pairs of campaigns whose zones at least `min_shared` of the same clients have been in."""
-    audiences = materialize(near_sites(fixes, campaigns, metres).select("site_id", "client_id").distinct())
+    # Shuffled by cell, a client's fixes at one place meet in one task, where their matches shrink to one per site.
+    matches = near_sites(fixes.hint("merge"), campaigns, metres)
+    audiences = materialize(matches.select("site_id", "client_id").distinct())
     # Campaigns on one site share its whole audience.
     with_itself = (
         audiences.groupBy("site_id")
